@@ -83,19 +83,31 @@ def safe_divide(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(col(a), col(b))
 
 
+def _exact(c: str | Column) -> Column:
+    """A count or an amount as an exact decimal, so ratios round half-way cases exactly.
+
+    DECIMAL(24,4) keeps quotients at scale 10 after Spark's precision rules,
+    far finer than any rounding applied to them.
+    """
+    return col(c).cast("decimal(24,4)")
+
+
 def percent(a: str | Column, b: str | Column, digits: int, default=None) -> Column:
-    """a * 100 / b rounded half away from zero; ``default`` (or NULL) when b is 0."""
-    a_d, b_d = col(a).cast("double"), col(b).cast("double")
-    value = F.round(F.try_divide(a_d * 100.0, F.when(b_d != 0, b_d)), digits)
+    """a * 100 / b rounded half away from zero, as a double; ``default`` (or NULL) when b is 0 or NULL.
+
+    The division is done in decimals: a quotient that ends exactly on a
+    half rounds away from zero, as it would by hand.
+    """
+    value = F.round(F.try_divide(_exact(a) * 100, F.when(_exact(b) != 0, _exact(b))), digits).cast("double")
     return value if default is None else F.coalesce(value, F.lit(float(default)))
 
 
 def ratio(a: str | Column, b: str | Column, digits: int | None = None, default=0.0) -> Column:
-    """a / b as a double, optionally rounded; ``default`` when b is 0 or NULL."""
-    a_d, b_d = col(a).cast("double"), col(b).cast("double")
-    value = F.try_divide(a_d, F.when(b_d != 0, b_d))
+    """a / b as a double, optionally rounded half away from zero; ``default`` when b is 0 or NULL."""
+    value = F.try_divide(_exact(a), F.when(_exact(b) != 0, _exact(b)))
     if digits is not None:
         value = F.round(value, digits)
+    value = value.cast("double")
     return value if default is None else F.coalesce(value, F.lit(float(default)))
 
 

@@ -126,14 +126,16 @@ def _nav_candidates(nav_steps: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-_STAGE_ORDER = [F.col("stage").desc_nulls_last(), F.col("path").asc()]
+def _stage_order():
+    """Highest stage first (NULL lowest), then the smallest path."""
+    return [F.col("stage").desc_nulls_last(), F.col("path").asc()]
 
 
 def furthest_stage(nav_steps: DataFrame, cfg: RunConfig, monthly: bool = True) -> DataFrame:
     """Deepest stage and its page per customer, site, (month) and product; ties to the smallest path."""
     keys = ["cust_id", "site", "month", "product"] if monthly else ["cust_id", "site", "product"]
     cand = _nav_candidates(nav_steps, cfg)
-    best = top1(cand, keys, _STAGE_ORDER)
+    best = top1(cand, keys, _stage_order())
     return best.select(*keys, "stage", "path")
 
 

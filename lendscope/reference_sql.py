@@ -1,0 +1,23 @@
+"""Reference SQL statements by query name, for checking the DataFrame jobs against DuckDB."""
+
+from .operators import funnel_sql as f
+from .plans import marts_sql as m
+
+REFERENCE_SQL: dict[str, str] = {
+    "eligible_sellers": f.ELIGIBLE_SELLERS_SQL,
+    "latest_offers": f.LATEST_OFFERS_SQL,
+    "card_views": f.CARD_VIEWS_SQL,
+    "product_clicks": f.PRODUCT_CLICKS_SQL,
+    "furthest_stage_monthly": f.FURTHEST_STAGE_MONTHLY_SQL,
+    "furthest_stage_period": f.FURTHEST_STAGE_PERIOD_SQL,
+    "line_stage_from_events": f.LINE_STAGE_FROM_EVENTS_SQL,
+    "clicked_stages_monthly": f.CLICKED_STAGES_MONTHLY_SQL,
+    "clicked_stages_period": f.CLICKED_STAGES_PERIOD_SQL,
+    "same_day_audience": f.SAME_DAY_AUDIENCE_SQL,
+    "attributed_credits": f.ATTRIBUTED_CREDITS_SQL,
+    "offer_touch_flags": f.OFFER_TOUCH_FLAGS_SQL,
+    "funnel_monthly": m.FUNNEL_MONTHLY_SQL,
+    "funnel_cohort": m.FUNNEL_COHORT_SQL,
+    "reach_monthly": m.REACH_MONTHLY_SQL,
+    "offer_conversion_summary": m.OFFER_CONVERSION_SUMMARY_SQL,
+}

@@ -1,0 +1,21 @@
+"""Every job with a reference statement returns the same rows as DuckDB, on regular and on odd data."""
+
+import os
+
+import pytest
+
+from conftest import DATA_DIR, sf_dir
+from compare import duck, duck_pdf, same_rows, spark_pdf
+from lendscope import jobs
+from lendscope.reference_sql import REFERENCE_SQL
+
+ROOTS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("root", ROOTS)
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference(spark, name, root):
+    path = sf_dir(root)
+    actual = spark_pdf(getattr(jobs, name)(spark, path))
+    expected = duck_pdf(duck(path), REFERENCE_SQL[name])
+    same_rows(actual, expected)
