@@ -1,6 +1,7 @@
 """Reference SQL statements by query name, for checking the DataFrame jobs against DuckDB."""
 
 from .operators import funnel_sql as f
+from .operators import portfolio_sql as p
 from .plans import marts_sql as m
 
 REFERENCE_SQL: dict[str, str] = {
@@ -20,4 +21,16 @@ REFERENCE_SQL: dict[str, str] = {
     "funnel_cohort": m.FUNNEL_COHORT_SQL,
     "reach_monthly": m.REACH_MONTHLY_SQL,
     "offer_conversion_summary": m.OFFER_CONVERSION_SUMMARY_SQL,
+    "month_end_rates": p.MONTH_END_RATES_SQL,
+    "purchases_in_usd": p.PURCHASES_IN_USD_SQL,
+    "debt_asof_balance": p.DEBT_ASOF_BALANCE_SQL,
+    "active_offer_months": p.ACTIVE_OFFER_MONTHS_SQL,
+    "net_renewal_offers": p.NET_RENEWAL_OFFERS_SQL,
+    "versioned_express_offers": p.VERSIONED_EXPRESS_OFFERS_SQL,
+    "open_consumer_offers": p.OPEN_CONSUMER_OFFERS_SQL,
+    "offer_totals": p.OFFER_TOTALS_SQL,
+    "loan_originations": p.LOAN_ORIGINATIONS_SQL,
+    "card_originations": p.CARD_ORIGINATIONS_SQL,
+    "origination_totals": p.ORIGINATION_TOTALS_SQL,
+    "portfolio_monthly": p.PORTFOLIO_MONTHLY_SQL,
 }
