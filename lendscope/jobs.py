@@ -14,6 +14,7 @@ from .config import DEFAULT
 from .operators import funnel as fn
 from .operators import portfolio as pf
 from .plans import marts
+from .plans import reports as rp
 from .sources.tables import Tables
 
 
@@ -147,3 +148,94 @@ def card_originations(spark: SparkSession, root: str) -> DataFrame:
 
 def origination_totals(spark: SparkSession, root: str) -> DataFrame:
     return pf.origination_totals(_t(spark, root), DEFAULT)
+
+
+# --- reports over the marts ----------------------------------------------------------
+
+
+def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.kpi_summary(funnel_cohort(spark, root))
+
+
+def summary_by_product_and_site(spark: SparkSession, root: str) -> DataFrame:
+    return rp.summary_by_product_and_site(funnel_monthly(spark, root))
+
+
+def funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    return rp.funnel_steps(funnel_monthly(spark, root), reach_monthly(spark, root))
+
+
+def cohort_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    return rp.cohort_funnel_steps(funnel_cohort(spark, root))
+
+
+def detailed_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
+    return rp.detailed_funnel_steps(funnel_cohort(spark, root))
+
+
+def step_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return rp.step_conversion(cohort_funnel_steps(spark, root))
+
+
+def biggest_drop(spark: SparkSession, root: str) -> DataFrame:
+    return rp.biggest_drop(cohort_funnel_steps(spark, root))
+
+
+def leaders(spark: SparkSession, root: str) -> DataFrame:
+    return rp.leaders(funnel_cohort(spark, root), DEFAULT)
+
+
+def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    return rp.monthly_trend(funnel_cohort(spark, root), DEFAULT)
+
+
+def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.monthly_summary(funnel_cohort(spark, root))
+
+
+def monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return rp.monthly_breakdown(funnel_cohort(spark, root), DEFAULT)
+
+
+def site_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return rp.site_comparison(funnel_cohort(spark, root), DEFAULT)
+
+
+def product_mix(spark: SparkSession, root: str) -> DataFrame:
+    return rp.product_mix(funnel_cohort(spark, root))
+
+
+def site_product_detail(spark: SparkSession, root: str) -> DataFrame:
+    return rp.site_product_detail(funnel_monthly(spark, root), reach_monthly(spark, root))
+
+
+def penetration(spark: SparkSession, root: str) -> DataFrame:
+    return rp.penetration(funnel_cohort(spark, root), portfolio_monthly(spark, root))
+
+
+def new_user_share(spark: SparkSession, root: str) -> DataFrame:
+    return rp.new_user_share(funnel_cohort(spark, root))
+
+
+def new_vs_returning_split(spark: SparkSession, root: str) -> DataFrame:
+    return rp.new_vs_returning_split(funnel_monthly(spark, root))
+
+
+def new_vs_returning_lift(spark: SparkSession, root: str) -> DataFrame:
+    return rp.new_vs_returning_lift(funnel_cohort(spark, root))
+
+
+def lift_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return rp.lift_by_product(funnel_cohort(spark, root))
+
+
+def lift_trend(spark: SparkSession, root: str) -> DataFrame:
+    return rp.lift_trend(funnel_cohort(spark, root))
+
+
+def format_report(spark: SparkSession, root: str) -> DataFrame:
+    return rp.format_report(kpi_summary(spark, root))
+
+
+def dimension_values(spark: SparkSession, root: str) -> DataFrame:
+    return rp.dimension_values(funnel_cohort(spark, root), DEFAULT)

@@ -88,3 +88,14 @@ def eq_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ho
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def explode_structs(df: DataFrame, keys: Sequence[str], rows: Sequence[dict]) -> DataFrame:
+    """Unpivot: each input row becomes one output row per dict of ``rows`` (field name -> Column).
+
+    A generator over a literal-sized array, so it never joins or shuffles.
+    """
+    structs = [F.struct(*[c.alias(name) for name, c in r.items()]) for r in rows]
+    fields = list(rows[0].keys())
+    out = df.select(*keys, F.explode(F.array(*structs)).alias("_row"))
+    return out.select(*keys, *[F.col(f"_row.{f}").alias(f) for f in fields])
