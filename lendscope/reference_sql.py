@@ -3,6 +3,7 @@
 from .operators import funnel_sql as f
 from .operators import portfolio_sql as p
 from .plans import marts_sql as m
+from .plans import reports_sql as r
 
 REFERENCE_SQL: dict[str, str] = {
     "eligible_sellers": f.ELIGIBLE_SELLERS_SQL,
@@ -33,4 +34,25 @@ REFERENCE_SQL: dict[str, str] = {
     "card_originations": p.CARD_ORIGINATIONS_SQL,
     "origination_totals": p.ORIGINATION_TOTALS_SQL,
     "portfolio_monthly": p.PORTFOLIO_MONTHLY_SQL,
+    "kpi_summary": r.KPI_SUMMARY_SQL,
+    "summary_by_product_and_site": r.SUMMARY_BY_PRODUCT_AND_SITE_SQL,
+    "funnel_steps": r.FUNNEL_STEPS_SQL,
+    "cohort_funnel_steps": r.COHORT_FUNNEL_STEPS_SQL,
+    "detailed_funnel_steps": r.DETAILED_FUNNEL_STEPS_SQL,
+    "step_conversion": r.STEP_CONVERSION_SQL,
+    "biggest_drop": r.BIGGEST_DROP_SQL,
+    "leaders": r.LEADERS_SQL,
+    "monthly_trend": r.MONTHLY_TREND_SQL,
+    "monthly_summary": r.MONTHLY_SUMMARY_SQL,
+    "monthly_breakdown": r.MONTHLY_BREAKDOWN_SQL,
+    "site_comparison": r.SITE_COMPARISON_SQL,
+    "product_mix": r.PRODUCT_MIX_SQL,
+    "site_product_detail": r.SITE_PRODUCT_DETAIL_SQL,
+    "penetration": r.PENETRATION_SQL,
+    "new_user_share": r.NEW_USER_SHARE_SQL,
+    "new_vs_returning_split": r.NEW_VS_RETURNING_SPLIT_SQL,
+    "new_vs_returning_lift": r.NEW_VS_RETURNING_LIFT_SQL,
+    "lift_by_product": r.LIFT_BY_PRODUCT_SQL,
+    "lift_trend": r.LIFT_TREND_SQL,
+    "dimension_values": r.DIMENSION_VALUES_SQL,
 }
