@@ -8,13 +8,18 @@ write under the session's shared output folder (see ``lendscope.session``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .config import DEFAULT
 from .operators import funnel as fn
 from .operators import portfolio as pf
 from .plans import marts
+from .plans import refresh as rf
 from .plans import reports as rp
+from .sources import sinks
+from .sources.schemas import MARTS
 from .sources.tables import Tables
 
 
@@ -239,3 +244,45 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     return rp.dimension_values(funnel_cohort(spark, root), DEFAULT)
+
+
+# --- publishing -----------------------------------------------------------------------
+
+
+def _fresh_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{sinks.output_root(spark)}/{purpose}/{sinks.new_run_id(DEFAULT.as_of)}"
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four marts (table version and JSON snapshot each) and report their row counts."""
+    return rf.refresh(spark, root, f"{sinks.output_root(spark)}/marts", DEFAULT)
+
+
+def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh stopped after two marts and restarted: completed marts are kept, the rest redone."""
+    return rf.refresh_with_restart(spark, root, _fresh_folder(spark, "restart"), DEFAULT, stop_before=2)
+
+
+def mart_snapshot_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the monthly funnel as a JSON snapshot and read it back with the declared schema."""
+    path = sinks.write_snapshot(funnel_monthly(spark, root), _fresh_folder(spark, "snapshots"))
+    return sinks.read_snapshot(spark, path, MARTS["funnel_monthly"])
+
+
+def export_funnel_table(spark: SparkSession, root: str) -> DataFrame:
+    """Flat CSV export of the cohort funnel (header, mart column order, NULL blank), read back as text."""
+    cohort = funnel_cohort(spark, root)
+    path = sinks.export_table(cohort, _fresh_folder(spark, "exports"))
+    return sinks.read_export(spark, path, cohort.columns)
+
+
+def mart_json_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The portfolio mart as one JSON object per row."""
+    return sinks.to_json_rows(portfolio_monthly(spark, root), ["site", "month"])
+
+
+def mart_upsert_recent_months(spark: SparkSession, root: str) -> DataFrame:
+    """Store the monthly funnel as of 10 April, then merge a 25 April recomputation of March onwards."""
+    out = _fresh_folder(spark, "upsert")
+    rf.upsert_recent_months(spark, root, out, DEFAULT.with_as_of(dt.date(2026, 4, 10)), since=dt.date(1900, 1, 1))
+    return rf.upsert_recent_months(spark, root, out, DEFAULT, since=dt.date(2026, 3, 1))
