@@ -15,7 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from .config import DEFAULT
 from .operators import funnel as fn
 from .operators import portfolio as pf
+from .plans import approx as ax
 from .plans import marts
+from .plans import propensity as pr
+from .plans import quality as ql
 from .plans import refresh as rf
 from .plans import reports as rp
 from .sources import sinks
@@ -286,3 +289,40 @@ def mart_upsert_recent_months(spark: SparkSession, root: str) -> DataFrame:
     out = _fresh_folder(spark, "upsert")
     rf.upsert_recent_months(spark, root, out, DEFAULT.with_as_of(dt.date(2026, 4, 10)), since=dt.date(1900, 1, 1))
     return rf.upsert_recent_months(spark, root, out, DEFAULT, since=dt.date(2026, 3, 1))
+
+
+# --- quality, approximations and scoring ---------------------------------------------------
+
+
+def ingest_page_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean tracking events (valid, one per event_id), with invalid rows written to a quarantine."""
+    return ql.ingest_page_events(spark, root, _fresh_folder(spark, "ingest"))
+
+
+def input_promise_check(spark: SparkSession, root: str) -> DataFrame:
+    return ql.input_promise_check(spark, root)
+
+
+def event_lateness_daily(spark: SparkSession, root: str) -> DataFrame:
+    return ql.event_lateness_daily(_t(spark, root).page_events)
+
+
+def renewal_chains(spark: SparkSession, root: str) -> DataFrame:
+    sinks.checkpoint_root(spark)
+    return ql.renewal_chains(_t(spark, root).credits)
+
+
+def approx_daily_viewers(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_daily_viewers(_t(spark, root).page_events, DEFAULT)
+
+
+def approx_reach_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_reach_monthly(_t(spark, root), DEFAULT)
+
+
+def approx_credit_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ax.approx_credit_quantiles(_t(spark, root).credits, DEFAULT)
+
+
+def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
+    return pr.conversion_propensity(_t(spark, root), DEFAULT)

@@ -233,24 +233,28 @@ def attributed_credits(
     return c.join(a, cond, "left_semi").drop("_uid")
 
 
+def with_touch_flags(offers: DataFrame, page_events: DataFrame, card_clicks: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Add ``viewed`` (card seen on the offer's site) and ``clicked`` (the product's card clicked) for the window."""
+    viewers = card_views(page_events, cfg).select(F.col("user_id").alias("_uid"), "site").distinct()
+    clickers = product_clicks(card_clicks, cfg).select("cust_id", "site", "product").distinct()
+    out = (
+        offers.withColumn("_uid", cast_key("cust_id"))
+        .join(viewers.withColumn("viewed", F.lit(True)), ["_uid", "site"], "left")
+        .join(clickers.withColumn("clicked", F.lit(True)), ["cust_id", "site", "product"], "left")
+        .drop("_uid")
+    )
+    return out.withColumn("viewed", F.coalesce("viewed", F.lit(False))).withColumn(
+        "clicked", F.coalesce("clicked", F.lit(False))
+    )
+
+
 def offer_touch_flags(
     proposals: DataFrame, page_events: DataFrame, card_clicks: DataFrame, seller_months: DataFrame, cfg: RunConfig
 ) -> DataFrame:
     """Per eligible latest offer: did the customer view the card, and click the product's card, in the window."""
-    offers = eligible_offers(proposals, seller_months, cfg).withColumn("_uid", cast_key("cust_id"))
-    viewers = card_views(page_events, cfg).select(F.col("user_id").alias("_uid"), "site").distinct()
-    clickers = product_clicks(card_clicks, cfg).select("cust_id", "site", "product").distinct()
-    out = offers.join(viewers.withColumn("viewed", F.lit(True)), ["_uid", "site"], "left").join(
-        clickers.withColumn("clicked", F.lit(True)), ["cust_id", "site", "product"], "left"
-    )
-    return out.select(
-        "prop_id",
-        "cust_id",
-        "site",
-        "month",
-        "product",
-        F.coalesce("viewed", F.lit(False)).alias("viewed"),
-        F.coalesce("clicked", F.lit(False)).alias("clicked"),
+    offers = eligible_offers(proposals, seller_months, cfg)
+    return with_touch_flags(offers, page_events, card_clicks, cfg).select(
+        "prop_id", "cust_id", "site", "month", "product", "viewed", "clicked"
     )
 
 
