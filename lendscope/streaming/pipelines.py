@@ -1,0 +1,205 @@
+"""Structured Streaming versions of the view, audience and attribution operators.
+
+Sources are folders of Parquet files that land over time (the tracking
+stream in arrival order, the click feed and the credit feed), read with
+the declared input schemas.  Every pipeline ends in Spark's file sink,
+whose commit log makes output exactly-once: a query restarted from its
+checkpoint neither loses nor repeats rows.
+
+Lateness: events arrive at most 9 days after they happen, so watermarks
+trail the largest event time seen by ``LATENESS`` (9 days plus a day of
+margin).  Nothing that arrives within that bound is dropped, and
+deduplication state for older keys is evicted, so state stays bounded by
+about ten days of keys however long the stream runs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ..config import RunConfig
+from ..functions.columns import cast_key, in_window, json_scalar, map_codes
+from ..sources.schemas import INPUTS
+
+LATENESS = "10 days"
+
+
+def event_time(c) -> "F.Column":
+    """Watermarks need a session-zone TIMESTAMP; wall-clock times and days are cast to one."""
+    return (F.col(c) if isinstance(c, str) else c).cast("timestamp")
+
+
+def read_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 1) -> DataFrame:
+    """A landing folder of Parquet files as a stream, oldest files first, with the table's declared schema."""
+    return (
+        spark.readStream.schema(INPUTS[table])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .parquet(landing)
+    )
+
+
+def run_available(df: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
+    """Process everything that has landed, appending to a Parquet sink, then stop.
+
+    The checkpoint records offsets and state, so the next run resumes where
+    this one stopped, and the sink's commit log keeps output exactly-once.
+    """
+    writer = (
+        df.writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+    )
+    if name:
+        writer = writer.queryName(name)
+    query: StreamingQuery = writer.start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def dedup_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Each event once, however often it is redelivered (copies are identical)."""
+    return (
+        events.withColumn("_et", event_time("ts"))
+        .withWatermark("_et", lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_et")
+    )
+
+
+def view_stream(events: DataFrame, cfg: RunConfig, lateness: str = LATENESS) -> DataFrame:
+    """Distinct (user_id, site, day) card views, each emitted once; ``ts`` kept as event time."""
+    views = events.where(
+        F.col("usr.user_id").isNotNull()
+        & F.col("site").isin(*cfg.sites)
+        & in_window("day", cfg.start, cfg.as_of)
+        & (F.col("path") == cfg.view_path)
+    ).where(json_scalar("payload", "$.component_id") == cfg.view_component)
+    return (
+        views.select(F.col("usr.user_id").alias("user_id"), "site", "day", event_time("ts").alias("ts"))
+        .withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["user_id", "site", "day"])
+    )
+
+
+def click_stream(clicks: DataFrame, cfg: RunConfig, lateness: str = LATENESS) -> DataFrame:
+    """Distinct (cust_id, site, day, product) clicks on funnel cards, with the click day as event time."""
+    scoped = clicks.where(
+        F.col("site").isin(*cfg.sites)
+        & in_window("day", cfg.start, cfg.as_of)
+        & F.col("card_key").isin(*cfg.card_products.keys())
+    )
+    return (
+        scoped.select(
+            "cust_id", "site", "day", map_codes("card_key", cfg.card_products).alias("product"),
+            event_time("day").alias("click_ts"),
+        )
+        .withWatermark("click_ts", lateness)
+        .dropDuplicatesWithinWatermark(["cust_id", "site", "day", "product"])
+    )
+
+
+def audience_stream(events: DataFrame, clicks: DataFrame, cfg: RunConfig, lateness: str = LATENESS) -> DataFrame:
+    """Same-day view-and-click audience as a stream-stream join; either side may arrive first.
+
+    The view time must fall inside the click's day, which lets Spark evict
+    join state once the watermark passes that day.
+    """
+    v = view_stream(events, cfg, lateness).alias("v")
+    c = click_stream(clicks, cfg, lateness).alias("c")
+    cond = (
+        (F.col("v.user_id") == cast_key(F.col("c.cust_id")))
+        & (F.col("v.site") == F.col("c.site"))
+        & (F.col("v.day") == F.col("c.day"))
+        & (F.col("v.ts") >= F.col("c.click_ts"))
+        & (F.col("v.ts") < F.col("c.click_ts") + F.expr("INTERVAL 1 DAY"))
+    )
+    return v.join(c, cond, "inner").select(
+        F.col("v.user_id").alias("user_id"), F.col("v.site").alias("site"), F.col("v.day").alias("day"),
+        F.col("c.product").alias("product"), F.col("c.click_ts").alias("touch_ts"),
+    )
+
+
+def attribution_stream(
+    credits: DataFrame, audience: DataFrame, cfg: RunConfig, lateness: str = LATENESS
+) -> DataFrame:
+    """Credits granted 0..N days after a same-day touch, each credit emitted once."""
+    scoped = credits.where(
+        F.col("site").isin(*cfg.sites)
+        & F.col("product").isin(*cfg.products)
+        & in_window("created", cfg.start, cfg.as_of)
+    ).select(
+        "credit_id", "prop_id", "cust_id", "site", "product", "created", "amt_lc", "amt_usd", "first_credit_flag",
+        event_time("created").alias("credit_ts"),
+    ).withWatermark("credit_ts", lateness)
+    # touch_ts keeps the click stream's watermark through the audience join.
+    a = audience.alias("a")
+    c = scoped.alias("c")
+    cond = (
+        (cast_key(F.col("c.cust_id")) == F.col("a.user_id"))
+        & (F.col("c.site") == F.col("a.site"))
+        & (F.col("c.product") == F.col("a.product"))
+        & (F.col("c.credit_ts") >= F.col("a.touch_ts"))
+        & (F.col("c.credit_ts") <= F.col("a.touch_ts") + F.expr(f"INTERVAL {cfg.attribution_days} DAYS"))
+    )
+    matched = c.join(a, cond, "inner").select("c.*")
+    return matched.dropDuplicatesWithinWatermark(["credit_id"]).drop("credit_ts")
+
+
+# --- runnable streaming jobs --------------------------------------------------------------
+
+
+def _sink(out: str, name: str) -> tuple[str, str]:
+    return f"{out}/{name}", f"{out}/_checkpoints/{name}"
+
+
+def card_views_stream(spark: SparkSession, events_landing: str, out: str, cfg: RunConfig) -> DataFrame:
+    """Distinct card viewers per site and day, maintained as events land.
+
+    The stream keeps the deduplicated viewer set (user, site, day) in an
+    exactly-once Parquet table; the daily counts are an aggregate over it,
+    so they change as soon as a micro-batch commits.
+    """
+    sink, ckpt = _sink(out, "card_viewers")
+    events = read_stream(spark, events_landing, "page_events")
+    run_available(view_stream(events, cfg).select("user_id", "site", "day"), sink, ckpt, "card_views_stream")
+    return spark.read.parquet(sink).groupBy("site", "day").agg(F.count(F.lit(1)).alias("viewers"))
+
+
+def same_day_audience_stream(
+    spark: SparkSession, events_landing: str, clicks_landing: str, out: str, cfg: RunConfig
+) -> DataFrame:
+    """Same-day view-and-click audience appended once per (user, site, day, product)."""
+    sink, ckpt = _sink(out, "same_day_audience")
+    events = read_stream(spark, events_landing, "page_events")
+    clicks = read_stream(spark, clicks_landing, "card_clicks")
+    audience = audience_stream(events, clicks, cfg).select("user_id", "site", "day", "product")
+    run_available(audience, sink, ckpt, "same_day_audience_stream")
+    return spark.read.parquet(sink)
+
+
+def attributed_credits_stream(
+    spark: SparkSession, credits_landing: str, events_landing: str, clicks_landing: str, out: str, cfg: RunConfig
+) -> DataFrame:
+    """Credits attributed to same-day touches as credits and events land; each credit appended once."""
+    sink, ckpt = _sink(out, "attributed_credits")
+    events = read_stream(spark, events_landing, "page_events")
+    clicks = read_stream(spark, clicks_landing, "card_clicks")
+    credits = read_stream(spark, credits_landing, "credits")
+    run_available(
+        attribution_stream(credits, audience_stream(events, clicks, cfg), cfg), sink, ckpt, "attributed_credits_stream"
+    )
+    return spark.read.parquet(sink)
+
+
+def event_dedup_stream(spark: SparkSession, events_landing: str, out: str) -> DataFrame:
+    """Every tracked event appended exactly once downstream, however often it was delivered."""
+    sink, ckpt = _sink(out, "events_once")
+    events = read_stream(spark, events_landing, "page_events")
+    run_available(dedup_events(events), sink, ckpt, "event_dedup_stream")
+    return spark.read.schema(INPUTS["page_events"]).parquet(sink)
