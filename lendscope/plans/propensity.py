@@ -43,10 +43,18 @@ def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
         .distinct()
         .withColumn("label", F.lit(1.0))
     )
+    # Days with a same-day view and click of the offer's product: in the offer's month and in the window.
+    touches = fn.same_day_audience(t.page_events, t.card_clicks, cfg).select(
+        F.col("user_id").alias("_uid"), "site", "product", F.trunc("day", "month").alias("_touch_month")
+    )
+    touch_counts = touches.groupBy("_uid", "site", "product").agg(
+        F.count(F.lit(1)).alias("_touch_days"), F.collect_set("_touch_month").alias("_touch_months")
+    )
     kyc = t.kyc.select("cust_id", F.lower(F.trim("entity_type")).alias("entity"))
     df = (
         offers.withColumn("_uid", cast_key("cust_id"))
         .join(stages, ["_uid", "site", "product"], "left")
+        .join(touch_counts, ["_uid", "site", "product"], "left")
         .join(credited, ["prop_id", "site"], "left")
         .join(kyc, ["cust_id"], "left")
     )
@@ -63,6 +71,8 @@ def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
         F.col("viewed").cast("double").alias("viewed"),
         F.col("clicked").cast("double").alias("clicked"),
         F.coalesce(F.col("_stage"), F.lit(-1)).cast("double").alias("stage"),
+        F.log1p(F.coalesce("_touch_days", F.lit(0))).alias("touch_days"),
+        F.coalesce(F.array_contains("_touch_months", F.col("month")), F.lit(False)).cast("double").alias("touched_in_month"),
         F.coalesce("label", F.lit(0.0)).alias("label"),
     )
 
@@ -71,7 +81,7 @@ def _pipeline() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES])
     assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORIES] + ["log_amount", "viewed", "clicked", "stage"],
+        inputCols=[f"{c}_oh" for c in CATEGORIES] + ["log_amount", "viewed", "clicked", "stage", "touch_days", "touched_in_month"],
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

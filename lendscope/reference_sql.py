@@ -3,6 +3,7 @@
 from .operators import funnel_sql as f
 from .operators import portfolio_sql as p
 from .plans import marts_sql as m
+from .plans import quality_sql as q
 from .plans import reports_sql as r
 
 REFERENCE_SQL: dict[str, str] = {
@@ -55,4 +56,8 @@ REFERENCE_SQL: dict[str, str] = {
     "lift_by_product": r.LIFT_BY_PRODUCT_SQL,
     "lift_trend": r.LIFT_TREND_SQL,
     "dimension_values": r.DIMENSION_VALUES_SQL,
+    "ingest_page_events": q.INGEST_PAGE_EVENTS_SQL,
+    "event_lateness_daily": q.EVENT_LATENESS_DAILY_SQL,
+    "renewal_chains": q.RENEWAL_CHAINS_SQL,
+    "input_promise_check": q.INPUT_PROMISE_CHECK_SQL,
 }
