@@ -275,7 +275,8 @@ def mart_snapshot_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def export_funnel_table(spark: SparkSession, root: str) -> DataFrame:
     """Flat CSV export of the cohort funnel (header, mart column order, NULL blank), read back as text."""
     cohort = funnel_cohort(spark, root)
-    path = sinks.export_table(cohort, _fresh_folder(spark, "exports"))
+    keys = ["site", "month", "product", "segment", "stage", "path", "first_credit_flag", "entity_type"]
+    path = sinks.export_table(cohort, _fresh_folder(spark, "exports"), order_by=keys)
     return sinks.read_export(spark, path, cohort.columns)
 
 

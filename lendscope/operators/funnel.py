@@ -27,11 +27,9 @@ def eligible_sellers(seller_months: DataFrame, cfg: RunConfig, match_site: bool
     cond = (F.col("cust_type") == cfg.seller_type) & (F.col("business_line") == cfg.target_line)
     if match_site:
         cond &= F.col("site").isin(*cfg.sites)
-    return (
-        seller_months.where(cond)
-        .select("cust_id", "site", "month_id", "segment")
-        .dropDuplicates(["cust_id", "site", "month_id"])
-    )
+    # Rows equal in customer, site and month are copies, so a plain distinct
+    # keeps one row per key and plans as a hash aggregate.
+    return seller_months.where(cond).select("cust_id", "site", "month_id", "segment").distinct()
 
 
 def eligible_customer_months(seller_months: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -104,23 +102,30 @@ def product_clicks(card_clicks: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
+def _path_table(cfg: RunConfig) -> dict[str, list[str]]:
+    """Funnel page path -> products it belongs to (hub pages belong to two)."""
+    table = {f"/lending/{p}/{page}": [p] for p in cfg.stage_products for page in APPLICATION_PAGES}
+    hub = [p for p in HUB_PRODUCTS if p in cfg.stage_products]
+    table.update({path: hub for path in HUB_PATHS})
+    return table
+
+
 def _path_products(cfg: RunConfig):
-    """Literal map path -> array of products, for the navigation funnels."""
+    """The path table as a literal map column."""
     pairs = []
-    for product in cfg.stage_products:
-        for page in APPLICATION_PAGES:
-            shared = [product]
-            pairs += [F.lit(f"/lending/{product}/{page}"), F.array(*[F.lit(p) for p in shared])]
-    hub = [p for p in HUB_PRODUCTS if p in cfg.stage_products]
-    for path in HUB_PATHS:
-        pairs += [F.lit(path), F.array(*[F.lit(p) for p in hub])]
+    for path, products in _path_table(cfg).items():
+        pairs += [F.lit(path), F.array(*[F.lit(p) for p in products])]
     return F.create_map(*pairs)
 
 
 def _nav_candidates(nav_steps: DataFrame, cfg: RunConfig) -> DataFrame:
     """Navigation rows in scope, one per product the path belongs to (hub rows belong to two)."""
     return (
-        nav_steps.where(F.col("site").isin(*cfg.sites) & in_window("day", cfg.start, cfg.as_of))
+        nav_steps.where(
+            F.col("site").isin(*cfg.sites)
+            & in_window("day", cfg.start, cfg.as_of)
+            & F.col("path").isin(*_path_table(cfg).keys())
+        )
         .withColumn("product", F.explode(F.try_element_at(_path_products(cfg), F.col("path"))))
         .select("cust_id", "site", month_start("day").alias("month"), "product", "stage", "path")
     )

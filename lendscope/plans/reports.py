@@ -48,8 +48,23 @@ def slice_mart(df: DataFrame, **filters) -> DataFrame:
 # --- KPIs ------------------------------------------------------------------------
 
 
-def kpi_summary(cohort: DataFrame, dims: Sequence[str] = ("site", "month", "product")) -> DataFrame:
-    """Counts, USD amounts, CVR (2 dp) and average ticket per group of the cohort mart."""
+def _amounts(currency: str) -> tuple[str, str]:
+    """Mart amount columns for a currency: 'usd', or 'lc' (local; only meaningful per site)."""
+    if currency not in ("usd", "lc"):
+        raise ValueError(f"currency must be 'usd' or 'lc', not {currency!r}")
+    return f"offer_{currency}", f"credit_{currency}"
+
+
+def kpi_summary(
+    cohort: DataFrame, dims: Sequence[str] = ("site", "month", "product"), currency: str = "usd", cvr_digits: int = 2
+) -> DataFrame:
+    """Counts, amounts, CVR and average ticket per group of the cohort mart.
+
+    Amounts are USD by default; ``currency='lc'`` adds local currencies,
+    which only makes sense when ``dims`` include the site.  The output
+    columns keep the names ``offer_usd`` and ``credit_usd`` either way.
+    """
+    offer_amt, credit_amt = _amounts(currency)
     return (
         cohort.groupBy(*dims)
         .agg(
@@ -57,10 +72,10 @@ def kpi_summary(cohort: DataFrame, dims: Sequence[str] = ("site", "month", "prod
             _z("views").cast("long").alias("views"),
             _z("clicks").cast("long").alias("clicks"),
             _z("originated").cast("long").alias("originated"),
-            _zd("offer_usd").alias("offer_usd"),
-            _zd("credit_usd").alias("credit_usd"),
+            _zd(offer_amt).alias("offer_usd"),
+            _zd(credit_amt).alias("credit_usd"),
         )
-        .withColumn("cvr", percent("originated", "offered", 2, default=0))
+        .withColumn("cvr", percent("originated", "offered", cvr_digits, default=0))
         .withColumn("ticket", ratio("credit_usd", "originated", 0, default=0))
     )
 
@@ -240,14 +255,15 @@ def monthly_trend(cohort: DataFrame, cfg: RunConfig) -> DataFrame:
     )
 
 
-def monthly_summary(cohort: DataFrame) -> DataFrame:
-    """Per month: offered, originated, CVR (1 dp), originated USD and ticket, keyed by date."""
+def monthly_summary(cohort: DataFrame, currency: str = "usd") -> DataFrame:
+    """Per month: offered, originated, CVR (1 dp), originated amount and ticket, keyed by date."""
+    _, credit_amt = _amounts(currency)
     return (
         cohort.groupBy("month")
         .agg(
             _z("offered").cast("long").alias("offered"),
             _z("originated").cast("long").alias("originated"),
-            _zd("credit_usd").alias("credit_usd"),
+            _zd(credit_amt).alias("credit_usd"),
         )
         .withColumn("cvr", percent("originated", "offered", 1, default=0))
         .withColumn("ticket", ratio("credit_usd", "originated", 0, default=0))
@@ -329,14 +345,15 @@ def product_mix(cohort: DataFrame) -> DataFrame:
     )
 
 
-def site_product_detail(funnel: DataFrame, reach: DataFrame) -> DataFrame:
-    """Per site and product over all months (and ALL per site): counts, views, clicks, CVR, USD and ticket."""
+def site_product_detail(funnel: DataFrame, reach: DataFrame, currency: str = "usd") -> DataFrame:
+    """Per site and product over all months (and ALL per site): counts, views, clicks, CVR, amount and ticket."""
+    _, credit_amt = _amounts(currency)
     f = _with_all_products(
         funnel,
         [
             _z("offered").alias("offered"),
             _z("originated").alias("originated"),
-            _zd("credit_usd").alias("credit_usd"),
+            _zd(credit_amt).alias("credit_usd"),
         ],
         keys=("site",),
     )

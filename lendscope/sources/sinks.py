@@ -97,8 +97,14 @@ def as_text(df: DataFrame) -> DataFrame:
 _CSV = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
 
 
-def export_table(df: DataFrame, path: str) -> str:
-    """Delimited text export: header line, the frame's column order, NULL as blank."""
+def export_table(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
+    """Delimited text export: header line, the frame's column order, NULL as blank.
+
+    ``order_by`` sorts rows ascending with NULLs first across the output
+    files (a range-partitioned sort, done only at export).
+    """
+    if order_by:
+        df = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     as_text(df).write.mode("errorifexists").options(**_CSV).csv(path)
     return path
 
