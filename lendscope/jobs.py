@@ -327,3 +327,9 @@ def approx_credit_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def conversion_propensity(spark: SparkSession, root: str) -> DataFrame:
     return pr.conversion_propensity(_t(spark, root), DEFAULT)
+
+
+def attribution_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Attributed credits by days from the latest same-day touch to the credit."""
+    t = _t(spark, root)
+    return fn.attribution_lag(t.credits, t.page_events, t.card_clicks, DEFAULT)

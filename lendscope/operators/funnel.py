@@ -272,3 +272,27 @@ def eligible_clicks(card_clicks: DataFrame, seller_months: DataFrame, cfg: RunCo
     return clicks.withColumn("month_id", month_id("month")).join(elig, ["cust_id", "site", "month_id"], "left_semi").drop(
         "month_id"
     )
+
+
+def attribution_lag(credits: DataFrame, page_events: DataFrame, card_clicks: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Attributed credits per site, product and days since the latest qualifying touch (0..N).
+
+    Shows how much of the attribution window is used, to tune its length.
+    Each credit pairs with at most N + 1 touch days, so the band join's
+    fan-out is bounded by the window, not by the data.
+    """
+    scoped = credits.where(
+        F.col("site").isin(*cfg.sites)
+        & F.col("product").isin(*cfg.products)
+        & in_window("created", cfg.start, cfg.as_of)
+    ).select("credit_id", cast_key("cust_id").alias("_uid"), "site", "product", "created")
+    audience = same_day_audience(page_events, card_clicks, cfg).select(
+        F.col("user_id").alias("_uid"), "site", "product", F.col("day").alias("_touch")
+    )
+    pairs = scoped.join(audience, ["_uid", "site", "product"], "inner").where(
+        F.col("created").between(F.col("_touch"), F.date_add(F.col("_touch"), cfg.attribution_days))
+    )
+    latest = pairs.groupBy("credit_id", "site", "product", "created").agg(F.max("_touch").alias("_touch"))
+    return latest.groupBy(
+        "site", "product", F.datediff("created", "_touch").cast("int").alias("lag_days")
+    ).agg(F.count(F.lit(1)).alias("credits"))

@@ -135,3 +135,17 @@ SELECT o.prop_id, o.cust_id, o.site, o.month, o.product,
                WHERE c.cust_id = o.cust_id AND c.site = o.site AND c.product = o.product) AS clicked
 FROM ({ELIGIBLE_OFFERS_SQL}) o
 """
+
+ATTRIBUTION_LAG_SQL = f"""
+WITH cr AS (
+  SELECT credit_id, cust_id, site, product, created FROM credits
+  WHERE site IN {SITES} AND product IN ('fixed','sales_pct','express','line') AND created {WINDOW}
+), lag AS (
+  SELECT cr.credit_id, cr.site, cr.product, min(date_diff('day', a.day, cr.created)) AS lag_days
+  FROM cr JOIN ({SAME_DAY_AUDIENCE_SQL}) a
+    ON a.user_id = CAST(cr.cust_id AS VARCHAR) AND a.site = cr.site AND a.product = cr.product
+   AND cr.created BETWEEN a.day AND a.day + INTERVAL 5 DAY
+  GROUP BY ALL
+)
+SELECT site, product, CAST(lag_days AS INTEGER) AS lag_days, count(*) AS credits FROM lag GROUP BY ALL
+"""

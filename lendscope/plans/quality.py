@@ -57,7 +57,12 @@ def ingest_page_events(spark: SparkSession, root: str, out: str) -> DataFrame:
     raw = scan_table(spark, root, "page_events")
     clean, quarantine = validate_events(raw)
     quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    clean.write.mode("errorifexists").partitionBy("day").parquet(f"{out}/events")
+    # Range-partition on (day, event_id) before writing day folders: each task
+    # writes a contiguous slice, so files stay few and large, and a heavy day
+    # is spread over several tasks instead of one.
+    clean.repartitionByRange("day", "event_id").write.mode("errorifexists").partitionBy("day").parquet(
+        f"{out}/events"
+    )
     schema = INPUTS["page_events"]
     back = spark.read.parquet(f"{out}/events")
     return back.select(

@@ -60,4 +60,5 @@ REFERENCE_SQL: dict[str, str] = {
     "event_lateness_daily": q.EVENT_LATENESS_DAILY_SQL,
     "renewal_chains": q.RENEWAL_CHAINS_SQL,
     "input_promise_check": q.INPUT_PROMISE_CHECK_SQL,
+    "attribution_lag": f.ATTRIBUTION_LAG_SQL,
 }
