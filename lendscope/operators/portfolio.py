@@ -65,11 +65,16 @@ def _debt_pairs(offers: DataFrame, debt_snapshots: DataFrame) -> DataFrame:
 
     The equi-key is the customer; the look-back band is a residual
     condition, so the join is a hash or sort-merge join, never a nested loop.
-    Repeated snapshot rows are identical and collapse first.
+    Only the latest snapshot before an offer can win, so snapshots are first
+    cut to the latest one per customer and day: an offer then meets at most
+    one candidate per look-back day (about 92), however many snapshots a
+    customer has.  Repeated snapshot rows are identical and collapse there.
     """
-    debts = debt_snapshots.select(
-        F.col("cust_id").alias("_d_cust"), "snapshot_ts", "balance"
-    ).distinct()
+    daily = debt_snapshots.select("cust_id", "snapshot_ts", "balance").withColumn(
+        "_snap_day", F.to_date("snapshot_ts")
+    )
+    daily = top1(daily, ["cust_id", "_snap_day"], [F.col("snapshot_ts").desc(), F.col("balance").desc_nulls_last()])
+    debts = daily.select(F.col("cust_id").alias("_d_cust"), "snapshot_ts", "balance")
     snap_day = F.to_date(F.col("snapshot_ts"))
     cond = (
         (F.col("cust_id") == F.col("_d_cust"))
