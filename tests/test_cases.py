@@ -247,3 +247,18 @@ def test_propensity_scores_every_offer_and_ranks_held_out_month(spark):
     assert pos and neg
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc > 0.75
+
+
+def test_format_report_display_text(spark):
+    kpis = spark.createDataFrame(
+        [("AR", D(2026, 3, 1), "fixed", 1_234_567, 12_345, 1_234_567.4, 12.5, 999.0),
+         ("BR", D(2026, 3, 1), "line", 999, 0, None, 0.0, None),
+         ("CL", D(2026, 3, 1), "express", 1_500, 1_000_000, 0.5, 100.0, 1_000.0)],
+        "site string, month date, product string, offered long, originated long, credit_usd double, cvr double, ticket double",
+    )
+    got = {r.site: r for r in reports.format_report(kpis).collect()}
+    assert (got["AR"].offered, got["AR"].originated, got["AR"].credit_usd, got["AR"].cvr, got["AR"].ticket) == (
+        "1.2M", "12.345", "$1.234.567", "12.50%", "$999")
+    assert (got["BR"].offered, got["BR"].originated, got["BR"].credit_usd, got["BR"].ticket) == ("999", "0", "—", "—")
+    assert (got["CL"].offered, got["CL"].originated, got["CL"].credit_usd, got["CL"].cvr) == ("1.5K", "1.000.000", "$1", "100.00%")
+    assert got["AR"].month == "2026-03-01"
