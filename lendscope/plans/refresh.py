@@ -1,10 +1,12 @@
 """Daily refresh: recompute the four marts with one ``as_of`` and publish each atomically.
 
-The four marts share their most expensive inputs (card views, product
-clicks, attributed credits, eligible offers).  A refresh persists those
-once so the event log and click feed are scanned once per run instead of
-once per mart; a lost executor only costs a recomputation of the lost
-blocks from lineage.
+The four marts share their most expensive inputs.  A refresh scans the
+event log, the click feed and the navigation log once each, keeping only
+the in-scope rows and needed columns, and persists those slices together
+with the card views, product clicks, attributed credits and eligible
+offers derived from them.  Every mart then reads the persisted data, so the
+largest table is read once per run instead of several times per mart.  A
+lost executor only costs a recomputation of its blocks from lineage.
 
 Every mart is published as a new version plus a commit record
 (``PublishedMart``), so a refresh interrupted at any point leaves each mart
@@ -20,8 +22,10 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..config import RunConfig
+from ..config import LINE_STAGE_PATHS, RunConfig
+from ..functions.columns import in_window
 from ..operators import funnel as fn
 from ..sources.schemas import MARTS
 from ..sources.sinks import PublishedMart
@@ -40,6 +44,29 @@ class RefreshInterrupted(RuntimeError):
     """Raised when a refresh is told to stop before a mart (used to exercise restarts)."""
 
 
+def scoped_activity(t: Tables, cfg: RunConfig) -> dict[str, DataFrame]:
+    """The slices of the activity tables that the funnel marts can use, scoped once.
+
+    The event log is by far the largest input; only card views and credit-line
+    steps inside the window matter to the marts, so one scan keeps those rows
+    and the columns the operators read.  Clicks and navigation steps are
+    scoped the same way.  The operators re-apply their own filters, so
+    results are identical to running them on the raw tables.
+    """
+    window = in_window("day", cfg.start, cfg.as_of)
+    events = t.page_events.where(
+        F.col("usr.user_id").isNotNull()
+        & F.col("site").isin(*cfg.sites)
+        & window
+        & F.col("path").isin(cfg.view_path, *LINE_STAGE_PATHS.keys())
+    ).select("usr", "site", "day", "path", "payload")
+    clicks = t.card_clicks.where(
+        F.col("site").isin(*cfg.sites) & window & F.col("card_key").isin(*cfg.card_products.keys())
+    )
+    nav = t.nav_steps.where(F.col("site").isin(*cfg.sites) & window)
+    return {"page_events": events, "card_clicks": clicks, "nav_steps": nav}
+
+
 def _shared_inputs(t: Tables, cfg: RunConfig) -> list[DataFrame]:
     """Intermediates used by several marts; the cache manager reuses them wherever the same plan recurs."""
     return [
@@ -63,8 +90,10 @@ def refresh(
     ``stop_before=k`` raises ``RefreshInterrupted`` before the k-th mart, for
     testing restarts.
     """
-    t = Tables(spark, root)
-    shared = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in _shared_inputs(t, cfg)]
+    raw = Tables(spark, root)
+    scoped = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in scoped_activity(raw, cfg).items()}
+    t = raw.with_frames(**scoped)
+    shared = list(scoped.values()) + [df.persist(StorageLevel.MEMORY_AND_DISK) for df in _shared_inputs(t, cfg)]
     counts: list[tuple[str, int]] = []
     try:
         for i, (name, build) in enumerate(MART_BUILDERS.items()):

@@ -39,3 +39,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def with_frames(self, **frames: DataFrame) -> "Tables":
+        """A view of the same inputs where some tables are replaced (e.g. by persisted, pre-scoped slices)."""
+        other = Tables(self.spark, self.root)
+        other._cache = {**self._cache, **frames}
+        return other
