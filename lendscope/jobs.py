@@ -33,24 +33,51 @@ def _t(spark: SparkSession, root: str) -> Tables:
 # --- marts -----------------------------------------------------------------
 
 
+def _publish(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Compute a mart, publish it (new table version plus JSON snapshot) and return the published rows."""
+    mart = sinks.PublishedMart(spark, f"{sinks.output_root(spark)}/marts", name, MARTS[name])
+    mart.publish(rf.MART_BUILDERS[name](_t(spark, root), DEFAULT), DEFAULT.as_of, source=root)
+    return mart.read()
+
+
 def funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return marts.funnel_monthly(_t(spark, root), DEFAULT)
+    """Monthly offer funnel mart, published as a table and a JSON snapshot."""
+    return _publish(spark, root, "funnel_monthly")
 
 
 def reach_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return marts.reach_monthly(_t(spark, root), DEFAULT)
+    """Monthly reach mart, published as a table and a JSON snapshot."""
+    return _publish(spark, root, "reach_monthly")
 
 
 def funnel_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return marts.funnel_cohort(_t(spark, root), DEFAULT)
+    """Offer-cohort funnel mart, published as a table and a JSON snapshot."""
+    return _publish(spark, root, "funnel_cohort")
 
 
 def portfolio_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio mart, published as a table and a JSON snapshot."""
+    return _publish(spark, root, "portfolio_monthly")
+
+
+def _monthly(spark: SparkSession, root: str) -> DataFrame:
+    return marts.funnel_monthly(_t(spark, root), DEFAULT)
+
+
+def _reach(spark: SparkSession, root: str) -> DataFrame:
+    return marts.reach_monthly(_t(spark, root), DEFAULT)
+
+
+def _cohort(spark: SparkSession, root: str) -> DataFrame:
+    return marts.funnel_cohort(_t(spark, root), DEFAULT)
+
+
+def _portfolio(spark: SparkSession, root: str) -> DataFrame:
     return marts.portfolio_monthly(_t(spark, root), DEFAULT)
 
 
 def offer_conversion_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.offer_conversion_summary(funnel_monthly(spark, root))
+    return marts.offer_conversion_summary(_monthly(spark, root))
 
 
 # --- funnel operators ----------------------------------------------------------
@@ -162,23 +189,23 @@ def origination_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    return rp.kpi_summary(funnel_cohort(spark, root))
+    return rp.kpi_summary(_cohort(spark, root))
 
 
 def summary_by_product_and_site(spark: SparkSession, root: str) -> DataFrame:
-    return rp.summary_by_product_and_site(funnel_monthly(spark, root))
+    return rp.summary_by_product_and_site(_monthly(spark, root))
 
 
 def funnel_steps(spark: SparkSession, root: str) -> DataFrame:
-    return rp.funnel_steps(funnel_monthly(spark, root), reach_monthly(spark, root))
+    return rp.funnel_steps(_monthly(spark, root), _reach(spark, root))
 
 
 def cohort_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
-    return rp.cohort_funnel_steps(funnel_cohort(spark, root))
+    return rp.cohort_funnel_steps(_cohort(spark, root))
 
 
 def detailed_funnel_steps(spark: SparkSession, root: str) -> DataFrame:
-    return rp.detailed_funnel_steps(funnel_cohort(spark, root))
+    return rp.detailed_funnel_steps(_cohort(spark, root))
 
 
 def step_conversion(spark: SparkSession, root: str) -> DataFrame:
@@ -190,55 +217,55 @@ def biggest_drop(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaders(spark: SparkSession, root: str) -> DataFrame:
-    return rp.leaders(funnel_cohort(spark, root), DEFAULT)
+    return rp.leaders(_cohort(spark, root), DEFAULT)
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return rp.monthly_trend(funnel_cohort(spark, root), DEFAULT)
+    return rp.monthly_trend(_cohort(spark, root), DEFAULT)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    return rp.monthly_summary(funnel_cohort(spark, root))
+    return rp.monthly_summary(_cohort(spark, root))
 
 
 def monthly_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    return rp.monthly_breakdown(funnel_cohort(spark, root), DEFAULT)
+    return rp.monthly_breakdown(_cohort(spark, root), DEFAULT)
 
 
 def site_comparison(spark: SparkSession, root: str) -> DataFrame:
-    return rp.site_comparison(funnel_cohort(spark, root), DEFAULT)
+    return rp.site_comparison(_cohort(spark, root), DEFAULT)
 
 
 def product_mix(spark: SparkSession, root: str) -> DataFrame:
-    return rp.product_mix(funnel_cohort(spark, root))
+    return rp.product_mix(_cohort(spark, root))
 
 
 def site_product_detail(spark: SparkSession, root: str) -> DataFrame:
-    return rp.site_product_detail(funnel_monthly(spark, root), reach_monthly(spark, root))
+    return rp.site_product_detail(_monthly(spark, root), _reach(spark, root))
 
 
 def penetration(spark: SparkSession, root: str) -> DataFrame:
-    return rp.penetration(funnel_cohort(spark, root), portfolio_monthly(spark, root))
+    return rp.penetration(_cohort(spark, root), _portfolio(spark, root))
 
 
 def new_user_share(spark: SparkSession, root: str) -> DataFrame:
-    return rp.new_user_share(funnel_cohort(spark, root))
+    return rp.new_user_share(_cohort(spark, root))
 
 
 def new_vs_returning_split(spark: SparkSession, root: str) -> DataFrame:
-    return rp.new_vs_returning_split(funnel_monthly(spark, root))
+    return rp.new_vs_returning_split(_monthly(spark, root))
 
 
 def new_vs_returning_lift(spark: SparkSession, root: str) -> DataFrame:
-    return rp.new_vs_returning_lift(funnel_cohort(spark, root))
+    return rp.new_vs_returning_lift(_cohort(spark, root))
 
 
 def lift_by_product(spark: SparkSession, root: str) -> DataFrame:
-    return rp.lift_by_product(funnel_cohort(spark, root))
+    return rp.lift_by_product(_cohort(spark, root))
 
 
 def lift_trend(spark: SparkSession, root: str) -> DataFrame:
-    return rp.lift_trend(funnel_cohort(spark, root))
+    return rp.lift_trend(_cohort(spark, root))
 
 
 def format_report(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +273,7 @@ def format_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_values(spark: SparkSession, root: str) -> DataFrame:
-    return rp.dimension_values(funnel_cohort(spark, root), DEFAULT)
+    return rp.dimension_values(_cohort(spark, root), DEFAULT)
 
 
 # --- publishing -----------------------------------------------------------------------
@@ -268,13 +295,13 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_snapshot_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the monthly funnel as a JSON snapshot and read it back with the declared schema."""
-    path = sinks.write_snapshot(funnel_monthly(spark, root), _fresh_folder(spark, "snapshots"))
+    path = sinks.write_snapshot(_monthly(spark, root), _fresh_folder(spark, "snapshots"))
     return sinks.read_snapshot(spark, path, MARTS["funnel_monthly"])
 
 
 def export_funnel_table(spark: SparkSession, root: str) -> DataFrame:
     """Flat CSV export of the cohort funnel (header, mart column order, NULL blank), read back as text."""
-    cohort = funnel_cohort(spark, root)
+    cohort = _cohort(spark, root)
     keys = ["site", "month", "product", "segment", "stage", "path", "first_credit_flag", "entity_type"]
     path = sinks.export_table(cohort, _fresh_folder(spark, "exports"), order_by=keys)
     return sinks.read_export(spark, path, cohort.columns)
@@ -282,7 +309,7 @@ def export_funnel_table(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_json_rows(spark: SparkSession, root: str) -> DataFrame:
     """The portfolio mart as one JSON object per row."""
-    return sinks.to_json_rows(portfolio_monthly(spark, root), ["site", "month"])
+    return sinks.to_json_rows(_portfolio(spark, root), ["site", "month"])
 
 
 def mart_upsert_recent_months(spark: SparkSession, root: str) -> DataFrame:
