@@ -8,7 +8,7 @@ except the deliberate offer-credit pairing described below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import NEVER_ENTERED, SEGMENT_LABELS, STAGE_LABELS, RunConfig
@@ -46,9 +46,21 @@ def _offer_credit_pairs(offers: DataFrame, credits: DataFrame, extra_credit_cols
     return offers.join(c, ["prop_id", "site"], "left")
 
 
+def _mark_representative(pairs: DataFrame, per: list[str]) -> DataFrame:
+    """Flag one offer-credit pair per offer (and per ``per`` value) as the offer's representative.
+
+    Within one mart row an offer stands for exactly one customer, so counting
+    representatives counts distinct offer customers without a distinct
+    aggregate; only ``originated`` stays a distinct count, which Spark plans
+    without multiplying rows.
+    """
+    w = Window.partitionBy("prop_id", "site", *per).orderBy(F.col("c_cust_id").asc_nulls_last())
+    return pairs.withColumn("_rep", (F.row_number().over(w) == 1).cast("int"))
+
+
 def _measures():
     return [
-        F.count_distinct("cust_id").alias("offered"),
+        F.sum("_rep").cast("long").alias("offered"),
         round_units(F.sum("amt_lc")).alias("offer_lc"),
         round_units(F.sum("amt_usd")).alias("offer_usd"),
         F.count_distinct("c_cust_id").alias("originated"),
@@ -72,8 +84,8 @@ def funnel_monthly(t: Tables, cfg: RunConfig) -> DataFrame:
     stages = fn.clicked_stages(t.nav_steps, t.page_events, t.card_clicks, cfg, monthly=True).withColumnRenamed(
         "cust_id", "_uid"
     )
-    pairs = _offer_credit_pairs(offers, credits, []).withColumn("_uid", cast_key("cust_id"))
-    pairs = pairs.join(stages, ["_uid", "site", "month", "product"], "left")
+    pairs = _mark_representative(_offer_credit_pairs(offers, credits, []), [])
+    pairs = pairs.withColumn("_uid", cast_key("cust_id")).join(stages, ["_uid", "site", "month", "product"], "left")
     keys = ["site", "month", "product", "segment", "business_unit", "stage_label", "stage", "path", "user_status"]
     out = _labelled(pairs, cfg).groupBy(*keys).agg(*_measures())
     return _conform(out, "funnel_monthly")
@@ -94,10 +106,14 @@ def funnel_cohort(t: Tables, cfg: RunConfig) -> DataFrame:
         fn.product_clicks(t.card_clicks, cfg).select("cust_id", "site", "product").distinct()
         .withColumn("_clicked", F.lit(True))
     )
+    pairs = _mark_representative(
+        _offer_credit_pairs(offers, credits, ["first_credit_flag"]).withColumnRenamed(
+            "c_first_credit_flag", "first_credit_flag"
+        ),
+        ["first_credit_flag"],
+    )
     pairs = (
-        _offer_credit_pairs(offers, credits, ["first_credit_flag"])
-        .withColumnRenamed("c_first_credit_flag", "first_credit_flag")
-        .withColumn("_uid", cast_key("cust_id"))
+        pairs.withColumn("_uid", cast_key("cust_id"))
         .join(stages, ["_uid", "site", "product"], "left")
         .join(viewers, ["_uid", "site"], "left")
         .join(clickers, ["cust_id", "site", "product"], "left")
@@ -108,8 +124,8 @@ def funnel_cohort(t: Tables, cfg: RunConfig) -> DataFrame:
         "first_credit_flag", "entity_type",
     ]
     out = _labelled(pairs, cfg).groupBy(*keys).agg(
-        F.count_distinct(F.when(F.col("_viewed"), F.col("cust_id"))).alias("views"),
-        F.count_distinct(F.when(F.col("_clicked"), F.col("cust_id"))).alias("clicks"),
+        F.sum(F.when(F.col("_viewed"), F.col("_rep")).otherwise(0)).cast("long").alias("views"),
+        F.sum(F.when(F.col("_clicked"), F.col("_rep")).otherwise(0)).cast("long").alias("clicks"),
         *_measures(),
     )
     return _conform(out, "funnel_cohort")
