@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import APPLICATION_PAGES, HUB_PATHS, HUB_PRODUCTS, LINE_STAGE_PATHS, RunConfig
 from ..functions.columns import cast_key, in_window, json_scalar, map_codes, month_id, month_start
-from .relational import top1, union_all
+from .relational import join_band, join_flag, top1, union_all
 
 
 def eligible_sellers(seller_months: DataFrame, cfg: RunConfig, match_site: bool = True) -> DataFrame:
@@ -227,30 +227,17 @@ def attributed_credits(
         "first_credit_flag",
     )
     audience = same_day_audience(page_events, card_clicks, cfg)
-    a = audience.alias("a")
-    c = scoped.withColumn("_uid", cast_key("cust_id")).alias("c")
-    cond = [
-        F.col("c._uid") == F.col("a.user_id"),
-        F.col("c.site") == F.col("a.site"),
-        F.col("c.product") == F.col("a.product"),
-        F.col("c.created").between(F.col("a.day"), F.date_add(F.col("a.day"), cfg.attribution_days)),
-    ]
-    return c.join(a, cond, "left_semi").drop("_uid")
+    keyed = scoped.withColumn("_uid", cast_key("cust_id"))
+    keys = [("_uid", "user_id"), ("site", "site"), ("product", "product")]
+    return join_band(keyed, audience, keys, "created", "day", cfg.attribution_days).drop("_uid")
 
 
 def with_touch_flags(offers: DataFrame, page_events: DataFrame, card_clicks: DataFrame, cfg: RunConfig) -> DataFrame:
     """Add ``viewed`` (card seen on the offer's site) and ``clicked`` (the product's card clicked) for the window."""
-    viewers = card_views(page_events, cfg).select(F.col("user_id").alias("_uid"), "site").distinct()
-    clickers = product_clicks(card_clicks, cfg).select("cust_id", "site", "product").distinct()
-    out = (
-        offers.withColumn("_uid", cast_key("cust_id"))
-        .join(viewers.withColumn("viewed", F.lit(True)), ["_uid", "site"], "left")
-        .join(clickers.withColumn("clicked", F.lit(True)), ["cust_id", "site", "product"], "left")
-        .drop("_uid")
-    )
-    return out.withColumn("viewed", F.coalesce("viewed", F.lit(False))).withColumn(
-        "clicked", F.coalesce("clicked", F.lit(False))
-    )
+    viewers = card_views(page_events, cfg).withColumnRenamed("user_id", "_uid")
+    keyed = offers.withColumn("_uid", cast_key("cust_id"))
+    flagged = join_flag(keyed, viewers, ["_uid", "site"], "viewed")
+    return join_flag(flagged, product_clicks(card_clicks, cfg), ["cust_id", "site", "product"], "clicked").drop("_uid")
 
 
 def offer_touch_flags(

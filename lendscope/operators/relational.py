@@ -78,18 +78,6 @@ def active_months(
     )
 
 
-def sum_or_null(c: str | Column) -> Column:
-    """SUM that stays NULL when every summand is NULL (Spark's default)."""
-    return F.sum(col(c))
-
-
-def eq_null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on keys that may hold NULL, treating NULL as equal to NULL."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
-
-
 def explode_structs(df: DataFrame, keys: Sequence[str], rows: Sequence[dict]) -> DataFrame:
     """Unpivot: each input row becomes one output row per dict of ``rows`` (field name -> Column).
 

@@ -1,4 +1,4 @@
-"""Streaming pipelines end equal to the batch operators over the same rows, across a restart.
+"""Streaming jobs end equal to the batch operators over the same rows, across a restart.
 
 All rows here are made up for the test: a few card views (one redelivered,
 one arriving eight days late), clicks and credits around them.
@@ -15,7 +15,7 @@ from compare import same_rows, spark_pdf
 from lendscope.config import DEFAULT
 from lendscope.operators import funnel as fn
 from lendscope.sources.schemas import INPUTS
-from lendscope.streaming import pipelines as sp
+from lendscope.streaming import incremental as sp
 
 D = dt.date
 T = dt.datetime
