@@ -1,6 +1,7 @@
 """Snapshots, exports, JSON rows and the refresh jobs give back exactly the marts they publish.
 
 The few rows built inline here are made up for the tests.
+"""
 
 import datetime as dt
 import json
