@@ -36,8 +36,8 @@ def _t(spark: SparkSession, root: str) -> Tables:
 def _publish(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Compute a mart, publish it (new table version plus JSON snapshot) and return the published rows."""
     mart = sinks.PublishedMart(spark, f"{sinks.output_root(spark)}/marts", name, MARTS[name])
-    mart.publish(rf.MART_BUILDERS[name](_t(spark, root), DEFAULT), DEFAULT.as_of, source=root)
-    return mart.read()
+    commit = mart.publish(rf.MART_BUILDERS[name](_t(spark, root), DEFAULT), DEFAULT.as_of, source=root)
+    return mart.read(commit)
 
 
 def funnel_monthly(spark: SparkSession, root: str) -> DataFrame:

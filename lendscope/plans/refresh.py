@@ -133,5 +133,5 @@ def upsert_recent_months(
     """
     t = Tables(spark, root)
     mart = PublishedMart(spark, out, name, MARTS[name])
-    mart.publish(MART_BUILDERS[name](t, cfg), cfg.as_of, source=root, replace_from=since)
-    return mart.read()
+    commit = mart.publish(MART_BUILDERS[name](t, cfg), cfg.as_of, source=root, replace_from=since)
+    return mart.read(commit)

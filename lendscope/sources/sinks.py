@@ -34,6 +34,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows", T.LongType()),
         T.StructField("snapshot", T.StringType()),
         T.StructField("parts", T.ArrayType(T.StringType())),
+        T.StructField("part_rows", T.ArrayType(T.LongType())),
     ]
 )
 
@@ -140,6 +141,7 @@ class Commit:
     rows: int
     snapshot: str
     parts: list[str]
+    part_rows: list[int]
 
 
 class PublishedMart:
@@ -168,11 +170,11 @@ class PublishedMart:
         if not row:
             return None
         r = row[0]
-        return Commit(r.run_id, r.as_of, r.source, r.rows, r.snapshot, list(r.parts or []))
+        return Commit(r.run_id, r.as_of, r.source, r.rows, r.snapshot, list(r.parts or []), list(r.part_rows or []))
 
-    def read(self) -> DataFrame:
-        """The live version: a union of the month folders named by the latest commit."""
-        c = self.latest()
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The live version (or the version of ``commit``): a union of its month folders."""
+        c = commit or self.latest()
         if c is None or not c.parts:
             return self.spark.createDataFrame([], self.schema)
         return self._read_parts(c.parts)
@@ -190,17 +192,17 @@ class PublishedMart:
         ]
         return reduce(DataFrame.unionByName, frames)
 
-    def _months_written(self, version_dir: str) -> list[str]:
-        """Month folders of a freshly written version (one row per month)."""
+    def _months_written(self, version_dir: str) -> dict[str, int]:
+        """Month folders of a freshly written version with their row counts (one small row per month)."""
         try:
             found = (
-                self.spark.read.schema(self.schema).parquet(version_dir).select(self.part_col).distinct().collect()
+                self.spark.read.schema(self.schema).parquet(version_dir).groupBy(self.part_col).count().collect()
             )
         except Exception as exc:
             if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
-                return []
+                return {}
             raise
-        return sorted(f"{version_dir}/{self.part_col}={r[0].isoformat()}" for r in found)
+        return {f"{version_dir}/{self.part_col}={r[0].isoformat()}": r[1] for r in found}
 
     def publish(
         self,
@@ -223,22 +225,25 @@ class PublishedMart:
         if replace_from is not None:
             data = data.where(F.col(self.part_col) >= F.lit(replace_from))
         data.write.mode("errorifexists").partitionBy(self.part_col).parquet(version)
-        new_parts = self._months_written(version)
-        kept: list[str] = []
+        counts = self._months_written(version)
         if replace_from is not None:
             prev = self.latest()
             cutoff = f"{self.part_col}={replace_from.isoformat()}"
-            kept = [p for p in (prev.parts if prev else []) if p.rsplit("/", 1)[-1] < cutoff]
-        parts = sorted(kept + new_parts, key=lambda p: p.rsplit("/", 1)[-1])
+            if prev is not None:
+                for p, n in zip(prev.parts, prev.part_rows or [None] * len(prev.parts)):
+                    if p.rsplit("/", 1)[-1] < cutoff:
+                        counts[p] = n
+        parts = sorted(counts, key=lambda p: p.rsplit("/", 1)[-1])
+        part_rows = [counts[p] for p in parts]
         live = self._read_parts(parts) if parts else self.spark.createDataFrame([], self.schema)
-        rows = live.count()
+        rows = sum(part_rows) if None not in part_rows else live.count()
         snapshot = f"{self.path}/snapshot-{run_id}"
         write_snapshot(live, snapshot)
-        commit = Commit(run_id, as_of.isoformat(), source, rows, snapshot, parts)
+        commit = Commit(run_id, as_of.isoformat(), source, rows, snapshot, parts, part_rows)
         self._append_commit(commit)
         return commit
 
     def _append_commit(self, c: Commit) -> None:
-        row = (dt.datetime.now(dt.timezone.utc), c.run_id, c.as_of, c.source, c.rows, c.snapshot, c.parts)
+        row = (dt.datetime.now(dt.timezone.utc), c.run_id, c.as_of, c.source, c.rows, c.snapshot, c.parts, c.part_rows)
         record = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self._log}/{row[0].strftime('%Y%m%dT%H%M%S%f')}-{c.run_id}")
