@@ -262,3 +262,14 @@ def test_format_report_display_text(spark):
     assert (got["BR"].offered, got["BR"].originated, got["BR"].credit_usd, got["BR"].ticket) == ("999", "0", "—", "—")
     assert (got["CL"].offered, got["CL"].originated, got["CL"].credit_usd, got["CL"].cvr) == ("1.5K", "1.000.000", "$1", "100.00%")
     assert got["AR"].month == "2026-03-01"
+
+
+def test_kpi_local_currency_option(spark):
+    cohort = _cohort(spark, [dict(offered=2, originated=1, offer_lc=Decimal(500), offer_usd=Decimal(5),
+                                  credit_lc=Decimal(300), credit_usd=Decimal(3))])
+    (usd,) = reports.kpi_summary(cohort).collect()
+    (lc,) = reports.kpi_summary(cohort, currency="lc").collect()
+    assert (usd.offer_usd, usd.credit_usd, usd.ticket) == (5.0, 3.0, 3.0)
+    assert (lc.offer_usd, lc.credit_usd, lc.ticket, lc.cvr) == (500.0, 300.0, 300.0, 50.0)
+    with pytest.raises(ValueError):
+        reports.kpi_summary(cohort, currency="eur")
