@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import SEGMENT_LABELS, RunConfig
-from ..functions.columns import borrower_kind, contains_any, percent, ratio
+from ..functions.columns import borrower_kind, contains_any, month_name, percent, ratio
 from ..operators.relational import explode_structs
 
 
@@ -554,6 +554,7 @@ def format_report(kpis: DataFrame) -> DataFrame:
     return kpis.select(
         "site",
         F.date_format("month", "yyyy-MM-dd").alias("month"),
+        F.concat_ws(" ", month_name("month"), F.year("month").cast("string")).alias("month_label"),
         "product",
         _or_dash(_abbrev(F.col("offered")), F.col("offered")).alias("offered"),
         _or_dash(_grouped(F.col("originated")), F.col("originated")).alias("originated"),

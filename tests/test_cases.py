@@ -261,7 +261,7 @@ def test_format_report_display_text(spark):
         "1.2M", "12.345", "$1.234.567", "12.50%", "$999")
     assert (got["BR"].offered, got["BR"].originated, got["BR"].credit_usd, got["BR"].ticket) == ("999", "0", "—", "—")
     assert (got["CL"].offered, got["CL"].originated, got["CL"].credit_usd, got["CL"].cvr) == ("1.5K", "1.000.000", "$1", "100.00%")
-    assert got["AR"].month == "2026-03-01"
+    assert (got["AR"].month, got["AR"].month_label) == ("2026-03-01", "Marzo 2026")
 
 
 def test_kpi_local_currency_option(spark):
