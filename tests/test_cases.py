@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datadirs import sf_dir
 from compare import duck, duck_pdf
 from lendscope import jobs
 from lendscope.config import DEFAULT

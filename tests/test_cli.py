@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import sf_dir
+from datadirs import sf_dir
 from lendscope.__main__ import main
 from lendscope.sources import sinks
 from lendscope.sources.schemas import MARTS

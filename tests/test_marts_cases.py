@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from datadirs import sf_dir
 from lendscope import jobs
 from lendscope.config import DEFAULT
 from lendscope.operators import funnel as fn

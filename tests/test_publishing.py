@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from conftest import sf_dir
+from datadirs import sf_dir
 from compare import same_rows, spark_pdf
 from lendscope import jobs
 from lendscope.config import DEFAULT

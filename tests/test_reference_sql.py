@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import DATA_DIR, sf_dir
+from datadirs import sf_dir
 from compare import duck, duck_pdf, same_rows, spark_pdf
 from lendscope import jobs
 from lendscope.reference_sql import REFERENCE_SQL
