@@ -3,7 +3,7 @@
 ``root`` is the folder holding one Parquet dataset per input table.  Every
 job reads the inputs with their declared schemas and returns a lazy
 DataFrame; jobs whose purpose is to publish (refresh, snapshots, exports)
-write under the session's shared output folder (see ``lendscope.session``).
+write under the shared output folder (``sources.sinks.output_root``).
 """
 
 from __future__ import annotations

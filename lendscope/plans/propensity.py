@@ -77,7 +77,7 @@ def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _estimator() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES])
     assembler = VectorAssembler(
@@ -101,7 +101,7 @@ def conversion_propensity(t: Tables, cfg: RunConfig, holdout_from: dt.date | Non
     # read this checkpoint in the shared folder instead of redoing the joins.
     features = offer_features(t, cfg).checkpoint()
     train = features.where(F.col("month") < F.lit(holdout_from))
-    model = _pipeline().fit(train)
+    model = _estimator().fit(train)
     scored = model.transform(features)
     return scored.select(
         "prop_id",

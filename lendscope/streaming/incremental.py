@@ -2,7 +2,7 @@
 
 Sources are folders of Parquet files that land over time (the tracking
 stream in arrival order, the click feed and the credit feed), read with
-the declared input schemas.  Every pipeline ends in Spark's file sink,
+the declared input schemas.  Every streaming job ends in Spark's file sink,
 whose commit log makes output exactly-once: a query restarted from its
 checkpoint neither loses nor repeats rows.
 
