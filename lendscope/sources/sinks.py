@@ -211,6 +211,7 @@ class PublishedMart:
         source: str,
         replace_from: dt.date | None = None,
         run_id: str | None = None,
+        snapshot: bool = True,
     ) -> Commit:
         """Write ``df`` as a new version and commit it.
 
@@ -237,9 +238,10 @@ class PublishedMart:
         part_rows = [counts[p] for p in parts]
         live = self._read_parts(parts) if parts else self.spark.createDataFrame([], self.schema)
         rows = sum(part_rows) if None not in part_rows else live.count()
-        snapshot = f"{self.path}/snapshot-{run_id}"
-        write_snapshot(live, snapshot)
-        commit = Commit(run_id, as_of.isoformat(), source, rows, snapshot, parts, part_rows)
+        snapshot_path = f"{self.path}/snapshot-{run_id}" if snapshot else None
+        if snapshot_path:
+            write_snapshot(live, snapshot_path)
+        commit = Commit(run_id, as_of.isoformat(), source, rows, snapshot_path, parts, part_rows)
         self._append_commit(commit)
         return commit
 

@@ -17,11 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import RunConfig
 from ..functions.columns import cast_key, in_window, json_scalar, map_codes
 from ..sources.schemas import INPUTS
+from ..sources.sinks import PublishedMart
 
 LATENESS = "10 days"
 
@@ -158,17 +160,67 @@ def _sink(out: str, name: str) -> tuple[str, str]:
     return f"{out}/{name}", f"{out}/_checkpoints/{name}"
 
 
+VIEWER_COUNTS = T.StructType(
+    [
+        T.StructField("site", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("viewers", T.LongType()),
+    ]
+)
+
+
+def _add_viewers(store: PublishedMart, cfg: RunConfig, tag: str):
+    """foreachBatch handler: add a micro-batch's newly seen viewers to the daily counts table.
+
+    Deduplication upstream emits each (user, site, day) in exactly one
+    batch, so counts only ever grow by the batch's rows.  Only the months
+    the batch touches are rewritten (a new version of those month folders),
+    and the commit is tagged with the batch id: a batch replayed after a
+    failure finds its own commit and changes nothing.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        run_id = f"{tag}-batch-{batch_id:012d}"
+        last = store.latest()
+        if last is not None and last.run_id.startswith(f"{tag}-batch-") and last.run_id >= run_id:
+            return
+        added = batch.groupBy("site", "day").agg(F.count(F.lit(1)).alias("viewers"))
+        first = added.agg(F.min(F.trunc("day", "month")).alias("m")).first()
+        if first is None or first.m is None:
+            return
+        since = first.m
+        current = store.read(last).where(F.col("month") >= F.lit(since)) if last else None
+        parts = [added] if current is None else [current.select("site", "day", "viewers"), added]
+        merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        counts = merged.groupBy("site", "day").agg(F.sum("viewers").cast("long").alias("viewers"))
+        counts = counts.withColumn("month", F.trunc("day", "month"))
+        store.publish(counts, cfg.as_of, source=tag, replace_from=since, run_id=run_id, snapshot=False)
+
+    return apply
+
+
 def card_views_stream(spark: SparkSession, events_landing: str, out: str, cfg: RunConfig) -> DataFrame:
-    """Distinct card viewers per site and day, maintained as events land.
+    """Distinct card viewers per site and day, kept up to date in a table as events land.
 
-    The stream keeps the deduplicated viewer set (user, site, day) in an
-    exactly-once Parquet table; the daily counts are an aggregate over it,
-    so they change as soon as a micro-batch commits.
+    Each micro-batch adds its newly seen viewers to the counts of the days
+    they fall on; the table always holds the counts of everything processed
+    so far, and a restart resumes from the checkpoint without double counting.
     """
-    sink, ckpt = _sink(out, "card_viewers")
+    store = PublishedMart(spark, out, "card_viewers_daily", VIEWER_COUNTS)
     events = read_stream(spark, events_landing, "page_events")
-    run_available(view_stream(events, cfg).select("user_id", "site", "day"), sink, ckpt, "card_views_stream")
-    return spark.read.parquet(sink).groupBy("site", "day").agg(F.count(F.lit(1)).alias("viewers"))
+    viewers = view_stream(events, cfg).select("user_id", "site", "day")
+    query = (
+        viewers.writeStream.foreachBatch(_add_viewers(store, cfg, "card_views_stream"))
+        .option("checkpointLocation", f"{out}/_checkpoints/card_viewers_daily")
+        .trigger(availableNow=True)
+        .queryName("card_views_stream")
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return store.read().select("site", "day", "viewers")
 
 
 def same_day_audience_stream(

@@ -104,3 +104,18 @@ def test_streams_match_batch_after_restart(spark, landing):
     # 2 falls six days after its touch; 6 comes before its touch.
     assert sorted(r.credit_id for r in credits.collect()) == [1, 3, 4, 5]
     assert once.count() == events.select("event_id").distinct().count() == 7
+
+
+def test_replayed_batch_does_not_double_count(spark):
+    from lendscope.sources.sinks import PublishedMart
+
+    store = PublishedMart(spark, tempfile.mkdtemp(prefix="lendscope-counts-"), "counts", sp.VIEWER_COUNTS)
+    apply = sp._add_viewers(store, DEFAULT, "t")
+    first = spark.createDataFrame([("1", "AR", D(2026, 3, 1)), ("2", "AR", D(2026, 3, 1))], "user_id string, site string, day date")
+    second = spark.createDataFrame([("3", "AR", D(2026, 3, 1)), ("3", "BR", D(2026, 4, 2))], "user_id string, site string, day date")
+    apply(first, 0)
+    apply(first, 0)  # replay after a failure
+    apply(second, 1)
+    apply(second, 1)
+    got = {(r.site, r.day): r.viewers for r in store.read().collect()}
+    assert got == {("AR", D(2026, 3, 1)): 3, ("BR", D(2026, 4, 2)): 1}
