@@ -1,12 +1,22 @@
-"""Scans of the input tables (one Parquet dataset per table under a root)."""
+"""Scans of the input tables.
+
+A root is either a folder holding one Parquet dataset per table, or
+``catalog:<database>`` (``catalog:`` alone for the current database) to read
+tables registered in the session catalog.  Either way the declared schema is
+enforced, so every job sees the same column names and types.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import INPUTS
 
 
+CATALOG = "catalog:"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -15,10 +25,17 @@ def scan_table(spark: SparkSession, root: str, name: str, cols: list[str] | None
     """Read one input with its declared schema, optionally projecting ``cols``.
 
     The schema is declared, not inferred: Parquet columns are matched by name
-    and a type mismatch fails at the scan.  Projection and filters written
-    after this call are pushed into the Parquet reader by Catalyst.
+    and a type mismatch fails at the scan; catalog tables are cast to the
+    declared types.  Projection and filters written after this call are
+    pushed into the reader by Catalyst.
     """
-    df = spark.read.schema(INPUTS[name]).parquet(table_path(root, name))
+    schema = INPUTS[name]
+    if root.startswith(CATALOG):
+        database = root[len(CATALOG):].strip(".")
+        table = spark.table(f"{database}.{name}" if database else name)
+        df = table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    else:
+        df = spark.read.schema(schema).parquet(table_path(root, name))
     return df.select(*cols) if cols else df
 
 

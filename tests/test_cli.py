@@ -23,3 +23,16 @@ def test_refresh_then_resume(spark):
     main(["refresh", "--tables", sf_dir("sf0.001"), "--out", out, "--as-of", "2026-04-25", "--resume"])
     again = sinks.PublishedMart(spark, out, "funnel_cohort", MARTS["funnel_cohort"]).latest()
     assert first.run_id == again.run_id and first.as_of == "2026-04-25"
+
+
+def test_catalog_tables_give_the_same_result(spark):
+    from lendscope import jobs
+    from lendscope.sources.schemas import INPUTS
+
+    root = sf_dir("sf0.001")
+    for name in INPUTS:
+        spark.read.parquet(os.path.join(root, f"{name}.parquet")).createOrReplaceTempView(name)
+    from_catalog = jobs.offer_conversion_summary(spark, "catalog:")
+    from_files = jobs.offer_conversion_summary(spark, root)
+    assert from_catalog.count() > 0
+    assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
