@@ -159,17 +159,28 @@ class PublishedMart:
         return f"{self.path}/_commits"
 
     def latest(self) -> Commit | None:
-        """The newest commit, or None before the first publish (a small metadata read)."""
+        """The newest commit, or None before the first publish.
+
+        Commit folders are named by UTC time, so the newest is the largest
+        path: the log is listed (file names only, contents unread) and only
+        that one record is read, however long the history grows.
+        """
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self._log)
-            row = log.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1).collect()
+            listing = (
+                self.spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true")
+                .option("pathGlobFilter", "*.json")
+                .load(self._log)
+                .select("path")
+            )
+            newest = listing.agg(F.max("path")).first()[0]
         except Exception as exc:  # the log folder does not exist yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
-        if not row:
+        if newest is None:
             return None
-        r = row[0]
+        r = self.spark.read.schema(COMMIT_SCHEMA).json(newest).first()
         return Commit(r.run_id, r.as_of, r.source, r.rows, r.snapshot, list(r.parts or []), list(r.part_rows or []))
 
     def read(self, commit: Commit | None = None) -> DataFrame:
