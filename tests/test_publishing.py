@@ -129,3 +129,21 @@ def test_upsert_drops_stored_rows_without_counterpart(spark):
     new = spark.createDataFrame([("AR", dt.date(2026, 2, 1), "x", 9, 9, 9)], MARTS["reach_monthly"])
     mart.publish(new, dt.date(2026, 4, 25), "test", replace_from=dt.date(2026, 3, 1))
     assert mart.read().collect() == []
+
+
+def test_reports_from_snapshots_equal_reports_from_live_marts(spark, tables):
+    from lendscope.plans import reports
+
+    out = _out()
+    refresh.refresh(spark, sf_dir(ROOT), out, DEFAULT)
+    snaps = {
+        name: sinks.read_snapshot(spark, sinks.PublishedMart(spark, out, name, MARTS[name]).latest().snapshot, MARTS[name])
+        for name in ("funnel_cohort", "portfolio_monthly")
+    }
+    live_cohort = marts.funnel_cohort(tables, DEFAULT)
+    live_portfolio = marts.portfolio_monthly(tables, DEFAULT)
+    same_rows(spark_pdf(reports.kpi_summary(snaps["funnel_cohort"])), spark_pdf(reports.kpi_summary(live_cohort)))
+    same_rows(
+        spark_pdf(reports.penetration(snaps["funnel_cohort"], snaps["portfolio_monthly"])),
+        spark_pdf(reports.penetration(live_cohort, live_portfolio)),
+    )
