@@ -2,6 +2,7 @@
 
     python -m lendscope refresh --tables /data/lending --as-of 2026-04-25 [--resume]
     python -m lendscope run kpi_summary --tables /data/lending --out /data/reports/kpi
+    python -m lendscope report penetration --marts /data/marts --out /data/reports/penetration
 
 Cluster settings (master, shuffle partitions, output and checkpoint
 folders) come from spark-submit or the environment, not from this module.
@@ -16,8 +17,9 @@ from pyspark.sql import SparkSession
 
 from . import jobs
 from .config import DEFAULT
-from .plans import refresh
+from .plans import refresh, reports
 from .sources import sinks
+from .sources.schemas import MARTS
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,6 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--out", help="folder for published marts (default: the session's output folder)")
     r.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="report end date (default: today, UTC)")
     r.add_argument("--resume", action="store_true", help="skip marts already published for this as-of date")
+    p = sub.add_parser("report", help="compute one report from the published marts, without reading the inputs")
+    p.add_argument("name")
+    p.add_argument("--marts", help="folder of published marts (default: the session's output folder)")
+    p.add_argument("--out", required=True)
     j = sub.add_parser("run", help="run one job and write its result as Parquet")
     j.add_argument("job")
     j.add_argument("--tables", required=True)
@@ -39,6 +45,13 @@ def main(argv: list[str] | None = None) -> None:
         as_of = args.as_of or dt.datetime.now(dt.timezone.utc).date()
         out = args.out or f"{sinks.output_root(spark)}/marts"
         refresh.refresh(spark, args.tables, out, DEFAULT.with_as_of(as_of), resume=args.resume).show()
+    elif args.command == "report":
+        if args.name not in reports.REPORTS:
+            parser.error(f"unknown report {args.name!r}")
+        folder = args.marts or f"{sinks.output_root(spark)}/marts"
+        needs = reports.REPORTS[args.name][0]
+        published = {m: sinks.PublishedMart(spark, folder, m, MARTS[m]).read() for m in needs}
+        reports.report(args.name, published, DEFAULT).write.mode("errorifexists").parquet(args.out)
     else:
         job = getattr(jobs, args.job, None)
         if job is None or args.job.startswith("_"):

@@ -562,3 +562,47 @@ def format_report(kpis: DataFrame) -> DataFrame:
         _or_dash(F.concat(F.format_number(F.col("cvr"), 2), F.lit("%")), F.col("cvr")).alias("cvr"),
         _or_dash(F.concat(F.lit("$"), _grouped(F.col("ticket"))), F.col("ticket")).alias("ticket"),
     )
+
+
+# --- reports by name, from published or live marts --------------------------------------------
+
+# Which marts each report reads, and how it is computed from them.
+REPORTS = {
+    "kpi_summary": (("funnel_cohort",), lambda m, cfg: kpi_summary(m["funnel_cohort"])),
+    "summary_by_product_and_site": (("funnel_monthly",), lambda m, cfg: summary_by_product_and_site(m["funnel_monthly"])),
+    "funnel_steps": (("funnel_monthly", "reach_monthly"), lambda m, cfg: funnel_steps(m["funnel_monthly"], m["reach_monthly"])),
+    "cohort_funnel_steps": (("funnel_cohort",), lambda m, cfg: cohort_funnel_steps(m["funnel_cohort"])),
+    "detailed_funnel_steps": (("funnel_cohort",), lambda m, cfg: detailed_funnel_steps(m["funnel_cohort"])),
+    "step_conversion": (("funnel_cohort",), lambda m, cfg: step_conversion(cohort_funnel_steps(m["funnel_cohort"]))),
+    "biggest_drop": (("funnel_cohort",), lambda m, cfg: biggest_drop(cohort_funnel_steps(m["funnel_cohort"]))),
+    "leaders": (("funnel_cohort",), lambda m, cfg: leaders(m["funnel_cohort"], cfg)),
+    "monthly_trend": (("funnel_cohort",), lambda m, cfg: monthly_trend(m["funnel_cohort"], cfg)),
+    "monthly_summary": (("funnel_cohort",), lambda m, cfg: monthly_summary(m["funnel_cohort"])),
+    "monthly_breakdown": (("funnel_cohort",), lambda m, cfg: monthly_breakdown(m["funnel_cohort"], cfg)),
+    "site_comparison": (("funnel_cohort",), lambda m, cfg: site_comparison(m["funnel_cohort"], cfg)),
+    "product_mix": (("funnel_cohort",), lambda m, cfg: product_mix(m["funnel_cohort"])),
+    "site_product_detail": (
+        ("funnel_monthly", "reach_monthly"),
+        lambda m, cfg: site_product_detail(m["funnel_monthly"], m["reach_monthly"]),
+    ),
+    "penetration": (
+        ("funnel_cohort", "portfolio_monthly"),
+        lambda m, cfg: penetration(m["funnel_cohort"], m["portfolio_monthly"]),
+    ),
+    "new_user_share": (("funnel_cohort",), lambda m, cfg: new_user_share(m["funnel_cohort"])),
+    "new_vs_returning_split": (("funnel_monthly",), lambda m, cfg: new_vs_returning_split(m["funnel_monthly"])),
+    "new_vs_returning_lift": (("funnel_cohort",), lambda m, cfg: new_vs_returning_lift(m["funnel_cohort"])),
+    "lift_by_product": (("funnel_cohort",), lambda m, cfg: lift_by_product(m["funnel_cohort"])),
+    "lift_trend": (("funnel_cohort",), lambda m, cfg: lift_trend(m["funnel_cohort"])),
+    "dimension_values": (("funnel_cohort",), lambda m, cfg: dimension_values(m["funnel_cohort"], cfg)),
+    "format_report": (("funnel_cohort",), lambda m, cfg: format_report(kpi_summary(m["funnel_cohort"]))),
+}
+
+
+def report(name: str, marts: Mapping[str, DataFrame], cfg: RunConfig) -> DataFrame:
+    """Compute one report by name from mart DataFrames (live plans or published tables)."""
+    needs, build = REPORTS[name]
+    missing = [m for m in needs if m not in marts]
+    if missing:
+        raise KeyError(f"{name} needs marts {missing}")
+    return build(marts, cfg)

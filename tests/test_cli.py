@@ -36,3 +36,15 @@ def test_catalog_tables_give_the_same_result(spark):
     from_files = jobs.offer_conversion_summary(spark, root)
     assert from_catalog.count() > 0
     assert from_catalog.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_catalog).count() == 0
+
+
+def test_report_from_published_marts(spark):
+    from compare import same_rows, spark_pdf
+    from lendscope import jobs
+
+    marts_dir = tempfile.mkdtemp(prefix="lendscope-cli-marts-")
+    main(["refresh", "--tables", sf_dir("sf0.001"), "--out", marts_dir, "--as-of", "2026-04-25"])
+    for name in ("penetration", "funnel_steps"):
+        out = os.path.join(tempfile.mkdtemp(prefix="lendscope-cli-report-"), name)
+        main(["report", name, "--marts", marts_dir, "--out", out])
+        same_rows(spark_pdf(spark.read.parquet(out)), spark_pdf(getattr(jobs, name)(spark, sf_dir("sf0.001"))))
