@@ -1,4 +1,4 @@
-"""Reference SQL statements by query name, for checking the DataFrame jobs against DuckDB."""
+"""DuckDB statements by query name, for checking the DataFrame jobs against an independent engine."""
 
 from .operators import funnel_sql as f
 from .operators import portfolio_sql as p
@@ -6,7 +6,7 @@ from .plans import marts_sql as m
 from .plans import quality_sql as q
 from .plans import reports_sql as r
 
-REFERENCE_SQL: dict[str, str] = {
+DUCKDB_SQL: dict[str, str] = {
     "eligible_sellers": f.ELIGIBLE_SELLERS_SQL,
     "latest_offers": f.LATEST_OFFERS_SQL,
     "card_views": f.CARD_VIEWS_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each funnel operator returns.
+"""DuckDB statements stating what each funnel operator returns.
 
 Written independently of the DataFrame code, in the literal form of the
 definitions (DISTINCT sets, QUALIFY, joins with explicit conditions), over

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the portfolio operators.
+"""DuckDB statements for the portfolio operators.
 
 Stated in the literal form: express and consumer months come from a join
 to a generated calendar of days, which the DataFrame code replaces with a

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the marts, composed from the operator statements."""
+"""DuckDB statements for the marts, composed from the operator statements."""
 
 from ..operators.funnel_sql import (
     ATTRIBUTED_CREDITS_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the input quality jobs."""
+"""DuckDB statements for the input quality jobs."""
 
 from ..sources.schemas import INPUTS, PROMISES
 

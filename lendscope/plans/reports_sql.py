@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, stated over the mart statements."""
+"""DuckDB statements for the reports, stated over the mart statements."""
 
 from ..operators.portfolio_sql import PORTFOLIO_MONTHLY_SQL
 from .marts_sql import FUNNEL_COHORT_SQL, FUNNEL_MONTHLY_SQL, REACH_MONTHLY_SQL
