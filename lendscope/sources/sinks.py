@@ -232,7 +232,10 @@ class PublishedMart:
         resulting mart is written before the commit.
         """
         run_id = run_id or new_run_id(as_of)
-        version = f"{self.path}/v={run_id}"
+        # Folders are unique per attempt: a retried publish (for example a replayed
+        # stream batch that died before committing) never collides with its own leftovers.
+        attempt = f"{run_id}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.path}/v={attempt}"
         data = df.select(*[f.name for f in self.schema.fields])
         if replace_from is not None:
             data = data.where(F.col(self.part_col) >= F.lit(replace_from))
@@ -249,7 +252,7 @@ class PublishedMart:
         part_rows = [counts[p] for p in parts]
         live = self._read_parts(parts) if parts else self.spark.createDataFrame([], self.schema)
         rows = sum(part_rows) if None not in part_rows else live.count()
-        snapshot_path = f"{self.path}/snapshot-{run_id}" if snapshot else None
+        snapshot_path = f"{self.path}/snapshot-{attempt}" if snapshot else None
         if snapshot_path:
             write_snapshot(live, snapshot_path)
         commit = Commit(run_id, as_of.isoformat(), source, rows, snapshot_path, parts, part_rows)

@@ -119,3 +119,21 @@ def test_replayed_batch_does_not_double_count(spark):
     apply(second, 1)
     got = {(r.site, r.day): r.viewers for r in store.read().collect()}
     assert got == {("AR", D(2026, 3, 1)): 3, ("BR", D(2026, 4, 2)): 1}
+
+
+def test_batch_retried_after_a_failed_commit_still_applies(spark, monkeypatch):
+    from lendscope.sources.sinks import PublishedMart
+
+    store = PublishedMart(spark, tempfile.mkdtemp(prefix="lendscope-counts-"), "counts", sp.VIEWER_COUNTS)
+    apply = sp._add_viewers(store, DEFAULT, "t")
+    batch = spark.createDataFrame([("1", "AR", D(2026, 3, 1))], "user_id string, site string, day date")
+
+    def fail(commit):
+        raise RuntimeError("lost before the commit")  # a failure made up for the test
+
+    monkeypatch.setattr(store, "_append_commit", fail)
+    with pytest.raises(RuntimeError):
+        apply(batch, 0)
+    monkeypatch.undo()
+    apply(batch, 0)
+    assert [(r.site, r.viewers) for r in store.read().collect()] == [("AR", 1)]
