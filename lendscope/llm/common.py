@@ -54,3 +54,20 @@ def salt_count(spark: SparkSession) -> int:
 
 def text_or_empty(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def in_fold(n: int, k: int) -> F.Column:
+    """Whether a document is in fold ``k`` of ``n``, by the CRC-32 of its doc_id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n == k
+
+
+def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """About ``rows`` labelled documents of each class at most, chosen by a hash of their doc_id.
+
+    A document with several labels counts by its smallest.  Rows without an id or label are left out.
+    """
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    share = F.xxhash64("doc_id", F.lit(label)) / F.lit(2.0**64) + 0.5
+    chosen = [(F.col("label") == k) & (share < rows / n) for k, n in counts.items()]
+    return known.where(chosen[0] | chosen[-1] if chosen else F.lit(False))

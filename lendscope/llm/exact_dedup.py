@@ -61,7 +61,11 @@ def mark_equal_texts(docs: DataFrame) -> DataFrame:
 
 
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = mark_equal_texts(docs).where("kept").select(F.col("row_id").alias("__kept_row"))
-    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
-    return numbered.join(kept, F.col("__row") == F.col("__kept_row"), "left_semi").drop("__row")
+    """The rows of ``docs`` that stay, with all their columns; of repeated rows with one doc_id one stays."""
+    kept = mark_equal_texts(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    content = F.sha2(F.regexp_replace(text_or_empty(), WHITE_SPACE, ""), 256)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select("doc_id", content.alias("content"), F.char_length(text_or_empty()).alias("n"), row)
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("text_sha256"))
+    longest = rows.join(kept, same, "left_semi").groupBy("doc_id", "content").agg(F.max_by("row", "n").alias("row"))
+    return longest.select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from .common import ship_package, text_or_empty
 
 GRAM, WINDOW = 8, 64
-BASE, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+BASE, SPREAD = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 #: Hashes are compared by their upper 40 bits; the lower 24 hold a place within a block.
 PLACE = np.uint64((1 << 24) - 1)
 BLOCK = 1 << 20
@@ -28,10 +28,10 @@ def gram_hashes(text: str) -> np.ndarray:
     rolled = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
     if 0 < len(rolled) < GRAM:
         rolled = np.pad(rolled, (0, GRAM - len(rolled)))
-    span, power = 1, BASE
+    span = 1
     while span < GRAM and len(rolled):  # two neighbouring runs make one of twice the length
-        rolled = rolled[:-span] * power + rolled[span:]
-        span, power = 2 * span, power * power
+        rolled = rolled[:-span] * np.uint64(pow(BASE, span, 1 << 64)) + rolled[span:]
+        span *= 2
     rolled = (rolled ^ (rolled >> np.uint64(32))) * SPREAD
     return rolled ^ (rolled >> np.uint64(29))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import chat, exact_dedup, line_dedup, packing, sentence_pieces
+from . import chat, exact_dedup, line_dedup, main_text, near_dedup, packing, quality, sentence_pieces, toxicity
 from .common import read_table
 
 
@@ -32,3 +32,25 @@ def sentence_piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     return packing.piece_digests(packing.pack_documents(read_table(spark, root, "documents"), packing.tokenizer_path()))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles, directly or through others."""
+    return near_dedup.near_components(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other boilerplate."""
+    return main_text.extract_pages(read_table(spark, root, "pages"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled as good text."""
+    scored = quality.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is to be labelled as toxic."""
+    scored = toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")

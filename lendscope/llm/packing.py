@@ -145,7 +145,9 @@ def _word_ids(stored: str) -> WordIds:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         library = Tokenizer.from_str(stored)
         library.encode_special_tokens = True  # their names in a text are ordinary text
-        _LOADED[hash(stored)] = WordIds(lambda words: [x.ids for x in library.encode_batch_fast(words, add_special_tokens=False)])
+        _LOADED[hash(stored)] = WordIds(
+            lambda words: (np.array(x.ids, np.int32).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False))
+        )
     return _LOADED[hash(stored)]
 
 

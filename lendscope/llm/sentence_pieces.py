@@ -69,11 +69,13 @@ class MergeVocabulary:
             found += [self.ids[symbol]] if symbol in self.ids else [self.bytes[b] for b in symbol.encode()]
         return found
 
-    def learn(self, words: list[str]) -> list[list[int]]:
+    def learn(self, words: list[str]) -> Iterator[bytes]:
         """Encode new words and compare them with the library, which counts where they differ."""
         # a line break in front keeps the library from adding a space to the word; both are cut off
         checked = self.library.encode(["\n" + w for w in words], num_threads=1)
-        return [ours if (ours := self.merge(w.replace(" ", SPACE))) == ids[2:] else ids[2:] for w, ids in zip(words, checked, strict=True)]
+        for word, theirs in zip(words, checked, strict=True):
+            ours = self.merge(word.replace(" ", SPACE))
+            yield np.array(ours if ours == theirs[2:] else theirs[2:], np.int32).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,13 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 class WordIds:
-    """Ids of texts; each new word is encoded once by ``encode``, which takes and returns lists."""
+    """Ids of texts; each new word is encoded once by ``encode``, as the bytes of 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode, self.known = encode, {}
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's ids begin and end in it."""
+    def look_up(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """The stored ids of the different words, which of these stands at each place, and where each text begins and ends."""
         split = split_words(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -39,10 +39,13 @@ class WordIds:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
                 new = words
-            self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.encode(new)), strict=True))
-        stored = [self.known[w] for w in words]
+            self.known.update(zip(new, self.encode(new), strict=True))
+        return [self.known[w] for w in words], coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids begin and end in it."""
+        stored, order, texts_at = self.look_up(texts)
         sizes = np.fromiter(map(len, stored), np.int64, len(stored)) // 4
-        order = coded.indices.to_numpy()
         ends = np.cumsum(np.append(0, sizes[order]))
         places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[order] - ends[:-1], sizes[order])
-        return np.frombuffer(b"".join(stored), np.int32)[places], ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.frombuffer(b"".join(stored), np.int32)[places], ends[texts_at]
