@@ -9,7 +9,6 @@ with a chance of 5 in a million.  All links are confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +19,8 @@ from .common import shared_copy, ship_package, text_or_empty
 
 SHINGLE, PERCENT = 5, 75
 HASHES, ROWS = 64, 4
-#: Buckets up to this size are compared pair by pair, larger ones are first cut finer.
-SMALL = 16
-#: A finer cut takes each of so many further pairs of signature values.
-CUTS = 8
+#: With how many others of its bucket a document is compared in each round, if components are left apart in it.
+LEADERS = 32
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -146,9 +143,11 @@ def near_components(docs: DataFrame) -> DataFrame:
     smallest doc_id that can be reached over links; ``kept`` marks the document with that id.  Texts
     without words, NULL among them, are linked with nothing.
 
-    Equal sets count once.  In every bucket all sets are compared with the smallest.  If a bucket
-    still holds several components, it is compared pair by pair, or, if large, first cut into finer
-    ones by further signature values.  So copies of one text never meet pair by pair.
+    Equal sets count once.  In every bucket all sets are compared with the smallest.  Where that leaves
+    several components in a bucket, its sets are compared with leaders from other components: with
+    all of a bucket of up to ``LEADERS`` sets, with about so many drawn from a larger one.  Rounds
+    with new leaders follow until one finds no further link.  So the work stays in proportion to the
+    input, even where thousands of copies are almost, but not quite, linked with thousands of others.
     """
     ship_package(docs.sparkSession)
     signed = shared_copy(_signed(docs), "near-signatures")
@@ -158,31 +157,25 @@ def near_components(docs: DataFrame) -> DataFrame:
     )
     bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
     rows = classes.select(F.explode(F.array(*bands)).alias("bucket"), "digest", "n")
-    links: list[DataFrame] = []
-    depth = 0
-    while True:
-        smallest = rows.groupBy("bucket").agg(F.min(F.struct("digest", "n")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-        members = shared_copy(rows.join(smallest, "bucket"), "near-buckets")
-        like = lambda x, y: (100 * F.least(x, y) >= PERCENT * F.greatest(x, y))
-        pairs = members.where(F.col("digest") != F.col("head.digest")).where(like(F.col("n"), F.col("head.n")))
-        links.append(shared_copy(_confirmed(pairs.select(F.col("digest").alias("a"), F.col("head.digest").alias("b")), classes, docs), "near-links"))
-        roots = connect(reduce(DataFrame.union, links))
-        placed = members.join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-        split = placed.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("bucket")
-        open_ = shared_copy(placed.join(split, "bucket"), "near-open")
-        own = F.struct("digest", "root", "n")
-        small = open_.where((F.col("size") <= SMALL) & (F.col("digest") != F.col("head.digest"))).groupBy("bucket").agg(F.collect_set(own).alias("all"))
-        apart = small.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
-        apart = apart.where("x.digest < y.digest and x.root != y.root").where(like(F.col("x.n"), F.col("y.n")))
-        links.append(shared_copy(_confirmed(apart.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")), classes, docs), "near-links"))
-        large = open_.where(F.col("size") > SMALL).select("bucket", "digest", "n")
-        if depth == HASHES // CUTS or large.isEmpty():
-            break
-        at = [2 * (depth * CUTS + i) for i in range(CUTS)]
-        cuts = [F.xxhash64("bucket", F.lit(i), F.get("signature", F.lit(i)), F.get("signature", F.lit(i + 1))) for i in at]
-        rows = large.join(classes.select("digest", "signature"), "digest").select(F.explode(F.array(*cuts)).alias("bucket"), "digest", "n")
-        depth += 1
-    roots = connect(reduce(DataFrame.union, links))
+    smallest = rows.groupBy("bucket").agg(F.min(F.struct("digest", "n")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = shared_copy(rows.join(smallest, "bucket").where("digest != head.digest"), "near-buckets")
+    like = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
+    pairs = members.where(like(F.col("n"), F.col("head.n"))).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
+    links = shared_copy(_confirmed(pairs, classes, docs), "near-links")
+    roots, found, turn = connect(links), True, 0
+    while found:
+        named = roots.toDF("digest", "root")
+        placed = members.where(F.col("size") > (LEADERS if turn else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
+        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.ceil(F.col("size") / LEADERS)) == 0
+        leaders = placed.where(drawn).groupBy("bucket").agg(F.collect_list(F.struct("digest", "n", "root")).alias("leaders"))
+        apart = lambda x: (x["root"] != F.col("root")) & like(x["n"], F.col("n"))
+        met = placed.join(leaders, "bucket").select("digest", F.explode(F.filter("leaders", apart)).alias("x"))
+        more = _confirmed(met.select(F.greatest("digest", "x.digest").alias("a"), F.least("digest", "x.digest").alias("b")), classes, docs)
+        more = shared_copy(more, "near-links")
+        found = not more.isEmpty()
+        if found:
+            roots = connect(roots.union(more))
+        turn += 1
     placed = classes.select("digest", "first_id").join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     named = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")
     found = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
