@@ -19,8 +19,9 @@ from .common import shared_copy, ship_package, text_or_empty
 
 SHINGLE, PERCENT = 5, 75
 HASHES, ROWS = 64, 4
-#: With how many others of its bucket a document is compared in each round, if components are left apart in it.
-LEADERS = 32
+#: Buckets up to this size are compared pair by pair, if components are left apart in them; in a larger one
+#: every set is compared with about so many others in each round.
+SMALL, DRAWN = 32, 4
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -144,29 +145,30 @@ def near_components(docs: DataFrame) -> DataFrame:
     without words, NULL among them, are linked with nothing.
 
     Equal sets count once.  In every bucket all sets are compared with the smallest.  Where that leaves
-    several components in a bucket, its sets are compared with leaders from other components: with
-    all of a bucket of up to ``LEADERS`` sets, with about so many drawn from a larger one.  Rounds
-    with new leaders follow until one finds no further link.  So the work stays in proportion to the
-    input, even where thousands of copies are almost, but not quite, linked with thousands of others.
+    several components in a bucket, its sets are compared with about ``DRAWN`` leaders from other
+    components, which joins most of what belongs together.  Then buckets of up to ``SMALL`` sets are compared
+    pair by pair across components, and larger ones with new leaders, until a round finds no further
+    link.  So the work stays in proportion to the input, even where thousands of copies are almost,
+    but not quite, linked with thousands of others.
     """
     ship_package(docs.sparkSession)
-    signed = shared_copy(_signed(docs), "near-signatures")
+    bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
+    signed = shared_copy(_signed(docs).select("doc_id", "n_shingles", "digest", F.array(*bands).alias("buckets")), "near-signatures")
     classes = shared_copy(
-        signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")),
+        signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("buckets").alias("buckets")),
         "near-classes",
     )
-    bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
-    rows = classes.select(F.explode(F.array(*bands)).alias("bucket"), "digest", "n")
+    rows = classes.select(F.explode("buckets").alias("bucket"), "digest", "n")
     smallest = rows.groupBy("bucket").agg(F.min(F.struct("digest", "n")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = shared_copy(rows.join(smallest, "bucket").where("digest != head.digest"), "near-buckets")
     like = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
     pairs = members.where(like(F.col("n"), F.col("head.n"))).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
     links = shared_copy(_confirmed(pairs, classes, docs), "near-links")
     roots, found, turn = connect(links), True, 0
-    while found:
+    while found or turn < 2:
         named = roots.toDF("digest", "root")
-        placed = members.where(F.col("size") > (LEADERS if turn else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
-        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.ceil(F.col("size") / LEADERS)) == 0
+        placed = members.where(F.col("size") > (SMALL if turn > 1 else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
+        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.when((F.col("size") <= SMALL) & F.lit(turn > 0), 1).otherwise(F.ceil(F.col("size") / DRAWN))) == 0
         leaders = placed.where(drawn).groupBy("bucket").agg(F.collect_list(F.struct("digest", "n", "root")).alias("leaders"))
         apart = lambda x: (x["root"] != F.col("root")) & like(x["n"], F.col("n"))
         met = placed.join(leaders, "bucket").select("digest", F.explode(F.filter("leaders", apart)).alias("x"))

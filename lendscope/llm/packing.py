@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from .common import ship_package, text_or_empty
-from .words import WordIds
+from .words import WordIds, portions
 
 Piece = tuple[object, int, bytes, int]  # a document's id, the ids before the piece, its ids, the document's length
 
@@ -106,8 +106,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
             return pa.RecordBatch.from_arrays(columns, names)
 
         def documents(arrived: pa.RecordBatch) -> Iterator[tuple[object, bytes]]:
-            for first in range(0, arrived.num_rows, 256):
-                part = arrived.slice(first, 256)
+            for part in portions(arrived):
                 ids, ends = tokens(part["text"])
                 for doc, a, b in zip(part["doc_id"].to_pylist(), ends[:-1], ends[1:], strict=True):
                     yield doc, ids[a:b].tobytes() + end

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import ship_package, text_or_empty
-from .words import WordIds
+from .words import WordIds, portions
 
 SPACE = "▁"
 
@@ -100,8 +100,7 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(stored)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            for part in portions(batch):
                 text = pc.replace_substring(part["text"], SPACE, " ")  # the vocabulary does not tell them apart
                 ids, ends = vocabulary.encode(pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise(" ", text, "")))
                 decoded = [vocabulary.decode(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]

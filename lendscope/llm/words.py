@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,14 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern(pc.replace_substring_regex(texts, inside_white_space, r"\1"), mark)
 
 
+def portions(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the texts of each part have about ``size`` bytes; words then repeat, and memory is bounded."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // size
+    starts = [*np.flatnonzero(np.diff(ends, prepend=-1)).tolist(), batch.num_rows]
+    for start, end in zip(starts, starts[1:]):
+        yield batch.slice(start, end - start)
+
+
 class WordIds:
     """Ids of texts; each new word is encoded once by ``encode``, as the bytes of 32-bit integers."""
 
