@@ -65,8 +65,9 @@ def map_codes(c: str | Column, mapping: Mapping[str, str]) -> Column:
 
 
 def json_scalar(c: str | Column, path: str) -> Column:
-    """Scalar at a JSON path; NULL for a NULL, truncated or unparsable document."""
-    return F.get_json_object(col(c), path)
+    """Scalar at a JSON path; NULL for a NULL, truncated or unparsable document, or one with text after it."""
+    whole = F.json_array_length(F.concat(F.lit("["), col(c), F.lit("]"))) == 1
+    return F.when(whole, F.get_json_object(col(c), path))
 
 
 def normalize_code(c: str | Column) -> Column:
@@ -112,7 +113,8 @@ def ratio(a: str | Column, b: str | Column, digits: int | None = None, default=0
 
 
 def round_clamp(c: str | Column, hi: float = 100.0) -> Column:
-    return F.least(F.round(col(c)), F.lit(hi))
+    """Rounded and at most ``hi``; NULL stays NULL."""
+    return F.when(col(c).isNotNull(), F.least(F.round(col(c)), F.lit(hi)))
 
 
 def null_default(c: str | Column, value) -> Column:

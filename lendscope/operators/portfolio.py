@@ -186,7 +186,7 @@ def open_consumer_offers(t: Tables, cfg: RunConfig) -> DataFrame:
 
 def offer_totals(t: Tables, cfg: RunConfig) -> DataFrame:
     """Distinct offered customers and rounded offered USD per site and month over the three families."""
-    cols = ["site", "month", "cust_id", F.col("amt_usd").cast("double").alias("amt_usd")]
+    cols = ["site", "month", "cust_id", F.col("amt_usd").cast("decimal(28,8)").alias("amt_usd")]
     stacked = union_all(
         net_renewal_offers(t, cfg).select(*cols),
         versioned_express_offers(t, cfg).select(*cols),

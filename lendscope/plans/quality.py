@@ -149,7 +149,7 @@ def event_lateness_daily(page_events: DataFrame, late_after_hours: int = 24) ->
 # --- renewal chains ---------------------------------------------------------------------------
 
 
-def renewal_chains(credits: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> DataFrame:
+def renewal_chains(credits: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Root credit and depth of every credit's renewal chain, by pointer doubling.
 
     Each round joins the table with itself so every unresolved credit jumps
@@ -176,9 +176,7 @@ def renewal_chains(credits: DataFrame, checkpoint: bool = True, max_rounds: int
         "credit_id", "anc", "depth", F.col("_root").isNotNull().alias("done")
     )
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         hop = state.select(
             F.col("credit_id").alias("_mid"), F.col("anc").alias("_anc2"), F.col("depth").alias("_d2"),
             F.col("done").alias("_done2"),

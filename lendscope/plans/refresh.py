@@ -28,7 +28,7 @@ from ..config import LINE_STAGE_PATHS, RunConfig
 from ..functions.columns import in_window
 from ..operators import funnel as fn
 from ..sources.schemas import MARTS
-from ..sources.sinks import PublishedMart
+from ..sources.sinks import PublishedMart, RunLog
 from ..sources.tables import Tables
 from . import marts
 
@@ -87,6 +87,10 @@ def refresh(
 ) -> DataFrame:
     """Recompute and publish the four marts; returns (mart, rows) as committed.
 
+    Every refresh has an id, which its commits carry.  ``resume=True`` goes on with the last refresh
+    if that is unfinished and has the same inputs and ``as_of``: only marts that it committed
+    itself are skipped, so no mart stays from an earlier refresh, a single job or an upsert.
+
     ``stop_before=k`` raises ``RefreshInterrupted`` before the k-th mart, for
     testing restarts.
     """
@@ -95,18 +99,23 @@ def refresh(
     t = raw.with_frames(**scoped)
     shared = list(scoped.values()) + [df.persist(StorageLevel.MEMORY_AND_DISK) for df in _shared_inputs(t, cfg)]
     counts: list[tuple[str, int]] = []
+    log = RunLog(spark, out, "refreshes")
+    refresh_id = log.unfinished(cfg.as_of, root) if resume else None
+    if refresh_id is None:
+        refresh_id = log.start(cfg.as_of, root)
     try:
         for i, (name, build) in enumerate(MART_BUILDERS.items()):
             mart = PublishedMart(spark, out, name, MARTS[name])
             if resume:
                 done = mart.latest()
-                if done is not None and done.as_of == cfg.as_of.isoformat() and done.source == root:
+                if done is not None and done.run_id == refresh_id:
                     counts.append((name, done.rows))
                     continue
             if stop_before is not None and i >= stop_before:
                 raise RefreshInterrupted(f"stopped before {name}")
-            commit = mart.publish(build(t, cfg), cfg.as_of, source=root)
+            commit = mart.publish(build(t, cfg), cfg.as_of, source=root, run_id=refresh_id)
             counts.append((name, commit.rows))
+        log.finish(refresh_id, cfg.as_of, root)
     finally:
         for df in shared:
             df.unpersist()

@@ -536,11 +536,11 @@ def _grouped(c: Column, decimals: int = 0) -> Column:
 
 
 def _abbrev(c: Column) -> Column:
-    """1.5M / 12.3K above a thousand, otherwise the grouped integer."""
+    """1.5M / 12.3K from a thousand on, otherwise the grouped integer; the unit fits the rounded number."""
     x = c.cast("double")
     return (
-        F.when(x >= 1e6, F.concat(F.format_number(F.round(x / 1e6, 1), 1), F.lit("M")))
-        .when(x >= 1e3, F.concat(F.format_number(F.round(x / 1e3, 1), 1), F.lit("K")))
+        F.when(F.round(x / 1e3, 1) >= 1e3, F.concat(F.format_number(F.round(x / 1e6, 1), 1), F.lit("M")))
+        .when(F.round(x) >= 1e3, F.concat(F.format_number(F.round(x / 1e3, 1), 1), F.lit("K")))
         .otherwise(_grouped(x))
     )
 

@@ -95,7 +95,10 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-_CSV = {"header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": ""}
+_CSV = {
+    "header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_table(df: DataFrame, path: str, order_by: list[str] | None = None) -> str:
@@ -263,3 +266,23 @@ class PublishedMart:
         row = (dt.datetime.now(dt.timezone.utc), c.run_id, c.as_of, c.source, c.rows, c.snapshot, c.parts, c.part_rows)
         record = self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
         record.write.mode("errorifexists").json(f"{self._log}/{row[0].strftime('%Y%m%dT%H%M%S%f')}-{c.run_id}")
+
+
+class RunLog(PublishedMart):
+    """Starts and ends of runs that publish several marts, kept like a mart's commits."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str):
+        super().__init__(spark, root, f"_{name}", T.StructType())
+
+    def start(self, as_of: dt.date, source: str) -> str:
+        run_id = new_run_id(as_of)
+        self._append_commit(Commit(run_id, as_of.isoformat(), source, 0, None, [], []))
+        return run_id
+
+    def finish(self, run_id: str, as_of: dt.date, source: str) -> None:
+        self._append_commit(Commit(run_id, as_of.isoformat(), source, 1, None, [], []))
+
+    def unfinished(self, as_of: dt.date, source: str) -> str | None:
+        """The id of the last run, if it has not finished and had the same inputs and date."""
+        last = self.latest()
+        return last.run_id if last and not last.rows and (last.as_of, last.source) == (as_of.isoformat(), source) else None

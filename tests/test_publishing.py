@@ -147,3 +147,21 @@ def test_reports_from_snapshots_equal_reports_from_live_marts(spark, tables):
         spark_pdf(reports.penetration(snaps["funnel_cohort"], snaps["portfolio_monthly"])),
         spark_pdf(reports.penetration(live_cohort, live_portfolio)),
     )
+
+
+def test_resumed_refresh_keeps_no_mart_of_an_earlier_run(spark):
+    out, root = _out(), sf_dir("sf0.001")
+    refresh.refresh(spark, root, out, DEFAULT)
+    first = {name: sinks.PublishedMart(spark, out, name, MARTS[name]).latest().run_id for name in refresh.MART_BUILDERS}
+    with pytest.raises(refresh.RefreshInterrupted):
+        refresh.refresh(spark, root, out, DEFAULT, stop_before=1)
+    refresh.refresh(spark, root, out, DEFAULT, resume=True)
+    second = {name: sinks.PublishedMart(spark, out, name, MARTS[name]).latest().run_id for name in refresh.MART_BUILDERS}
+    assert len(set(first.values())) == len(set(second.values())) == 1
+    assert set(first.values()) != set(second.values())
+
+
+def test_export_keeps_white_space(spark):
+    df = spark.createDataFrame([("NEW ",), (" x",)], "s string")
+    back = sinks.read_export(spark, sinks.export_table(df, os.path.join(_out(), "x")), ["s"])
+    assert sorted(r.s for r in back.collect()) == [" x", "NEW "]
