@@ -145,11 +145,10 @@ def near_components(docs: DataFrame) -> DataFrame:
     without words, NULL among them, are linked with nothing.
 
     Equal sets count once.  In every bucket all sets are compared with the smallest.  Where that leaves
-    several components in a bucket, its sets are compared with about ``DRAWN`` leaders from other
-    components, which joins most of what belongs together.  Then buckets of up to ``SMALL`` sets are compared
-    pair by pair across components, and larger ones with new leaders, until a round finds no further
-    link.  So the work stays in proportion to the input, even where thousands of copies are almost,
-    but not quite, linked with thousands of others.
+    several components in a bucket, its sets are compared with leaders from other components: with
+    all of a bucket of up to ``SMALL`` sets, with about ``DRAWN`` of a larger one.  Rounds with new
+    leaders follow until one finds no further link.  So the work stays in proportion to the
+    input, even where thousands of copies are almost, but not quite, linked with thousands of others.
     """
     ship_package(docs.sparkSession)
     bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
@@ -165,10 +164,10 @@ def near_components(docs: DataFrame) -> DataFrame:
     pairs = members.where(like(F.col("n"), F.col("head.n"))).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
     links = shared_copy(_confirmed(pairs, classes, docs), "near-links")
     roots, found, turn = connect(links), True, 0
-    while found or turn < 2:
+    while found:
         named = roots.toDF("digest", "root")
-        placed = members.where(F.col("size") > (SMALL if turn > 1 else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
-        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.when((F.col("size") <= SMALL) & F.lit(turn > 0), 1).otherwise(F.ceil(F.col("size") / DRAWN))) == 0
+        placed = members.where(F.col("size") > (SMALL if turn else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
+        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.when(F.col("size") <= SMALL, 1).otherwise(F.ceil(F.col("size") / DRAWN))) == 0
         leaders = placed.where(drawn).groupBy("bucket").agg(F.collect_list(F.struct("digest", "n", "root")).alias("leaders"))
         apart = lambda x: (x["root"] != F.col("root")) & like(x["n"], F.col("n"))
         met = placed.join(leaders, "bucket").select("digest", F.explode(F.filter("leaders", apart)).alias("x"))
