@@ -21,7 +21,7 @@ SHINGLE, PERCENT = 5, 75
 HASHES, ROWS = 64, 4
 #: Buckets up to this size are compared pair by pair, if components are left apart in them; in a larger one
 #: every set is compared with about so many others in each round.
-SMALL, DRAWN = 32, 4
+SMALL, DRAWN = 32, 6
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -144,11 +144,13 @@ def near_components(docs: DataFrame) -> DataFrame:
     smallest doc_id that can be reached over links; ``kept`` marks the document with that id.  Texts
     without words, NULL among them, are linked with nothing.
 
-    Equal sets count once.  In every bucket all sets are compared with the smallest.  Where that leaves
-    several components in a bucket, its sets are compared with leaders from other components: with
-    all of a bucket of up to ``SMALL`` sets, with about ``DRAWN`` of a larger one.  Rounds with new
-    leaders follow until one finds no further link.  So the work stays in proportion to the
-    input, even where thousands of copies are almost, but not quite, linked with thousands of others.
+    Equal sets count once.  In every bucket all sets are compared with the one that meets most others in
+    all its buckets, as the origin of many edited copies does.  Where that leaves several components in
+    a bucket, its sets are compared with leaders from other components: with all of a bucket of up to
+    ``SMALL`` sets, with about ``DRAWN`` of a larger one, mostly such as meet many others.  Rounds with
+    new leaders follow until one finds no further link.  So the work stays in proportion to the input,
+    even where thousands of copies are almost, but not quite, linked with thousands of others.  In such
+    a bucket a set whose only link leads to a rarely drawn one may stay apart.
     """
     ship_package(docs.sparkSession)
     bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
@@ -158,16 +160,22 @@ def near_components(docs: DataFrame) -> DataFrame:
         "near-classes",
     )
     rows = classes.select(F.explode("buckets").alias("bucket"), "digest", "n")
-    smallest = rows.groupBy("bucket").agg(F.min(F.struct("digest", "n")).alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = shared_copy(rows.join(smallest, "bucket").where("digest != head.digest"), "near-buckets")
+    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = shared_copy(rows.join(sizes, "bucket"), "near-buckets")
+    ranked = met.join(met.groupBy("digest").agg(F.sum("size").alias("rank")), "digest")
+    weight = F.pow(F.col("rank").cast("double"), F.lit(4))
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "digest", "n")).alias("head"), F.sum(weight).alias("all_weights"))
+    members = ranked.join(heads, "bucket").where("digest != head.digest").withColumn("share", weight / F.col("all_weights"))
+    members = shared_copy(members.drop("rank", "all_weights"), "near-members")
     like = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
     pairs = members.where(like(F.col("n"), F.col("head.n"))).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
     links = shared_copy(_confirmed(pairs, classes, docs), "near-links")
     roots, found, turn = connect(links), True, 0
     while found:
         named = roots.toDF("digest", "root")
-        placed = members.where(F.col("size") > (SMALL if turn else 2)).join(named, "digest", "left").select("bucket", "digest", "n", "size", F.coalesce("root", "digest").alias("root"))
-        drawn = F.pmod(F.xxhash64("bucket", "digest", F.lit(turn)), F.when(F.col("size") <= SMALL, 1).otherwise(F.ceil(F.col("size") / DRAWN))) == 0
+        placed = members.where(F.col("size") > (SMALL if turn else 2)).join(named, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+        # a digest draws the same number in all buckets, which so agree on most leaders and repeat few pairs
+        drawn = (F.col("size") <= SMALL) | (F.xxhash64("digest", F.lit(turn)) / F.lit(2.0**64) + 0.5 < DRAWN * F.col("share"))
         leaders = placed.where(drawn).groupBy("bucket").agg(F.collect_list(F.struct("digest", "n", "root")).alias("leaders"))
         apart = lambda x: (x["root"] != F.col("root")) & like(x["n"], F.col("n"))
         met = placed.join(leaders, "bucket").select("digest", F.explode(F.filter("leaders", apart)).alias("x"))
