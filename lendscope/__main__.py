@@ -2,7 +2,7 @@
 
     python -m lendscope refresh --tables /data/lending --as-of 2026-04-25 [--resume]
     python -m lendscope run kpi_summary --tables /data/lending --out /data/reports/kpi
-    python -m lendscope report penetration --marts /data/marts --out /data/reports/penetration
+    python -m lendscope report penetration --marts /data/marts --out /data/reports/penetration [--site MX]
 
 Cluster settings (master, shuffle partitions, output and checkpoint
 folders) come from spark-submit or the environment, not from this module.
@@ -29,11 +29,13 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--tables", required=True, help="folder with one Parquet dataset per input table")
     r.add_argument("--out", help="folder for published marts (default: the session's output folder)")
     r.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="report end date (default: today, UTC)")
-    r.add_argument("--resume", action="store_true", help="skip marts already published for this as-of date")
+    r.add_argument("--resume", action="store_true", help="finish the last refresh if it was interrupted; keeps only marts that it published itself")
     p = sub.add_parser("report", help="compute one report from the published marts, without reading the inputs")
     p.add_argument("name")
     p.add_argument("--marts", help="folder of published marts (default: the session's output folder)")
     p.add_argument("--out", required=True)
+    for name in reports.FILTERS:
+        p.add_argument(f"--{name.replace('_', '-')}", help=f"only this {name.replace('_', ' ')} (default: all)")
     j = sub.add_parser("run", help="run one job and write its result as Parquet")
     j.add_argument("job")
     j.add_argument("--tables", required=True)
@@ -51,7 +53,8 @@ def main(argv: list[str] | None = None) -> None:
         folder = args.marts or f"{sinks.output_root(spark)}/marts"
         needs = reports.REPORTS[args.name][0]
         published = {m: sinks.PublishedMart(spark, folder, m, MARTS[m]).read() for m in needs}
-        reports.report(args.name, published, DEFAULT).write.mode("errorifexists").parquet(args.out)
+        chosen = {f: getattr(args, f) for f in reports.FILTERS}
+        reports.report(args.name, published, DEFAULT, **chosen).write.mode("errorifexists").parquet(args.out)
     else:
         job = getattr(jobs, args.job, None)
         if job is None or args.job.startswith("_"):

@@ -36,12 +36,22 @@ def _zd(c: str | Column) -> Column:
     return _z(c).cast("double")
 
 
+#: Filters of the reports, each on the mart column of that name; ``borrower`` is 'new' or 'returning'.
+FILTERS = ("site", "month", "product", "segment", "entity_type", "borrower")
+
+
 def slice_mart(df: DataFrame, **filters) -> DataFrame:
-    """Optional equality filters (site=..., month=..., product=...); None or 'all' disables one."""
-    for col_name, value in filters.items():
-        if value is None or (isinstance(value, str) and value.lower() == "all"):
+    """The rows of a mart that equal all filters; None or 'all' disables one.
+
+    A filter on a column that the mart lacks leaves it whole: the portfolio only follows site and month.
+    """
+    for name, value in filters.items():
+        if name not in FILTERS:
+            raise ValueError(f"unknown filter {name!r}; known are {', '.join(FILTERS)}")
+        flags = [c for c in ("first_credit_flag", "user_status") if c in df.columns] if name == "borrower" else []
+        if value is None or str(value).lower() == "all" or not flags and name not in df.columns:
             continue
-        df = df.where(F.col(col_name) == F.lit(value))
+        df = df.where((borrower_kind(flags[0]) if flags else F.col(name)) == F.lit(value))
     return df
 
 
@@ -80,8 +90,12 @@ def kpi_summary(
     )
 
 
-def summary_by_product_and_site(funnel: DataFrame) -> DataFrame:
-    """Total, per-product and per-site block of the monthly funnel: counts, CVR and USD, by column name."""
+def summary_by_product_and_site(funnel: DataFrame, site: str | None = None) -> DataFrame:
+    """Total, per-product and per-site block of the monthly funnel: counts, CVR and USD, by column name.
+
+    ``site`` narrows the total and the products; all sites stay listed for comparison.
+    """
+    every_site, funnel = funnel, slice_mart(funnel, site=site)
     measures = [
         _z("offered").cast("long").alias("offered"),
         _z("originated").cast("long").alias("originated"),
@@ -89,7 +103,7 @@ def summary_by_product_and_site(funnel: DataFrame) -> DataFrame:
     ]
     total = funnel.agg(*measures).select(F.lit("total").alias("level"), F.lit("ALL").alias("value"), "*")
     by_product = funnel.groupBy(F.col("product").alias("value")).agg(*measures).withColumn("level", F.lit("product"))
-    by_site = funnel.groupBy(F.col("site").alias("value")).agg(*measures).withColumn("level", F.lit("site"))
+    by_site = every_site.groupBy(F.col("site").alias("value")).agg(*measures).withColumn("level", F.lit("site"))
     cols = ["level", "value", "offered", "originated", "credit_usd"]
     out = total.select(*cols).unionByName(by_product.select(*cols)).unionByName(by_site.select(*cols))
     return out.withColumn("cvr", percent("originated", "offered", 2, default=0)).select(
@@ -123,8 +137,8 @@ def _long_steps(wide: DataFrame, keys: Sequence[str], steps: Sequence[str]) -> D
     )
 
 
-def funnel_steps(funnel: DataFrame, reach: DataFrame) -> DataFrame:
-    """Six monthly steps per site, month and product (and ALL), views and clicks taken from reach."""
+def funnel_steps(funnel: DataFrame, reach: DataFrame, dims: Sequence[str] = ("site", "month")) -> DataFrame:
+    """Six steps per ``dims`` and product (and ALL), views and clicks taken from reach."""
     f = _with_all_products(
         funnel,
         [
@@ -133,18 +147,20 @@ def funnel_steps(funnel: DataFrame, reach: DataFrame) -> DataFrame:
             _offered_if(F.col("stage") >= 4).alias("review"),
             _z("originated").alias("originated"),
         ],
+        keys=dims,
     )
-    r_prod = reach.select("site", "month", "product", "views", "clicks")
+    r_prod = reach.groupBy(*dims, "product").agg(_z("views").alias("views"), _z("clicks").alias("clicks"))
     # ALL: clicks add over the reach rows of the site and month; views_all repeats on each, so take it once.
-    r_all = reach.groupBy("site", "month").agg(
-        F.max("views_all").alias("views"), _z("clicks").alias("clicks")
-    ).withColumn("product", F.lit("ALL"))
+    per_month = reach.groupBy("site", "month").agg(F.max("views_all").alias("views"), _z("clicks").alias("clicks"))
+    r_all = per_month.groupBy(*dims).agg(_z("views").alias("views"), _z("clicks").alias("clicks")).withColumn(
+        "product", F.lit("ALL")
+    )
     r = r_prod.unionByName(r_all)
-    wide = f.join(r, ["site", "month", "product"], "left").fillna(0, subset=["views", "clicks"])
-    return _long_steps(wide, ["site", "month", "product"], STEPS_SIX)
+    wide = f.join(r, [*dims, "product"], "left").fillna(0, subset=["views", "clicks"])
+    return _long_steps(wide, [*dims, "product"], STEPS_SIX)
 
 
-def _cohort_wide(cohort: DataFrame, detailed: bool = False) -> DataFrame:
+def _cohort_wide(cohort: DataFrame, dims: Sequence[str], detailed: bool = False) -> DataFrame:
     measures = [
         _z("offered").alias("offered"),
         _z("views").alias("views"),
@@ -160,18 +176,18 @@ def _cohort_wide(cohort: DataFrame, detailed: bool = False) -> DataFrame:
         measures += [_offered_if(F.col("stage") >= 2).alias("onboarding")]
     measures += [_offered_if(F.col("stage") >= 4).alias("review"), _z("originated").alias("originated")]
     if detailed:
-        return cohort.groupBy("site", "month", "product").agg(*measures)
-    return _with_all_products(cohort, measures)
+        return cohort.groupBy(*dims).agg(*measures)
+    return _with_all_products(cohort, measures, keys=dims)
 
 
-def cohort_funnel_steps(cohort: DataFrame) -> DataFrame:
-    """Six steps per site, month and product (and ALL), all from the cohort mart."""
-    return _long_steps(_cohort_wide(cohort), ["site", "month", "product"], STEPS_SIX)
+def cohort_funnel_steps(cohort: DataFrame, dims: Sequence[str] = ("site", "month")) -> DataFrame:
+    """Six steps per ``dims`` and product (and ALL), all from the cohort mart."""
+    return _long_steps(_cohort_wide(cohort, dims), [*dims, "product"], STEPS_SIX)
 
 
-def detailed_funnel_steps(cohort: DataFrame) -> DataFrame:
-    """Seven cohort steps: the simulator stage split into amount chosen and term chosen."""
-    return _long_steps(_cohort_wide(cohort, detailed=True), ["site", "month", "product"], STEPS_SEVEN)
+def detailed_funnel_steps(cohort: DataFrame, dims: Sequence[str] = ("site", "month", "product")) -> DataFrame:
+    """Seven cohort steps per ``dims``: the simulator stage split into amount chosen and term chosen."""
+    return _long_steps(_cohort_wide(cohort, dims, detailed=True), dims, STEPS_SEVEN)
 
 
 def step_conversion(steps: DataFrame, dims: Sequence[str] = ("site", "month", "product")) -> DataFrame:
@@ -399,11 +415,11 @@ def penetration(cohort: DataFrame, portfolio: DataFrame) -> DataFrame:
 # --- new versus returning borrowers ---------------------------------------------------
 
 
-def new_user_share(cohort: DataFrame) -> DataFrame:
-    """First-time borrowers' share (1 dp) of originated count and USD per site and month."""
+def new_user_share(cohort: DataFrame, dims: Sequence[str] = ("site", "month")) -> DataFrame:
+    """First-time borrowers' share (1 dp) of originated count and USD per ``dims``."""
     is_new = borrower_kind("first_credit_flag") == "new"
     return (
-        cohort.groupBy("site", "month")
+        cohort.groupBy(*dims)
         .agg(
             _z(F.when(is_new, F.col("originated"))).cast("long").alias("new_originated"),
             _zd(F.when(is_new, F.col("credit_usd"))).alias("new_usd"),
@@ -411,8 +427,7 @@ def new_user_share(cohort: DataFrame) -> DataFrame:
             _zd("credit_usd").alias("_all_usd"),
         )
         .select(
-            "site",
-            "month",
+            *dims,
             "new_originated",
             "new_usd",
             percent("new_originated", "_all_orig", 1).alias("new_count_share"),
@@ -421,17 +436,16 @@ def new_user_share(cohort: DataFrame) -> DataFrame:
     )
 
 
-def new_vs_returning_split(funnel: DataFrame) -> DataFrame:
-    """Originations of new and returning borrowers, each as a share (1 dp) of the two, per site and month."""
+def new_vs_returning_split(funnel: DataFrame, dims: Sequence[str] = ("site", "month")) -> DataFrame:
+    """Originations of new and returning borrowers, each as a share (1 dp) of the two, per ``dims``."""
     kind = borrower_kind("user_status")
-    g = funnel.groupBy("site", "month").agg(
+    g = funnel.groupBy(*dims).agg(
         _z(F.when(kind == "new", F.col("originated"))).cast("long").alias("new_originated"),
         _z(F.when(kind == "returning", F.col("originated"))).cast("long").alias("returning_originated"),
     )
     both = F.col("new_originated") + F.col("returning_originated")
     return g.select(
-        "site",
-        "month",
+        *dims,
         "new_originated",
         "returning_originated",
         percent("new_originated", both, 1).alias("new_share"),
@@ -472,9 +486,9 @@ _LIFT_COLS = [
 ]
 
 
-def new_vs_returning_lift(cohort: DataFrame) -> DataFrame:
-    """New versus returning CVR over all offered sellers per site, with lift, uplift, tickets and mix."""
-    return _lift(cohort, ["site"]).select("site", *_LIFT_COLS)
+def new_vs_returning_lift(cohort: DataFrame, dims: Sequence[str] = ("site",)) -> DataFrame:
+    """New versus returning CVR over all offered sellers per ``dims``, with lift, uplift, tickets and mix."""
+    return _lift(cohort, dims).select(*dims, *_LIFT_COLS)
 
 
 def lift_by_product(cohort: DataFrame) -> DataFrame:
@@ -599,10 +613,21 @@ REPORTS = {
 }
 
 
-def report(name: str, marts: Mapping[str, DataFrame], cfg: RunConfig) -> DataFrame:
-    """Compute one report by name from mart DataFrames (live plans or published tables)."""
+#: Filters that a report leaves aside: trends show all months, and the summary lists all sites.
+UNFILTERED = {"monthly_trend": ("month",), "lift_trend": ("month",), "dimension_values": FILTERS}
+
+
+def report(name: str, marts: Mapping[str, DataFrame], cfg: RunConfig, **filters) -> DataFrame:
+    """Compute one report by name from mart DataFrames (live plans or published tables).
+
+    ``filters`` (see ``FILTERS``) narrow the marts first, apart from those in ``UNFILTERED``.
+    """
     needs, build = REPORTS[name]
     missing = [m for m in needs if m not in marts]
     if missing:
         raise KeyError(f"{name} needs marts {missing}")
-    return build(marts, cfg)
+    used = {k: v for k, v in filters.items() if k not in UNFILTERED.get(name, ())}
+    if name == "summary_by_product_and_site":
+        site = used.pop("site", None)
+        return summary_by_product_and_site(slice_mart(marts["funnel_monthly"], **used), site)
+    return build({m: slice_mart(marts[m], **used) for m in needs}, cfg)

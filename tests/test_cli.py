@@ -1,10 +1,14 @@
 """The command line runs a job to Parquet and runs a resumable refresh."""
 
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from datadirs import sf_dir
 from lendscope.__main__ import main
+from lendscope.config import DEFAULT
+from lendscope.plans import refresh
 from lendscope.sources import sinks
 from lendscope.sources.schemas import MARTS
 
@@ -16,13 +20,18 @@ def test_run_writes_a_job_result(spark):
     assert "cvr" in written.columns and written.count() > 0
 
 
-def test_refresh_then_resume(spark):
+def test_resume_finishes_an_interrupted_refresh_and_repeats_a_finished_one(spark):
     out = tempfile.mkdtemp(prefix="lendscope-cli-refresh-")
-    main(["refresh", "--tables", sf_dir("sf0.001"), "--out", out, "--as-of", "2026-04-25"])
-    first = sinks.PublishedMart(spark, out, "funnel_cohort", MARTS["funnel_cohort"]).latest()
-    main(["refresh", "--tables", sf_dir("sf0.001"), "--out", out, "--as-of", "2026-04-25", "--resume"])
-    again = sinks.PublishedMart(spark, out, "funnel_cohort", MARTS["funnel_cohort"]).latest()
-    assert first.run_id == again.run_id and first.as_of == "2026-04-25"
+    mart = sinks.PublishedMart(spark, out, "funnel_monthly", MARTS["funnel_monthly"])
+    with pytest.raises(refresh.RefreshInterrupted):
+        refresh.refresh(spark, sf_dir("sf0.001"), out, DEFAULT.with_as_of(dt.date(2026, 4, 25)), stop_before=2)
+    first = mart.latest()
+    resume = ["refresh", "--tables", sf_dir("sf0.001"), "--out", out, "--as-of", "2026-04-25", "--resume"]
+    main(resume)
+    last = sinks.PublishedMart(spark, out, "portfolio_monthly", MARTS["portfolio_monthly"]).latest()
+    assert first.run_id == mart.latest().run_id == last.run_id and first.as_of == "2026-04-25"
+    main(resume)  # the inputs may have changed since
+    assert mart.latest().run_id != first.run_id
 
 
 def test_catalog_tables_give_the_same_result(spark):
