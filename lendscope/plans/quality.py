@@ -137,7 +137,8 @@ def event_lateness_daily(page_events: DataFrame, late_after_hours: int = 24) ->
 
     Copies of a redelivered event count once (one row per event_id).
     """
-    events = page_events.select("event_id", "site", "day", "ts", "received_ts").dropDuplicates(["event_id"])
+    # copies are identical, so the largest times are those of any copy; unlike the first row they can be hashed
+    events = page_events.groupBy("event_id", "site", "day").agg(F.max("ts").alias("ts"), F.max("received_ts").alias("received_ts"))
     delay = _delay_micros()
     return events.groupBy("site", "day").agg(
         F.count(F.lit(1)).alias("events"),
