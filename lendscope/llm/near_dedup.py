@@ -19,9 +19,8 @@ from .common import shared_copy, ship_package, text_or_empty
 
 SHINGLE, PERCENT = 5, 75
 HASHES, ROWS = 64, 4
-#: Buckets up to this size are compared pair by pair, if components are left apart in them; in a larger one
-#: every set is compared with about so many others in each round.
-SMALL, DRAWN = 32, 6
+#: Counters for how many sets hold a shingle, and how many holders of one shingle meet in one part of a join.
+COUNTERS, PART = 1 << 18, 1000
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -103,17 +102,82 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.select(text_or_empty().alias("text")).mapInArrow(run, "digest binary, shingles array<long>")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs ``a, b`` of different sets whose likeness is high enough."""
-    pairs = shared_copy(pairs.distinct(), "near-pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+def _sets_of(needed: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``digest, shingles`` of the sets with a ``digest`` in ``needed``, each once."""
     wanted = classes.join(needed, "digest", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = shared_copy(_sets(docs.join(wanted, "doc_id", "left_semi")).join(needed, "digest", "left_semi").dropDuplicates(["digest"]), "near-sets")
+    sets = _sets(docs.join(wanted, "doc_id", "left_semi")).join(needed, "digest", "left_semi")
+    return shared_copy(sets.dropDuplicates(["digest"]), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs ``a, b`` of different sets whose likeness is high enough."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     return both.where(100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
+def _counter(found: np.ndarray) -> np.ndarray:
+    return (found >> 20) & (COUNTERS - 1)
+
+
+def _holders(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, by its counter; shingles that share a counter are added up."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(_counter(batch["shingles"].flatten().to_numpy()), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    counted = sets.select("shingles").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(COUNTERS, np.int64)
+    holders[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    return holders
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """``shingle, digest, n, most``: the rarest shingles of each set of ``n``.
+
+    All sets order their shingles alike, rare ones first.  If a shingle is the first that two sets share, all
+    they share lies from there on in both.  ``most`` is the size of the largest set for which that can be
+    enough for a link.  Shingles of a single set are left out.
+    """
+    holders = _holders(sets)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                rows = []
+                for i, found in enumerate(part["shingles"]):
+                    found = found.values.to_numpy()
+                    n, held = len(found), holders[_counter(found)]
+                    order = np.lexsort((found, held))[: n - -(-PERCENT * n // 100) + 1]
+                    most = (100 + PERCENT) * (n - np.arange(len(order))) // PERCENT - n
+                    shared = held[order] > 1
+                    order, most = order[shared], most[shared]
+                    rows.append((found[order], np.full(len(order), i), np.full(len(order), n), most))
+                shingle, at, n, most = (np.concatenate(x) for x in zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shingle), part["digest"].take(pa.array(at)), pa.array(n), pa.array(most)], ["shingle", "digest", "n", "most"]
+                )
+
+    return sets.mapInArrow(run, "shingle long, digest binary, n long, most long")
+
+
+def _possible_links(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of the sets ``digest, root`` that can be linked and have different roots."""
+    rows = shared_copy(_rarest(sets).join(apart, "digest"), "near-rarest")
+    rows = rows.join(rows.groupBy("shingle").agg(F.min("n").alias("least")), "shingle").where("most >= least").drop("least")
+    groups = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    rows = shared_copy(rows.join(groups.where("low < high").drop("low", "high"), "shingle"), "near-rarest")
+    one = rows.withColumn("part", F.pmod(F.xxhash64("digest"), "parts")).alias("x")
+    other = rows.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("y")
+    met = one.join(other, ["shingle", "part"]).where("x.root < y.root AND x.most >= y.n AND y.most >= x.n")
+    return met.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
+
+
 def connect(links: DataFrame) -> DataFrame:
     """Connected components of ``a, b``: every node but the smallest of each as ``a``, with that as ``b``.
 
@@ -145,12 +209,10 @@ def near_components(docs: DataFrame) -> DataFrame:
     without words, NULL among them, are linked with nothing.
 
     Equal sets count once.  In every bucket all sets are compared with the one that meets most others in
-    all its buckets, as the origin of many edited copies does.  Where that leaves several components in
-    a bucket, its sets are compared with leaders from other components: with all of a bucket of up to
-    ``SMALL`` sets, with about ``DRAWN`` of a larger one, mostly such as meet many others.  Rounds with
-    new leaders follow until one finds no further link.  So the work stays in proportion to the input,
-    even where thousands of copies are almost, but not quite, linked with thousands of others.  In such
-    a bucket a set whose only link leads to a rarely drawn one may stay apart.
+    all its buckets, as the origin of many edited copies does.  That joins most of what belongs together.
+    The sets of buckets that still hold several components are then searched for all further links:
+    two sets can only be linked if they share one of their rarest shingles.  Edited copies that are too
+    far from their origin differ from it in just these, so few pairs have to be compared.
     """
     ship_package(docs.sparkSession)
     bands = [F.xxhash64(F.lit(i), *[F.get("signature", F.lit(i + k)) for k in range(ROWS)]) for i in range(0, 2 * HASHES, ROWS)]
@@ -163,28 +225,16 @@ def near_components(docs: DataFrame) -> DataFrame:
     sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = shared_copy(rows.join(sizes, "bucket"), "near-buckets")
     ranked = met.join(met.groupBy("digest").agg(F.sum("size").alias("rank")), "digest")
-    weight = F.pow(F.col("rank").cast("double"), F.lit(4))
-    heads = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "digest", "n")).alias("head"), F.sum(weight).alias("all_weights"))
-    members = ranked.join(heads, "bucket").where("digest != head.digest").withColumn("share", weight / F.col("all_weights"))
-    members = shared_copy(members.drop("rank", "all_weights"), "near-members")
-    like = lambda x, y: 100 * F.least(x, y) >= PERCENT * F.greatest(x, y)
-    pairs = members.where(like(F.col("n"), F.col("head.n"))).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
-    links = shared_copy(_confirmed(pairs, classes, docs), "near-links")
-    roots, found, turn = connect(links), True, 0
-    while found:
-        named = roots.toDF("digest", "root")
-        placed = members.where(F.col("size") > (SMALL if turn else 2)).join(named, "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-        # a digest draws the same number in all buckets, which so agree on most leaders and repeat few pairs
-        drawn = (F.col("size") <= SMALL) | (F.xxhash64("digest", F.lit(turn)) / F.lit(2.0**64) + 0.5 < DRAWN * F.col("share"))
-        leaders = placed.where(drawn).groupBy("bucket").agg(F.collect_list(F.struct("digest", "n", "root")).alias("leaders"))
-        apart = lambda x: (x["root"] != F.col("root")) & like(x["n"], F.col("n"))
-        met = placed.join(leaders, "bucket").select("digest", F.explode(F.filter("leaders", apart)).alias("x"))
-        more = _confirmed(met.select(F.greatest("digest", "x.digest").alias("a"), F.least("digest", "x.digest").alias("b")), classes, docs)
-        more = shared_copy(more, "near-links")
-        found = not more.isEmpty()
-        if found:
-            roots = connect(roots.union(more))
-        turn += 1
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "digest", "n")).alias("head"))
+    near = (F.col("digest") != F.col("head.digest")) & (100 * F.least("n", "head.n") >= PERCENT * F.greatest("n", "head.n"))
+    pairs = met.join(heads, "bucket").where(near).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
+    pairs = shared_copy(pairs.distinct(), "near-pairs")
+    roots = connect(_confirmed(pairs, _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), classes, docs)))
+    placed = met.where("size > 2").join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = shared_copy(placed.join(mixed, "bucket", "left_semi").select("digest", "root").distinct(), "near-apart")
+    sets = _sets_of(apart.select("digest"), classes, docs)
+    roots = connect(roots.union(_confirmed(_possible_links(apart, sets), sets)))
     placed = classes.select("digest", "first_id").join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
     named = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")
     found = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

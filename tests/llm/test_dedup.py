@@ -48,13 +48,31 @@ def shingle_set(text):
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_copies(texts):
-    rows = [r for r in odd_texts() if r[0] is not None]
+def edited_family():
+    """Copies of one text with few edits, and pairs too far from it whose only link is to each other."""
+    draw = random.Random(6)
+    origin = draw.choices(WORDS, k=150)
+    new = (f"new{i}" for i in range(10_000))
+
+    def edited(words, places):
+        return [next(new) if i in places else w for i, w in enumerate(words)]
+
+    texts = [origin, *(edited(origin, draw.sample(range(150), 1)) for _ in range(100))]
+    for _ in range(250):
+        start = draw.randrange(5, 60)
+        far = edited(origin, range(start, start + 7))
+        texts += [edited(far, {p, p + 6}) for p in (start + 15, start + 50)]
+    return [(i, " ".join(words)) for i, words in enumerate(texts)]
+
+
+@pytest.mark.parametrize("family", [odd_texts, edited_family])
+def test_near_copies(texts, family):
+    rows = [r for r in family() if r[0] is not None]
     sets = [(doc, shingle_set(text)) for doc, text in rows]
     root = {doc: doc for doc, _ in rows}
     for doc, a in sets:
         for other, b in sets:
-            if a and b and 100 * len(a & b) >= 75 * len(a | b) and root[doc] != root[other]:
+            if a and b and root[doc] != root[other] and 100 * len(a & b) >= 75 * len(a | b):
                 low, high = sorted((root[doc], root[other]))
                 root = {k: low if v == high else v for k, v in root.items()}
     found = near_dedup.near_components(texts(rows)).collect()
