@@ -80,7 +80,7 @@ class _Blocks(HTMLParser):
             "sentence": text[-1] in ".!?…",
         }
         parents = tuple(number for tag, number, _ in self.stack if tag not in INLINE)[-2:]
-        return Block(text, parents, "wanted" in marks, sum(WEIGHTS[k] * v for k, v in found.items()))
+        return Block(text, parents, found["wanted"], sum(WEIGHTS[k] * v for k, v in found.items()))
 
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         above = self.stack[-1][2]

@@ -63,6 +63,19 @@ def test_page_text(spark):
     assert {r.page_id: (r.text, r.n_chars) for r in found} == {1: ("Title First & second line. Next.", 32), 2: ("", 0), 3: ("", 0), 4: ("Only words.", 11)}
 
 
+LONG = "A long paragraph, made up for the test, with enough words to be taken for an article. " * 3
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<body><div><p>{}</p></div><div class="comment-body"><p>I like it.</p></div><div class="footer-content">All rights.</div></body>',
+    ],
+)
+def test_whole_article_stays(page):
+    assert main_text.main_text(page.format(LONG)).startswith(LONG.strip())
+
+
 def test_pieces_equal_the_library(texts):
     draw = random.Random(4)
     cases = [*ODD, *("".join(draw.choices(" \n\t ab'sé,.1▁日", k=draw.randint(1, 40))) for _ in range(500))]
