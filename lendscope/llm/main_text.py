@@ -35,6 +35,9 @@ UNWANTED = re.compile(
     r"comments?|disqus|replies|cookies?|consent|notice|popup|modal|newsletter|subscribe|subscription|signup|login|share|sharing|social|breadcrumbs?|"
     r"pagination|pager|toolbar|masthead|complementary|contentinfo|search|copyright|legal|hidden|skip)(?:$|[\s_-]|\d)"
 )
+#: Those whose articles are not the page's own, and names that only tell what else the page has.
+LISTS = re.compile(r"(?:^|[\s_-])(?:related|recommended|comments?|disqus|replies)(?:$|[\s_-]|\d)")
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:with|without|no|has)[_-]\S+")
 WANTED = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|story|entry|body|text)(?:$|[\s_-]|\d)")
 #: The end tags that a start tag implies.
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,10 +53,10 @@ NEIGHBOUR, SIBLING = 0.3, 0.5
 class Block:
     """Text between two block-level tags, with what the tree says about its place."""
 
-    __slots__ = ("text", "parents", "inside", "cost")
+    __slots__ = ("text", "parents", "inside", "cost", "marks")
 
-    def __init__(self, text: str, parents: tuple[int, ...], inside: bool, cost: float):
-        self.text, self.parents, self.inside, self.cost = text, parents, inside, cost
+    def __init__(self, text: str, parents: tuple[int, ...], inside: bool, cost: float, marks: frozenset[str]):
+        self.text, self.parents, self.inside, self.cost, self.marks = text, parents, inside, cost, marks
 
 
 class _Blocks(HTMLParser):
@@ -71,28 +74,33 @@ class _Blocks(HTMLParser):
 
     def block(self, text: str) -> Block:
         marks = self.stack[-1][2]
+        unwanted = not marks.isdisjoint(("unwanted", "wrapper", "wrapped"))
         found = {
-            "unwanted": "unwanted" in marks,
+            "unwanted": unwanted,
             "header": "header" in marks,
             "links": min(1.0, self.linked / len(text)),
-            "wanted": "wanted" in marks and "unwanted" not in marks,
+            "wanted": "wanted" in marks and not unwanted,
             "long": min(1.0, len(text) / 200),
             "sentence": text[-1] in ".!?…",
         }
         parents = tuple(number for tag, number, _ in self.stack if tag not in INLINE)[-2:]
-        return Block(text, parents, found["wanted"], sum(WEIGHTS[k] * v for k, v in found.items()))
+        return Block(text, parents, found["wanted"], sum(WEIGHTS[k] * v for k, v in found.items()), marks)
 
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
         above = self.stack[-1][2]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        names = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
+        names = LAYOUT.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
+        if tag in CONTENT and "wrapper" in above:
+            above = above - {"wrapper"} | {"wrapped"}
         own = set()
         if tag in HIDDEN or any(k == "hidden" for k, _ in attrs):
             own.add("hidden")
         if tag in CONTENT or names and tag not in ("html", "body") and WANTED.search(names):
             own.add("wanted")
-        if tag in BOILERPLATE or names and tag not in ("html", "body", "article", "main") and UNWANTED.search(names):
+        if tag in BOILERPLATE:
             own.add("unwanted")
+        elif names and tag not in ("html", "body", "article", "main") and UNWANTED.search(names):
+            own.add("unwanted" if "wrapped" in above or LISTS.search(names) else "wrapper")
         if tag == "header" and "wanted" not in above:
             own.add("header")
         if tag == "a":
@@ -132,6 +140,12 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.finish()
+    # an article in an element named like boilerplate is the page's own if it is longer than all text outside such elements
+    wrapped = [b for b in parser.blocks if "wrapped" in b.marks and "unwanted" not in b.marks]
+    if sum(len(b.text) for b in wrapped) > sum(len(b.text) for b in parser.blocks if b.marks.isdisjoint(("unwanted", "wrapper", "wrapped", "header"))):
+        for block in wrapped:
+            block.inside = True
+            block.cost += WEIGHTS["wanted"] - WEIGHTS["unwanted"]
     if any(b.inside for b in parser.blocks):
         for block in parser.blocks:
             block.cost += OUTSIDE * (not block.inside)
