@@ -39,6 +39,7 @@ UNWANTED = re.compile(
 LISTS = re.compile(r"(?:^|[\s_-])(?:related|recommended|comments?|disqus|replies)(?:$|[\s_-]|\d)")
 LAYOUT = re.compile(r"(?:^|(?<=\s))(?:with|without|no|has)[_-]\S+")
 WANTED = re.compile(r"(?:^|[\s_-])(?:article|content|main|post|story|entry|body|text)(?:$|[\s_-]|\d)")
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: The end tags that a start tag implies.
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BLOCK_ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -110,6 +111,8 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.finish()
+        if tag == "body" or tag not in IN_HEAD and self.stack[-1][0] == "head":
+            self.handle_endtag("head")
         ends = CLOSES.get(tag, frozenset()) | ({"p"} if tag in BLOCK_ENDS_P else frozenset())
         while self.stack[-1][0] in ends:
             self.stack.pop()
@@ -128,6 +131,8 @@ class _Blocks(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.stack[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
         marks = self.stack[-1][2]
         if "hidden" not in marks:
             self.parts.append(data)

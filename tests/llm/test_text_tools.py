@@ -72,6 +72,9 @@ LONG = "A long paragraph, made up for the test, with enough words to be taken fo
         '<body><div><p>{}</p></div><div class="comment-body"><p>I like it.</p></div><div class="footer-content">All rights.</div></body>',
         '<div class="content with-sidebar"><div><p>{}</p></div><div class="sidebar"><p>Links here.</p></div></div>',
         '<div class="site-name">Site</div><div class="page sidebar-right"><article><p>{}</p><div class="ad">Buy.</div></article></div>',
+        "<html><head><title>T</title><meta charset=utf-8><body><p>{}</p></body></html>",
+        "<head><style>p{{}}</style><p>{}</p>",
+        "<head><title>T</title>{}",
     ],
 )
 def test_whole_article_stays(page):
