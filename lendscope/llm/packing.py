@@ -73,6 +73,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     ids are followed by ``end_id``.  Documents are cut into whole sequences, and the rest is placed by the
     sum-of-squares rule without further cuts.  What each partition has open at its end is
     cut into full sequences and a few shorter ones of a power of two, so nothing is padded.
+    The name of a special token in a text is that token, as in the library.
     NULL counts as an empty text, which has the end id alone.  Partitions are packed side by side,
     without a shuffle; ``sequence_id`` holds the partition in its upper bits.
 
@@ -143,7 +144,6 @@ def _word_ids(stored: str) -> WordIds:
     if hash(stored) not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         library = Tokenizer.from_str(stored)
-        library.encode_special_tokens = True  # their names in a text are ordinary text
         _LOADED[hash(stored)] = WordIds(
             lambda words: (np.array(x.ids, np.int32).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False))
         )

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from lendscope.llm import chat, fingerprints, main_text, packing, sentence_pieces
 
-ODD = [None, "", " ", "a", "  two  spaces\n\n\tand tabs ", "▁▁a ▁b", "<s> </s> <|endoftext|>", "日本語 🙂 é̂", "a  b \n c", "x" * 3000, "word " * 9000]
+ODD = [None, "", " ", "a", "  two  spaces\n\n\tand tabs ", "▁▁a ▁b", "<s> </s> <|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>b", "日本語 🙂 é̂", "a  b \n c", "x" * 3000, "word " * 9000]
 
 
 def test_chats(spark):
@@ -92,7 +92,6 @@ def test_pieces_equal_the_library(texts):
 
 def test_packing_places_every_id_once(texts):
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
-    tokenizer.encode_special_tokens = True
     found = packing.pack_documents(texts(list(enumerate(ODD * 5))), packing.tokenizer_path(), length=256).collect()
     documents, sequences = defaultdict(dict), defaultdict(dict)
     for r in found:
