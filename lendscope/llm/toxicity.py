@@ -252,7 +252,7 @@ def score_toxicity(
     known = labelled_sample(labels.where(~in_fold(folds, held_out)), "toxic", sample).select(F.col("doc_id").alias("known_id"), "label")
     texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.char_length("text") <= longest)
     rows = texts.join(F.broadcast(known), F.col("doc_id") == F.col("known_id")).orderBy("doc_id", "text").select("text", "label").collect()
-    share = labels.agg(F.avg(F.when(F.col("toxic").isin(0, 1), F.col("toxic")))).first()[0]
+    share = labels.where(~in_fold(folds, held_out)).agg(F.avg(F.when(F.col("toxic").isin(0, 1), F.col("toxic")))).first()[0]
     network = train([r["text"] for r in rows], [r["label"] for r in rows], share)
 
     @F.arrow_udf("double")

@@ -29,3 +29,14 @@ def test_odd_input(spark, score, label, threshold, accuracy):
     assert score(docs, labels).count() == len(made_up)
     assert score(docs, labels.limit(0)).count() == len(made_up)
     assert score(docs.limit(0), labels).count() == 0
+
+
+def test_held_out_labels_do_not_change_toxicity_scores(spark):
+    made_up = [(i, f"{'awful' if i % 4 == 0 else 'kind'} words about thing{i % 7}", int(i % 4 == 0)) for i in range(120)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, toxic int")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = [
+        {r.doc_id: r.score for r in toxicity.score_toxicity(docs.select("doc_id", "text"), labels).collect()}
+        for labels in (docs, docs.withColumn("toxic", F.when(held_out, 1).otherwise(F.col("toxic"))))
+    ]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
