@@ -23,6 +23,14 @@ def test_chats(spark):
     assert found[7].text == "<|im_start|>user\n<|im_end|>\n<|im_start|>user\n|im_end|><|im_end|>\n"
 
 
+def test_turns_without_a_conversation_are_separate(spark):
+    rows = [(None, 0, "user", "a"), (None, 1, "user", "b"), (None, 1, "user", "b"), (None, 2, "user", None), (1, 2, "user", "b")]
+    found = chat.render_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    expected = [(None, 1, 1, "a"), (None, 1, 1, ""), (1, 1, 2, "b")]
+    assert {(r.conv_id, r.n_turns, r.n_copies, r.text) for r in found} == {(*r[:3], f"<|im_start|>user\n{r[3]}<|im_end|>\n") for r in expected}
+    assert len(found) == len(expected)
+
+
 def test_winnowing_keeps_the_rightmost_smallest_hash_of_each_window():
     draw = random.Random(2)
     for text in ["", "ab", "a" * 300, *("".join(draw.choices("abc ", k=n)) for n in (9, 80, 700))]:
