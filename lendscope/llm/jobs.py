@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from . import chat, exact_dedup, line_dedup, main_text, near_dedup, packing, quality, sentence_pieces, toxicity
+from . import chat, divergence, exact_dedup, line_dedup, main_text, near_dedup, packing, quality, sentence_pieces, toxicity, url_rules, whitening
 from .common import read_table
 
+#: Rules for the URLs of crawled pages: host, start of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
 
 def chat_formatting(spark: SparkSession, root: str) -> DataFrame:
     """Logged conversations as training text, without snapshots that a longer log continues."""
@@ -54,3 +58,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is to be labelled as toxic."""
     scored = toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in the directions of their eight largest principal components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which URL rule decides for every crawled page, and how."""
+    rules = pa.table(dict(zip(("host", "path", "verdict"), zip(*URL_RULES))))
+    return url_rules.apply_rules(read_table(spark, root, "pages"), spark.createDataFrame(rules))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that stand out in each."""
+    return divergence.compare_sources(read_table(spark, root, "documents"))
