@@ -10,7 +10,7 @@ labelling.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 
 from .common import ship_package, text_or_empty
 
-#: Elements that do not start a new block of text.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+#: Elements that start a new block of text; all others stand within a line.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html "
+    "legend li main menu nav ol optgroup option p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+#: Those that only arrange what belongs to the element around the outermost of them.
+ARRANGING = frozenset("dd dl dt li ol table tbody tfoot thead tr ul".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video head title select textarea button datalist".split())
-BOILERPLATE = frozenset("nav footer aside form menu dialog fieldset".split())
+HIDDEN = frozenset("script style noscript template svg annotation annotation-xml iframe object canvas audio video head title select textarea button datalist".split())
+BOILERPLATE = frozenset("nav footer aside menu dialog fieldset".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTENT = frozenset("article main".split())
 #: Words in class, id and role names that mark boilerplate or content.
 UNWANTED = re.compile(
@@ -44,51 +48,46 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 CLOSES = {"li": {"li"}, "p": {"p"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BLOCK_ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-#: Weights of the classifier: positive speaks for boilerplate.
-WEIGHTS = {"unwanted": 6.0, "header": 4.0, "links": 3.0, "wanted": -4.0, "long": -1.5, "sentence": -0.5}
-#: What a block outside all elements marked as content costs in addition, if the page has such elements.
-OUTSIDE = 3.0
-NEIGHBOUR, SIBLING = 0.3, 0.5
+#: Weights of the classifier: positive speaks for boilerplate.  ``minor`` is how much shorter a block is than the longest.
+WEIGHTS = {"unwanted": 6.0, "header": 4.0, "links": 3.0, "minor": 1.5, "outside": 3.0, "wanted": -4.0, "long": -1.5, "heading": -1.0, "sentence": -0.5}
+#: What it costs to part a block from the one before it, and from the last one under the same element.
+NEIGHBOUR, SIBLING = 0.5, 1.5
+LONG = 200
 
 
 class Block:
     """Text between two block-level tags, with what the tree says about its place."""
 
-    __slots__ = ("text", "parents", "inside", "cost", "marks")
+    __slots__ = ("text", "parents", "marks", "linked")
 
-    def __init__(self, text: str, parents: tuple[int, ...], inside: bool, cost: float, marks: frozenset[str]):
-        self.text, self.parents, self.inside, self.cost, self.marks = text, parents, inside, cost, marks
+    def __init__(self, text: str, parents: tuple[int, ...], marks: frozenset[str], linked: float):
+        self.text, self.parents, self.marks, self.linked = text, parents, marks, linked
+
+    def sentence(self) -> bool:
+        return self.text[-1] in ".!?…"
 
 
 class _Blocks(HTMLParser):
-    """Collects blocks; ``stack`` has the open elements as (tag, number, marks of it and its parents)."""
+    """Collects blocks; ``stack`` has the open elements as (tag, marks of it and its parents, the two innermost block elements)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, int, frozenset[str]]] = [("", 0, frozenset())]
-        self.count, self.blocks, self.parts, self.linked = 0, [], [], 0
+        self.stack: list[tuple[str, frozenset[str], tuple[int, ...]]] = [("", frozenset(), ())]
+        self.open: Counter[str] = Counter()
+        self.count, self.blocks, self.parts = 0, [], []
+        self.linked, self.in_link = 0, False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)
 
     def finish(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(self.block(text))
+            _, marks, parents = self.stack[-1]
+            self.blocks.append(Block(text, parents, marks, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
-    def block(self, text: str) -> Block:
-        marks = self.stack[-1][2]
-        unwanted = not marks.isdisjoint(("unwanted", "wrapper", "wrapped"))
-        found = {
-            "unwanted": unwanted,
-            "header": "header" in marks,
-            "links": min(1.0, self.linked / len(text)),
-            "wanted": "wanted" in marks and not unwanted,
-            "long": min(1.0, len(text) / 200),
-            "sentence": text[-1] in ".!?…",
-        }
-        parents = tuple(number for tag, number, _ in self.stack if tag not in INLINE)[-2:]
-        return Block(text, parents, found["wanted"], sum(WEIGHTS[k] * v for k, v in found.items()), marks)
-
     def marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
-        above = self.stack[-1][2]
+        above = self.stack[-1][1]
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         names = LAYOUT.sub("", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower())
         if tag in CONTENT and "wrapper" in above:
@@ -96,47 +95,59 @@ class _Blocks(HTMLParser):
         own = set()
         if tag in HIDDEN or any(k == "hidden" for k, _ in attrs):
             own.add("hidden")
-        if tag in CONTENT or names and tag not in ("html", "body") and WANTED.search(names):
+        if tag in CONTENT or names and tag not in ("html", "body", "form") and WANTED.search(names):
             own.add("wanted")
         if tag in BOILERPLATE:
             own.add("unwanted")
+        elif tag == "form":
+            own.add("form")
         elif names and tag not in ("html", "body", "article", "main") and UNWANTED.search(names):
             own.add("unwanted" if "wrapped" in above or LISTS.search(names) else "wrapper")
         if tag == "header" and "wanted" not in above:
             own.add("header")
-        if tag == "a":
-            own.add("link")
+        if tag in HEADINGS:
+            own.add("heading")
         return above | own if own - above else above
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.finish()
+        elif tag == "br":
+            self.handle_data(" ")
         if tag == "body" or tag not in IN_HEAD and self.stack[-1][0] == "head":
             self.handle_endtag("head")
         ends = CLOSES.get(tag, frozenset()) | ({"p"} if tag in BLOCK_ENDS_P else frozenset())
         while self.stack[-1][0] in ends:
-            self.stack.pop()
-        if tag not in EMPTY:
+            self.open[self.stack.pop()[0]] -= 1
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
+        elif tag not in EMPTY:
             self.count += 1
-            self.stack.append((tag, self.count, self.marks(tag, attrs)))
+            self.open[tag] += 1
+            around, _, parents = self.stack[-1]
+            if tag in BLOCKS and not {tag, around} <= ARRANGING:  # an item lies as deep as its list
+                parents = (*parents[-1:], self.count)
+            self.stack.append((tag, self.marks(tag, attrs), parents))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag in BLOCKS:
             self.finish()
-        for at in range(len(self.stack) - 1, 0, -1):
-            if self.stack[at][0] == tag:
-                del self.stack[at:]
-                break
-            if tag in INLINE and self.stack[at][0] not in INLINE:
-                break
+        if tag == "a":
+            self.in_link = False
+        at = len(self.stack) - 1 if self.open[tag] else 0
+        while at and self.stack[at][0] != tag:
+            # the end of an element within a line does not end the blocks around it
+            at = 0 if self.stack[at][0] in BLOCKS and tag not in BLOCKS and tag not in HIDDEN else at - 1
+        if at:
+            self.open.subtract(t for t, *_ in self.stack[at:])
+            del self.stack[at:]
 
     def handle_data(self, data: str) -> None:
         if self.stack[-1][0] == "head" and data.strip():
             self.handle_endtag("head")
-        marks = self.stack[-1][2]
-        if "hidden" not in marks:
+        if "hidden" not in self.stack[-1][1]:
             self.parts.append(data)
-            if "link" in marks:
+            if self.in_link:
                 self.linked += len(data.strip())
 
 
@@ -145,18 +156,44 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(html)
     parser.close()
     parser.finish()
-    # an article in an element named like boilerplate is the page's own if it is longer than all text outside such elements
-    wrapped = [b for b in parser.blocks if "wrapped" in b.marks and "unwanted" not in b.marks]
-    if sum(len(b.text) for b in wrapped) > sum(len(b.text) for b in parser.blocks if b.marks.isdisjoint(("unwanted", "wrapper", "wrapped", "header"))):
-        for block in wrapped:
-            block.inside = True
-            block.cost += WEIGHTS["wanted"] - WEIGHTS["unwanted"]
-    if any(b.inside for b in parser.blocks):
-        for block in parser.blocks:
-            block.cost += OUTSIDE * (not block.inside)
     return parser.blocks
 
 
+def block_costs(blocks: list[Block]) -> list[float]:
+    """What calling each block content costs more than calling it boilerplate."""
+
+    def size(chosen: list[Block]) -> int:
+        return sum(len(b.text) for b in chosen)
+
+    unwanted = {"unwanted", "wrapper", "wrapped", "header", "form"}
+    plain = size([b for b in blocks if b.marks.isdisjoint(unwanted)])
+    # a form around the whole page is none: it has paragraphs, and more text than there is outside
+    in_form = [b for b in blocks if b.marks & unwanted == {"form"}]
+    if size(in_form) > plain and any(b.sentence() and len(b.text) >= LONG / 2 for b in in_form):
+        unwanted.remove("form")
+        plain += size(in_form)
+    # an article in an element named like boilerplate is the page's own if it is longer than all text outside such elements
+    if size([b for b in blocks if b.marks & unwanted == {"wrapped"}]) > plain:
+        unwanted.remove("wrapped")
+    inside = [b.marks.isdisjoint(unwanted - {"header"}) and not b.marks.isdisjoint(("wanted", "wrapped")) for b in blocks]
+    longest = max((len(b.text) for b in blocks if b.marks.isdisjoint(unwanted)), default=1)
+    costs = []
+    for block, wanted in zip(blocks, inside, strict=True):
+        found = {
+            "unwanted": not block.marks.isdisjoint(unwanted - {"header"}),
+            "header": "header" in block.marks,
+            "links": block.linked,
+            "minor": max(0.0, 1 - len(block.text) / min(longest, LONG)),
+            "outside": any(inside) and not wanted,
+            "wanted": wanted,
+            "long": min(1.0, len(block.text) / LONG),
+            "heading": "heading" in block.marks,
+            "sentence": block.sentence(),
+        }
+        costs.append(sum(WEIGHTS[k] * v for k, v in found.items()))
+    return costs
+
+
 def content_labels(costs: list[float], ties: dict[tuple[int, int], float]) -> list[bool]:
     """Labels of the minimum cut, True for content.
 
@@ -215,7 +252,7 @@ def main_text(html: str) -> str:
             if parent and parent in last:
                 ties[last[parent], i] = ties.get((last[parent], i), 0.0) + SIBLING
             last[parent] = i
-    labels = content_labels([b.cost for b in blocks], ties)
+    labels = content_labels(block_costs(blocks), ties)
     return " ".join(b.text for b, content in zip(blocks, labels, strict=True) if content)
 
 

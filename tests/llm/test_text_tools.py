@@ -1,6 +1,7 @@
 """Chat rendering, fingerprints, page extraction, tokenising and packing; all input is made up for the tests."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -89,6 +90,40 @@ def test_whole_article_stays(page):
     assert main_text.main_text(page.format(LONG)).startswith(LONG.strip())
 
 
+def test_neighbours_decide_about_short_blocks(monkeypatch):
+    page = f"<body><div>Our site</div><div><p>{LONG}<p>Second part<p>{LONG}<ul><li>one point<li>another point</ul><p>{LONG}</div><div>Contact us</div>"
+    article = f"{LONG}Second part {LONG}one point another point {LONG}".strip()
+    assert main_text.main_text(page) == article
+    monkeypatch.setattr(main_text, "NEIGHBOUR", 0)
+    monkeypatch.setattr(main_text, "SIBLING", 0)
+    assert main_text.main_text(page) != article
+
+
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        ("<form id=page><div>Menu</div><div><p>{0}<p>{0}</div><input value=x></form>", "{0} {0}"),
+        ("<article><p>{0}</article><form>Your mail address <input></form>", "{0}"),
+        ("<p>First<script>a()</script>, <img src=x>second<!-- x -->, third<br>and last.", "First, second, third and last."),
+        ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</article>", "Let x=2 hold."),
+        ("<p>Before.<![foo[ x ]]> After.</p><![CDATA[ y ]]><![", "Before. After."),
+        ("<article><p><a href=x>A link around<div>a block</div></a><p>{0}</article>", "A link around a block {0}"),
+    ],
+)
+def test_pages_with_unusual_markup(page, text):
+    assert main_text.main_text(page.format(LONG.strip())) == text.format(LONG.strip())
+
+
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    assert main_text.main_text("<div>" * 20_000 + LONG + "<b>" * 20_000 + "</i>" * 20_000) == LONG.strip()
+    assert time.process_time() - start < 3
+
+
+def test_no_pages(spark):
+    assert main_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pieces_equal_the_library(texts):
     draw = random.Random(4)
     cases = [*ODD, *("".join(draw.choices(" \n\t ab'sé,.1▁日", k=draw.randint(1, 40))) for _ in range(500))]
