@@ -1,16 +1,28 @@
 """Exact deduplication by sorting the content.
 
-Texts are range-partitioned by their normalised content, sorted, and compared in full with
-their neighbours.  Splitters come from Spark's sample of the range keys, which are a short
+Texts are range-partitioned by their normalised content and sorted, so that equal ones are neighbours, and
+these are compared in full.  Splitters come from Spark's sample of the range keys, which are a short
 prefix and a digest, so that long texts never travel to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WHITE_SPACE, salt_count, shared_copy, text_or_empty
+from .common import WHITE_SPACE, shared_copy, text_or_empty
+
+#: A text with more copies than this is sorted in several parts of about as many rows.
+TOGETHER = 10_000
+
+
+def content_digest(content: str) -> Column:
+    """Orders texts that begin alike; equality never rests on it."""
+    return F.sha2(content, 256)
+
+
+def _content() -> Column:
+    return F.regexp_replace(text_or_empty(), WHITE_SPACE, "")
 
 
 def mark_equal_texts(docs: DataFrame) -> DataFrame:
@@ -21,36 +33,40 @@ def mark_equal_texts(docs: DataFrame) -> DataFrame:
     empty text; empty texts are equal to one another.  Of repeated rows with one ``doc_id``
     exactly one stays.  Returns ``row_id, doc_id, keep_id, group_size, kept, text_sha256``.
 
-    A group of copies may hold much of the table, so it is sorted in as many parts as a shuffle
-    has partitions; each part names its best row and only these meet across parts.
+    A group of copies may hold much of the table.  Such a group is sorted in parts; each part names its best
+    row, and these few rows meet again with their texts.
     """
-    parts = salt_count(docs.sparkSession)
+    counted = docs.select(F.xxhash64(_content()).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    frequent = shared_copy(counted.where(F.col("n") > TOGETHER), "equal-frequent")
     rows = docs.select(
         "doc_id",
         F.monotonically_increasing_id().alias("row_id"),
         F.char_length(text_or_empty()).cast("long").alias("n_chars"),
-        F.regexp_replace(text_or_empty(), WHITE_SPACE, "").alias("content"),
-    ).select(
-        "*",
+        _content().alias("content"),
+    ).withColumn("hash", F.xxhash64("content"))
+    parts = F.ceil(F.coalesce("n", F.lit(1)) / TOGETHER)
+    placed = rows.join(frequent, "hash", "left").select(
+        "doc_id", "row_id", "n_chars", "content",
         F.substring("content", 1, 16).alias("head"),
-        F.sha2("content", 256).alias("text_sha256"),
-        F.pmod(F.xxhash64("row_id"), F.lit(parts)).alias("part"),
+        content_digest("content").alias("text_sha256"),
+        F.pmod(F.xxhash64("row_id"), parts).alias("part"),
+        F.col("n").isNotNull().alias("spread"),
     )
-    placed = rows.repartitionByRange("head", "text_sha256", "part")
-    equal = Window.partitionBy("head", "text_sha256", "part", "content")
-    order = F.struct((-F.col("n_chars")).alias("shorter"), "doc_id", "row_id")
-    local = shared_copy(
-        placed.select(
-            "doc_id", "row_id", "text_sha256", "part",
-            F.min(order).over(equal).alias("best"),
-            F.count(F.lit(1)).over(equal).alias("size"),
-        ),
-        "equal-texts",
+    key = ["head", "text_sha256", "part"]
+    equal = Window.partitionBy(*key, "content")
+    best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "doc_id", "row_id")).over(equal)
+    sorted_ = placed.repartitionByRange(*key).withColumns({"best": best, "size": F.count(F.lit(1)).over(equal)})
+    again = F.when(F.col("spread") & (F.col("row_id") == F.col("best.row_id")), F.col("content"))
+    local = shared_copy(sorted_.select("doc_id", "row_id", "text_sha256", "spread", "best", "size", again.alias("content")), "equal-texts")
+
+    whole = Window.partitionBy("content")
+    joined = local.where("content IS NOT NULL").select(
+        F.col("row_id").alias("part_row"), F.min("best").over(whole).alias("keep"), F.sum("size").over(whole).alias("group_size")
     )
-    winners = local.where(F.col("row_id") == F.col("best.row_id")).select("text_sha256", "part", "best", "size")
-    groups = winners.groupBy("text_sha256").agg(F.min("best").alias("keep"), F.sum("size").alias("group_size"))
-    by_part = winners.select("text_sha256", "part").join(groups, "text_sha256")
-    return local.drop("best", "size").join(by_part, ["text_sha256", "part"]).select(
+    spread = local.where("spread").join(joined, F.col("best.row_id") == F.col("part_row"))
+    together = local.where("NOT spread").withColumns({"keep": F.col("best"), "group_size": F.col("size")})
+    columns = ["row_id", "doc_id", "keep", "group_size", "text_sha256"]
+    return together.select(columns).union(spread.select(columns)).select(
         "row_id",
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),
@@ -63,7 +79,7 @@ def mark_equal_texts(docs: DataFrame) -> DataFrame:
 def drop_equal_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns; of repeated rows with one doc_id one stays."""
     kept = mark_equal_texts(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    content = F.sha2(F.regexp_replace(text_or_empty(), WHITE_SPACE, ""), 256)
+    content = F.sha2(_content(), 256)
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     rows = docs.select("doc_id", content.alias("content"), F.char_length(text_or_empty()).alias("n"), row)
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("content") == F.col("text_sha256"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendscope.llm import exact_dedup, line_dedup, near_dedup
 
@@ -24,7 +25,11 @@ def odd_texts():
     return [*rows, (999, "long " * 30_000)]
 
 
-def test_exact_copies(texts):
+@pytest.mark.parametrize("together,digest", [(10_000, True), (3, True), (3, False), (10_000, False)])
+def test_exact_copies(texts, monkeypatch, together, digest):
+    monkeypatch.setattr(exact_dedup, "TOGETHER", together)
+    if not digest:  # all texts share one digest, so only their content can tell them apart
+        monkeypatch.setattr(exact_dedup, "content_digest", lambda content: F.lit("same"))
     rows = odd_texts()
     found = exact_dedup.mark_equal_texts(texts(rows)).collect()
     groups = defaultdict(list)
@@ -34,10 +39,12 @@ def test_exact_copies(texts):
     for content, members in groups.items():
         keep = min(members)[1]
         for _, doc in members:
-            expected[doc, keep, len(members), hashlib.sha256(content.encode()).hexdigest()] += 1
+            expected[doc, keep, len(members), hashlib.sha256(content.encode()).hexdigest() if digest else "same"] += 1
     number = lambda x: -1 if x is None else x
     assert Counter((number(r.doc_id), number(r.keep_id), r.group_size, r.text_sha256) for r in found) == expected
     assert sum(r.kept for r in found) == len(groups)
+    if not digest:
+        return
     staying = exact_dedup.drop_equal_texts(texts(rows))
     assert staying.columns == ["doc_id", "text", "lang", "score"]
     assert staying.count() == len(groups)
