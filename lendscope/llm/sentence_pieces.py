@@ -3,7 +3,7 @@
 Encoding keeps an agenda of adjacent symbol pairs, ordered by the score of the piece that they
 would form, then from left to right.  As no piece of such a vocabulary reaches past the start of a
 word, words are encoded one by one and remembered; each new word of an Arrow batch is checked
-against the sentencepiece library, whose answer counts.
+against the sentencepiece library.
 """
 
 from __future__ import annotations
@@ -70,12 +70,14 @@ class MergeVocabulary:
         return found
 
     def learn(self, words: list[str]) -> Iterator[bytes]:
-        """Encode new words and compare them with the library, which counts where they differ."""
+        """Encode new words; an answer other than the library's means that the vocabulary is not of this type."""
         # a line break in front keeps the library from adding a space to the word; both are cut off
         checked = self.library.encode(["\n" + w for w in words], num_threads=1)
         for word, theirs in zip(words, checked, strict=True):
             ours = self.merge(word.replace(" ", SPACE))
-            yield np.array(ours if ours == theirs[2:] else theirs[2:], np.int32).tobytes()
+            if ours != theirs[2:]:
+                raise ValueError(f"the library encodes {word!r} as {theirs[2:]}, not as {ours}")
+            yield np.array(ours, np.int32).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""

@@ -133,6 +133,14 @@ def test_pieces_equal_the_library(texts):
         assert (r.ids, r.decoded) == (ids, library.decode(ids))
 
 
+def test_another_merge_order_is_noticed():
+    with open(sentence_pieces.model_path(), "rb") as f:
+        vocabulary = sentence_pieces.MergeVocabulary(f.read())
+    vocabulary.scores = {piece: -score for piece, score in vocabulary.scores.items()}
+    with pytest.raises(ValueError, match="library"):
+        list(vocabulary.learn([" international", " understanding"]))
+
+
 def test_packing_places_every_id_once(texts):
     tokenizer = Tokenizer.from_file(packing.tokenizer_path())
     found = packing.pack_documents(texts(list(enumerate(ODD * 5))), packing.tokenizer_path(), length=256).collect()
