@@ -62,12 +62,21 @@ def in_fold(n: int, k: int) -> F.Column:
 
 
 def labelled_sample(labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """About ``rows`` labelled documents of each class at most, chosen by a hash of their doc_id.
+    """``doc_id, label, weight``: about ``rows`` labelled documents of each class at most, chosen by a hash of their doc_id.
 
+    ``weight`` is how many documents of its class each of them stands for.
     A document with several labels counts by its smallest.  Rows without an id or label are left out.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = F.xxhash64("doc_id", F.lit(label)) / F.lit(2.0**64) + 0.5
     chosen = [(F.col("label") == k) & (share < rows / n) for k, n in counts.items()]
-    return known.where(chosen[0] | chosen[-1] if chosen else F.lit(False))
+    weight = F.lit(1.0)
+    for k, n in counts.items():
+        weight = F.when(F.col("label") == k, max(1.0, n / rows)).otherwise(weight)
+    return known.where(chosen[0] | chosen[-1] if chosen else F.lit(False)).withColumn("weight", weight)
+
+
+def as_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` of each document, and all its columns in ``row``, where no result can overwrite them."""
+    return docs.select("doc_id", text_or_empty().alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))

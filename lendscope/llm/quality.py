@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import in_fold, labelled_sample, ship_package, text_or_empty
+from .common import as_rows, in_fold, labelled_sample, ship_package, text_or_empty
 
 FEATURES = (
     "length", "word_length", "different_words", "repeated_neighbours", "capitals", "digits", "marks", "symbols",
@@ -64,10 +64,11 @@ def _tree(gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
 class AdditiveModel:
     """Tables over single features and over pairs; all bins are found by binary search."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, bins: int = 32, coarse: int = 8, pairs: int = 6, rounds: int = 150, rate: float = 0.1):
+    def __init__(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, bins: int = 32, coarse: int = 8, pairs: int = 6, rounds: int = 150, rate: float = 0.1):
         self.fine = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) if len(c) else np.empty(0) for c in x.T]
         self.rough = [e[:: max(1, bins // coarse)] for e in self.fine]
-        share = (y.sum() + 1) / (len(y) + 2)
+        self.weights = weights
+        share = (y @ weights + 1) / (weights.sum() + 2)
         self.start = float(np.log(share / (1 - share)))
         self.tables: dict[tuple[int, int], np.ndarray] = {}
         if 0 < y.sum() < len(y):
@@ -85,7 +86,7 @@ class AdditiveModel:
 
     def _sums(self, at: np.ndarray, shape: tuple[int, int], y: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         p = 1 / (1 + np.exp(-raw))
-        return tuple(np.bincount(at, v, shape[0] * shape[1]).reshape(shape) for v in (y - p, p * (1 - p)))
+        return tuple(np.bincount(at, self.weights * v, shape[0] * shape[1]).reshape(shape) for v in (y - p, p * (1 - p)))
 
     def _gain(self, x: np.ndarray, y: np.ndarray, raw: np.ndarray, pair: tuple[int, int]) -> float:
         gradient, weight = self._sums(*self._bins(x, pair), y, raw)
@@ -121,18 +122,20 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000, fold
     """Score every whole text; higher means that ``labels.quality`` is likelier 1.
 
     The model learns from the texts of about ``sample`` labelled documents of each class at most,
-    none of them in fold ``held_out`` of ``folds``.  NULL counts as an empty text.  Without labels of
-    both classes all texts get the labels' mean.  Returns ``docs`` with ``held_out, score, predicted`` added.
+    none of them in fold ``held_out`` of ``folds``; each counts for as many as it stands for.  NULL counts as an
+    empty text.  Without labels of both classes all texts get the labels' mean.  Returns ``doc_id, held_out,
+    score, predicted`` and, in ``row``, all columns of ``docs`` as they were.
     """
     ship_package(docs.sparkSession)
-    known = labelled_sample(labels.where(~in_fold(folds, held_out)), "quality", sample).select(F.col("doc_id").alias("known_id"), "label")
+    known = labelled_sample(labels.where(~in_fold(folds, held_out)), "quality", sample).select(F.col("doc_id").alias("known_id"), "label", "weight")
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(known), F.col("doc_id") == F.col("known_id"))
-    rows = texts.select("doc_id", "label", text_features("text").alias("x")).orderBy("doc_id", "x").collect()
-    model = AdditiveModel(np.array([r["x"] for r in rows], float).reshape(-1, len(FEATURES)), np.array([r["label"] for r in rows], float))
+    rows = sorted(texts.select("doc_id", text_features("text").alias("x"), "label", "weight").collect())
+    x, labels_, weights = (np.array([r[c] for r in rows], float) for c in ("x", "label", "weight"))
+    model = AdditiveModel(x.reshape(-1, len(FEATURES)), labels_, weights)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(np.array([features(t) for t in texts.to_pylist()], float).reshape(-1, len(FEATURES))))
 
-    scored = docs.withColumns({"held_out": F.coalesce(in_fold(folds, held_out), F.lit(False)), "score": score(text_or_empty())})
+    scored = as_rows(docs).select("doc_id", F.coalesce(in_fold(folds, held_out), F.lit(False)).alias("held_out"), score("text").alias("score"), "row")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import in_fold, labelled_sample, ship_package, text_or_empty
+from .common import as_rows, in_fold, labelled_sample, ship_package, text_or_empty
 from .words import WordIds
 
 WINDOW, STEP = 32, 24
@@ -246,12 +246,13 @@ def score_toxicity(
     The network learns from about ``sample`` labelled documents of each class at most, of up to
     ``longest`` code points, none of them in fold ``held_out`` of ``folds``.  NULL counts as empty; a
     text without words gets 0.  Without labels of both classes all texts get that of the one, or 0.
-    Returns ``docs`` with ``held_out, score, predicted`` added.
+    Returns ``doc_id, held_out, score, predicted`` and, in ``row``, all columns of ``docs`` as they were.
     """
     ship_package(docs.sparkSession)
     known = labelled_sample(labels.where(~in_fold(folds, held_out)), "toxic", sample).select(F.col("doc_id").alias("known_id"), "label")
     texts = docs.select("doc_id", text_or_empty().alias("text")).where(F.char_length("text") <= longest)
-    rows = texts.join(F.broadcast(known), F.col("doc_id") == F.col("known_id")).orderBy("doc_id", "text").select("text", "label").collect()
+    rows = texts.join(F.broadcast(known), F.col("doc_id") == F.col("known_id")).select("doc_id", "text", "label").collect()
+    rows.sort()
     share = labels.where(~in_fold(folds, held_out)).agg(F.avg(F.when(F.col("toxic").isin(0, 1), F.col("toxic")))).first()[0]
     network = train([r["text"] for r in rows], [r["label"] for r in rows], share)
 
@@ -261,5 +262,5 @@ def score_toxicity(
             parts = [batch.slice(a, 256) for a in range(0, len(batch), 256)]
             yield pa.array(np.concatenate([network.score(Windows(_WORDS, p), len(p)) for p in parts] or [np.empty(0)]))
 
-    scored = docs.withColumns({"held_out": F.coalesce(in_fold(folds, held_out), F.lit(False)), "score": score(text_or_empty())})
+    scored = as_rows(docs).select("doc_id", F.coalesce(in_fold(folds, held_out), F.lit(False)).alias("held_out"), score("text").alias("score"), "row")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -92,10 +92,34 @@ def test_repeated_lines(texts):
     ]
     found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_lines(texts(rows)).collect()}
     assert found == {
-        1: ("a b\nc d\ne f\ng h", 4, 0), 2: ("x\n\ny", 6, 3), 3: ("c d\ne f", 2, 0), 4: ("", 1, 0), 5: ("r", 4, 3), 6: ("z", 7, 6),
+        1: ("a b\nc d\ne f\ng h", 4, 0), 2: ("x\n\ny", 6, 3), 3: ("c d\ne f", 2, 0), 4: ("", 1, 0), 5: ("r\nr\nr", 4, 1), 6: ("z", 7, 6),
     }
 
 
+def without_repeated_lines(rows):
+    """The same rule, document by document."""
+    first, kept = {}, {}
+    for doc, text in sorted((d, t or "") for d, t in rows):
+        lines = text.split("\n")
+        full = [i for i, line in enumerate(lines) if line.strip()]
+        going = set()
+        for places in zip(full, full[1:], full[2:]):
+            window = tuple(lines[i].strip() for i in places)
+            where, old = first.setdefault(window, (doc, places))
+            if (where, old) != (doc, places):
+                going |= set(places) - (set(old) if where == doc else set())
+        kept[doc] = "\n".join(line for i, line in enumerate(lines) if i not in going), len(lines), len(going)
+    return kept
+
+
+def test_repeated_lines_equal_a_direct_search(texts):
+    draw = random.Random(8)
+    line = lambda: draw.choice(["a", "b", "c", "d", "e"]) + draw.choice(["", "", "\r", "\t"])
+    rows = [(i, "\n".join(draw.choice(["", " "]) + line() if draw.random() < 0.9 else " \t" for _ in range(draw.randint(0, 9)))) for i in range(150)]
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.drop_repeated_lines(texts(rows)).collect()}
+    assert found == without_repeated_lines(rows)
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.mark_equal_texts, exact_dedup.drop_equal_texts, near_dedup.near_components, line_dedup.drop_repeated_lines])
 def test_no_documents(texts, operator):
     assert operator(texts([])).count() == 0
