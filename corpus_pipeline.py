@@ -10,12 +10,12 @@ from lendscope.llm.common import read_table, shared_copy
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model accepts."""
-    return quality.score_quality(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1").select(docs.columns)
+    return quality.score_quality(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1").select("row.*")
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject."""
-    return toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select(docs.columns)
+    return toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 0").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
