@@ -2,7 +2,9 @@
 
 from .operators import funnel_sql as f
 from .operators import portfolio_sql as p
+from .plans import filter_reports_sql as fr
 from .plans import marts_sql as m
+from .plans import outcomes_sql as o
 from .plans import quality_sql as q
 from .plans import reports_sql as r
 
@@ -61,4 +63,15 @@ DUCKDB_SQL: dict[str, str] = {
     "renewal_chains": q.RENEWAL_CHAINS_SQL,
     "input_promise_check": q.INPUT_PROMISE_CHECK_SQL,
     "attribution_lag": f.ATTRIBUTION_LAG_SQL,
+    "offer_outcomes": o.OFFER_OUTCOMES_SQL,
+    "conversion_by_offer_age": o.CONVERSION_BY_OFFER_AGE_SQL,
+    "conversion_forecast": o.CONVERSION_FORECAST_SQL,
+    "unfinished_applications": o.UNFINISHED_APPLICATIONS_SQL,
+    "credit_attribution_audit": o.CREDIT_ATTRIBUTION_AUDIT_SQL,
+    "mart_restatement": o.MART_RESTATEMENT_SQL,
+    "card_incremental_lift": o.CARD_INCREMENTAL_LIFT_SQL,
+    "cohort_filter_report": fr.COHORT_FILTER_REPORT_SQL,
+    "monthly_filter_report": fr.MONTHLY_FILTER_REPORT_SQL,
+    "cvr_by_segment": fr.CVR_BY_SEGMENT_SQL,
+    "term_offer_coverage": fr.TERM_OFFER_COVERAGE_SQL,
 }

@@ -16,13 +16,16 @@ from .config import DEFAULT
 from .operators import funnel as fn
 from .operators import portfolio as pf
 from .plans import approx as ax
+from .plans import attribution as at
+from .plans import filter_reports as fr
 from .plans import marts
+from .plans import outcomes as oc
 from .plans import propensity as pr
 from .plans import quality as ql
 from .plans import refresh as rf
 from .plans import reports as rp
 from .sources import sinks
-from .sources.schemas import MARTS
+from .sources.schemas import MARTS, OFFER_OUTCOMES
 from .sources.tables import Tables
 
 
@@ -322,6 +325,70 @@ def dimension_values(spark: SparkSession, root: str) -> DataFrame:
     return rp.dimension_values(_cohort(spark, root), DEFAULT)
 
 
+def cvr_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Offered, originated, conversion and ticket per seller segment and month."""
+    return rp.cvr_by_segment(_cohort(spark, root))
+
+
+def cohort_filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """The cohort report for every choice of its six filters."""
+    return fr.cohort_filter_report(_cohort(spark, root), _portfolio(spark, root))
+
+
+def monthly_filter_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report for every choice of site, month and product."""
+    return fr.monthly_filter_report(_monthly(spark, root), _reach(spark, root))
+
+
+# --- offers and their credits -----------------------------------------------------------
+
+
+def offer_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each offer once with its seller, card activity, stage and credits, published as a table."""
+    table = sinks.PublishedMart(spark, f"{sinks.output_root(spark)}/marts", "offer_outcomes", OFFER_OUTCOMES)
+    commit = table.publish(_outcomes(spark, root), DEFAULT.as_of, source=root, snapshot=False)
+    return table.read(commit)
+
+
+def _outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return oc.offer_outcomes(_t(spark, root), DEFAULT)
+
+
+def conversion_by_offer_age(spark: SparkSession, root: str) -> DataFrame:
+    """How the conversion of each offer month grows with the days since the offer."""
+    return oc.conversion_by_offer_age(_outcomes(spark, root), DEFAULT)
+
+
+def conversion_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected 30-day conversion of each offer month, young months included."""
+    return oc.conversion_forecast(_outcomes(spark, root), DEFAULT)
+
+
+def unfinished_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Sellers with a started application for an offer that is still open and unused."""
+    return oc.unfinished_applications(_outcomes(spark, root), _t(spark, root), DEFAULT)
+
+
+def credit_attribution_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every credit with the first rule that keeps it out of the monthly funnel."""
+    return at.credit_attribution_audit(_t(spark, root), DEFAULT)
+
+
+def mart_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly funnel as known on 10 April beside the one of 25 April."""
+    return at.mart_restatement(_t(spark, root), DEFAULT, dt.date(2026, 4, 10))
+
+
+def card_incremental_lift(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion of offers whose seller saw the card against comparable offers without a view."""
+    return at.card_incremental_lift(_t(spark, root), DEFAULT)
+
+
+def term_offer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Term-loan offers that the penetration base misses for lack of a debt snapshot."""
+    return pf.term_offer_coverage(_t(spark, root), DEFAULT)
+
+
 # --- publishing -----------------------------------------------------------------------
 
 

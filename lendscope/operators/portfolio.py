@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions.columns import in_window, month_id, month_start, normalize_code, round_units, safe_divide, to_day
+from ..functions.columns import in_window, month_id, month_start, normalize_code, percent, round_units, safe_divide, to_day
 from ..sources.tables import Tables
 from .funnel import eligible_customer_months, eligible_sellers
 from .relational import active_months, top1, union_all
@@ -60,7 +60,7 @@ def lookback_start(day_col):
     return F.add_months(F.date_sub(F.trunc(day_col, "month"), 1), -1)
 
 
-def _debt_pairs(offers: DataFrame, debt_snapshots: DataFrame) -> DataFrame:
+def _debt_pairs(offers: DataFrame, debt_snapshots: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each offer with every debt snapshot of its customer inside the bounded look-back.
 
     The equi-key is the customer; the look-back band is a residual
@@ -81,7 +81,7 @@ def _debt_pairs(offers: DataFrame, debt_snapshots: DataFrame) -> DataFrame:
         & (snap_day >= lookback_start(F.col("created")))
         & (snap_day <= F.col("created"))
     )
-    return offers.join(debts, cond, "inner").drop("_d_cust")
+    return offers.join(debts, cond, how).drop("_d_cust")
 
 
 def debt_asof_balance(proposals: DataFrame, debt_snapshots: DataFrame, cfg: RunConfig) -> DataFrame:
@@ -93,8 +93,11 @@ def debt_asof_balance(proposals: DataFrame, debt_snapshots: DataFrame, cfg: RunC
     )
 
 
-def net_renewal_offers(t: Tables, cfg: RunConfig) -> DataFrame:
-    """Term-loan offers of eligible sellers, renewals valued net of as-of debt, one per customer, product, month."""
+def net_renewal_offers(t: Tables, cfg: RunConfig, without_debt: bool = False) -> DataFrame:
+    """Term-loan offers of eligible sellers, renewals valued net of as-of debt, one per customer, product, month.
+
+    Offers without a debt snapshot in the look-back are left out, or with ``without_debt`` count as free of debt.
+    """
     elig = eligible_customer_months(t.seller_months, cfg)
     offers = (
         t.proposals.where(
@@ -108,7 +111,7 @@ def net_renewal_offers(t: Tables, cfg: RunConfig) -> DataFrame:
         .withColumn("month_id", month_id("created"))
         .join(elig, ["cust_id", "month_id"], "left_semi")
     )
-    pairs = _debt_pairs(offers, t.debt_snapshots)
+    pairs = _debt_pairs(offers, t.debt_snapshots, "left" if without_debt else "inner")
     is_renewal = F.coalesce(F.upper(F.col("category")).contains("RENEW"), F.lit(False))
     net = F.col("amt_lc") - F.coalesce(F.col("balance"), F.lit(0))
     pairs = convert_at_day(pairs, t.fx_rates, net, F.col("site"), F.col("created"))
@@ -130,6 +133,20 @@ def net_renewal_offers(t: Tables, cfg: RunConfig) -> DataFrame:
     return best.select("cust_id", "product", "month", "site", "amt_usd")
 
 
+def term_offer_coverage(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Per site and month, how many offered customers the term-loan base misses for lack of a recent debt snapshot."""
+
+    def totals(offers: DataFrame, prefix: str) -> DataFrame:
+        usd = F.coalesce(F.sum("amt_usd"), F.lit(0.0))
+        return offers.groupBy("site", "month").agg(F.count_distinct("cust_id").alias(f"{prefix}offered"), usd.alias(f"{prefix}usd"))
+
+    base = totals(net_renewal_offers(t, cfg), "").withColumnRenamed("usd", "offer_usd")
+    full = totals(net_renewal_offers(t, cfg, without_debt=True), "full_")
+    both = base.join(full, ["site", "month"], "full").na.fill(0, ["offered", "offer_usd", "full_offered", "full_usd"])
+    missing = percent(F.col("full_offered") - F.col("offered"), "full_offered", 1)
+    return both.select("site", "month", "offered", "offer_usd", "full_offered", "full_usd", missing.alias("missing_pct"))
+
+
 def versioned_express_offers(t: Tables, cfg: RunConfig) -> DataFrame:
     """Live express offers per customer and month from version validity ranges, at the start month's closing rate."""
     versions = (

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ..config import SEGMENT_LABELS, RunConfig
 from ..functions.columns import borrower_kind, contains_any, month_name, percent, ratio
 from ..operators.relational import explode_structs
+from .filter_reports import cohort_filter_report, monthly_filter_report
 
 
 def _z(c: str | Column) -> Column:
@@ -287,9 +288,27 @@ def monthly_summary(cohort: DataFrame, currency: str = "usd") -> DataFrame:
     )
 
 
-def monthly_breakdown(cohort: DataFrame, cfg: RunConfig) -> DataFrame:
+def cvr_by_segment(cohort: DataFrame) -> DataFrame:
+    """The monthly summary of each segment; every month lists all segments, rows without one are left out."""
+    labels = F.array(*[F.lit(v) for v in SEGMENT_LABELS.values()])
+    grid = cohort.select("month").distinct().select("month", F.explode(labels).alias("segment"))
+    found = cohort.groupBy("month", "segment").agg(
+        _z("offered").alias("offered"), _z("originated").alias("originated"), _zd("credit_usd").alias("credit_usd")
+    )
+    filled = grid.join(found, ["month", "segment"], "left").na.fill(0, ["offered", "originated", "credit_usd"])
+    return filled.select(
+        "segment", "month", "offered", "originated",
+        percent("originated", "offered", 1, default=0).alias("cvr"),
+        "credit_usd",
+        ratio("credit_usd", "originated", 0, default=0).alias("ticket"),
+    )
+
+
+def monthly_breakdown(cohort: DataFrame, cfg: RunConfig, measures: Sequence[str] = ("offered", "originated")) -> DataFrame:
     """Month x product and month x segment matrices of offers and originations, in long form.
 
+    ``measures`` may also name amounts of the mart, such as ``credit_usd``; these come rounded to units.
+
     Products are the configured four; segments are the labels present
     anywhere in the mart (NULL segments left out), zero-filled per month.
     """
@@ -298,18 +317,15 @@ def monthly_breakdown(cohort: DataFrame, cfg: RunConfig) -> DataFrame:
     for dim, values in members.items():
         for i, v in enumerate(values):
             hit = F.col(dim) == v
-            aggs += [
-                _z(F.when(hit, F.col("offered"))).alias(f"{dim}_{i}_offered"),
-                _z(F.when(hit, F.col("originated"))).alias(f"{dim}_{i}_originated"),
-                F.max(hit).alias(f"{dim}_{i}_seen"),
-            ]
+            aggs += [_z(F.when(hit, F.col(m))).alias(f"{dim}_{i}_{m}") for m in measures]
+            aggs.append(F.max(hit).alias(f"{dim}_{i}_seen"))
     wide = cohort.groupBy("month").agg(*aggs)
     # Whether a segment occurs in any month: a window over the per-month rows (one row per month).
     everywhere = Window.partitionBy()
     for i, _ in enumerate(members["segment"]):
         wide = wide.withColumn(f"segment_{i}_any", F.coalesce(F.max(f"segment_{i}_seen").over(everywhere), F.lit(False)))
     structs = []
-    for measure in ("offered", "originated"):
+    for measure in measures:
         for dim, values in members.items():
             for i, v in enumerate(values):
                 keep = F.lit(True) if dim == "product" else F.col(f"segment_{i}_any")
@@ -498,14 +514,16 @@ def lift_by_product(cohort: DataFrame) -> DataFrame:
     return per.unionByName(total)
 
 
-def lift_trend(cohort: DataFrame) -> DataFrame:
-    """New and returning CVR (2 dp) over all offered, per month."""
+def lift_trend(cohort: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """New and returning CVR (2 dp) over all offered, per month; those of ``months`` are listed even without rows."""
     kind = borrower_kind("first_credit_flag")
     g = cohort.groupBy("month").agg(
         _z("offered").cast("long").alias("offered"),
         _z(F.when(kind == "new", F.col("originated"))).alias("_new"),
         _z(F.when(kind == "returning", F.col("originated"))).alias("_ret"),
     )
+    if months is not None:
+        g = months.join(g, "month", "left").na.fill(0)
     return g.select(
         "month",
         "offered",
@@ -592,6 +610,15 @@ REPORTS = {
     "leaders": (("funnel_cohort",), lambda m, cfg: leaders(m["funnel_cohort"], cfg)),
     "monthly_trend": (("funnel_cohort",), lambda m, cfg: monthly_trend(m["funnel_cohort"], cfg)),
     "monthly_summary": (("funnel_cohort",), lambda m, cfg: monthly_summary(m["funnel_cohort"])),
+    "cvr_by_segment": (("funnel_cohort",), lambda m, cfg: cvr_by_segment(m["funnel_cohort"])),
+    "cohort_filter_report": (
+        ("funnel_cohort", "portfolio_monthly"),
+        lambda m, cfg: cohort_filter_report(m["funnel_cohort"], m["portfolio_monthly"]),
+    ),
+    "monthly_filter_report": (
+        ("funnel_monthly", "reach_monthly"),
+        lambda m, cfg: monthly_filter_report(m["funnel_monthly"], m["reach_monthly"]),
+    ),
     "monthly_breakdown": (("funnel_cohort",), lambda m, cfg: monthly_breakdown(m["funnel_cohort"], cfg)),
     "site_comparison": (("funnel_cohort",), lambda m, cfg: site_comparison(m["funnel_cohort"], cfg)),
     "product_mix": (("funnel_cohort",), lambda m, cfg: product_mix(m["funnel_cohort"])),
@@ -613,8 +640,9 @@ REPORTS = {
 }
 
 
-#: Filters that a report leaves aside: trends show all months, and the summary lists all sites.
-UNFILTERED = {"monthly_trend": ("month",), "lift_trend": ("month",), "dimension_values": FILTERS}
+#: Filters that a report leaves aside: reports by month always show all months.
+UNFILTERED = {name: ("month",) for name in ("monthly_trend", "monthly_summary", "monthly_breakdown", "cvr_by_segment", "lift_trend")}
+UNFILTERED["dimension_values"] = FILTERS
 
 
 def report(name: str, marts: Mapping[str, DataFrame], cfg: RunConfig, **filters) -> DataFrame:
@@ -630,4 +658,6 @@ def report(name: str, marts: Mapping[str, DataFrame], cfg: RunConfig, **filters)
     if name == "summary_by_product_and_site":
         site = used.pop("site", None)
         return summary_by_product_and_site(slice_mart(marts["funnel_monthly"], **used), site)
+    if name == "lift_trend":
+        return lift_trend(slice_mart(marts["funnel_cohort"], **used), marts["funnel_cohort"].select("month").distinct())
     return build({m: slice_mart(marts[m], **used) for m in needs}, cfg)

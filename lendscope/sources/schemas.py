@@ -142,6 +142,28 @@ PROMISES: dict[str, dict] = {
     "card_purchases": {"filled": ["cust_id", "op_ts", "purchase_id"], "unique": True, "once": True, "alike": []},
 }
 
+#: One row for each offer, see ``plans.outcomes``.
+OFFER_OUTCOMES = _schema(
+    ("prop_id", L),
+    ("cust_id", L),
+    ("site", S),
+    ("month", D),
+    ("product", S),
+    ("created", D),
+    ("segment", S),
+    ("entity_type", S),
+    ("amt_lc", MONEY),
+    ("amt_usd", MONEY),
+    ("viewed", T.BooleanType()),
+    ("clicked", T.BooleanType()),
+    ("stage", I),
+    ("path", S),
+    ("credit_count", L),
+    ("credit_lc", T.DecimalType(28, 2)),
+    ("credit_usd", T.DecimalType(28, 2)),
+    ("first_credit", D),
+)
+
 FUNNEL_KEYS = ["site", "month", "product", "segment", "business_unit", "stage_label", "stage", "path"]
 AMOUNTS = ["offer_lc", "offer_usd", "credit_lc", "credit_usd"]
 
