@@ -83,3 +83,31 @@ def test_shares_by_other_columns(marts):
     assert {r.month: r.new_originated for r in reports.new_user_share(marts["funnel_cohort"], dims=("month",)).collect()} == {MARCH: 1, APRIL: 2}
     assert [r.new_share for r in reports.new_vs_returning_split(marts["funnel_monthly"], dims=("product",)).collect()] == [42.9]
     assert {r.month for r in reports.new_vs_returning_lift(marts["funnel_cohort"], dims=("month",)).collect()} == {MARCH, APRIL}
+
+
+def test_reports_by_month_ignore_the_month_and_keep_empty_months(marts):
+    months = reports.report("monthly_summary", marts, DEFAULT, month="2026-04-01", site="MX").collect()
+    assert {r.month: r.offered for r in months} == {MARCH: 10, APRIL: 20}
+    assert {r.month for r in reports.report("monthly_breakdown", marts, DEFAULT, month="2026-04-01").collect()} == {MARCH, APRIL}
+    trend = reports.report("lift_trend", marts, DEFAULT, site="BR").collect()
+    assert {r.month: r.offered for r in trend} == {MARCH: 0, APRIL: 40}
+
+
+def test_breakdown_of_amounts(marts):
+    found = reports.monthly_breakdown(marts["funnel_cohort"], DEFAULT, measures=("originated", "credit_usd"))
+    assert {r.measure for r in found.collect()} == {"originated", "credit_usd"}
+
+
+def test_every_choice_equals_the_filtered_reports(spark):
+    from datadirs import sf_dir
+    from lendscope.plans.marts import funnel_cohort, portfolio_monthly
+    from lendscope.sources.tables import Tables
+
+    t = Tables(spark, sf_dir("sf0.01"))
+    stored = {"funnel_cohort": spark.createDataFrame(funnel_cohort(t, DEFAULT).collect(), MARTS["funnel_cohort"]), "portfolio_monthly": portfolio_monthly(t, DEFAULT)}
+    chosen = {tuple(r)[:6]: r for r in reports.report("cohort_filter_report", stored, DEFAULT).collect()}
+    for choice in list(chosen)[:: len(chosen) // 6]:
+        filters = dict(zip(("site", "month", "product", "segment", "entity_type", "borrower"), choice))
+        sliced = reports.slice_mart(stored["funnel_cohort"], **filters)
+        (kpis,) = reports.kpi_summary(sliced, dims=()).collect()
+        assert {c: chosen[choice][c] for c in kpis.asDict()} == kpis.asDict(), choice
