@@ -64,10 +64,14 @@ def map_codes(c: str | Column, mapping: Mapping[str, str]) -> Column:
     return F.try_element_at(F.create_map(*pairs), col(c))
 
 
+def is_one_json_value(c: str | Column) -> Column:
+    """True for a text that holds one JSON value and nothing after it; NULL or false for any other."""
+    return F.json_array_length(F.concat(F.lit("["), col(c), F.lit("]"))) == 1
+
+
 def json_scalar(c: str | Column, path: str) -> Column:
     """Scalar at a JSON path; NULL for a NULL, truncated or unparsable document, or one with text after it."""
-    whole = F.json_array_length(F.concat(F.lit("["), col(c), F.lit("]"))) == 1
-    return F.when(whole, F.get_json_object(col(c), path))
+    return F.when(is_one_json_value(c), F.get_json_object(col(c), path))
 
 
 def normalize_code(c: str | Column) -> Column:

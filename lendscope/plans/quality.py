@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import is_one_json_value
 from ..sources.schemas import INPUTS, PROMISES
 from ..sources.tables import scan_table
 
@@ -18,7 +19,8 @@ INGEST_SITES = ("BR", "MX", "AR", "CL", "CO")
 
 def _invalid_reason(sites=INGEST_SITES):
     """Why a raw event is rejected, or NULL when it is valid (first failing check wins)."""
-    payload_ok = F.col("payload").isNull() | F.json_object_keys("payload").isNotNull()
+    is_object = F.json_object_keys("payload").isNotNull() & F.coalesce(is_one_json_value("payload"), F.lit(False))
+    payload_ok = F.col("payload").isNull() | is_object
     return (
         F.when(F.col("usr").isNull() | F.col("usr.user_id").isNull(), F.lit("missing user"))
         .when(~F.coalesce(F.col("site").isin(*sites), F.lit(False)), F.lit("unknown site"))

@@ -1,5 +1,7 @@
 """Scalar column helpers on single values made up for the tests."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from lendscope.functions import columns
@@ -22,3 +24,15 @@ def test_clamped_share_keeps_null(spark):
 def test_unit_fits_the_rounded_number(spark):
     shown = [value(spark, reports._abbrev(F.lit(float(x)))) for x in (999, 1000, 999_949, 999_999, 1_500_000)]
     assert shown == ["999", "1.0K", "999.9K", "1.0M", "1.5M"]
+
+
+def test_payloads_must_be_one_json_object(spark):
+    from test_marts_cases import frame, view
+    from lendscope.plans.quality import validate_events
+
+    day = dt.date(2026, 3, 1)
+    payloads = ['{"a":1}', None, '{"a":1} x', '{"a":1}}', '{"a":1},{"b":2}', "[1]", "{", ""]
+    events = frame(spark, "page_events", [view(i, "7", "AR", day) | {"payload": p} for i, p in enumerate(payloads)])
+    clean, quarantine = validate_events(events)
+    assert {r.event_id for r in clean.collect()} == {0, 1}
+    assert quarantine.count() == 6
