@@ -25,6 +25,8 @@ UNIT, SMOOTHING = 1_000_000_000, 2
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Different terms that a task gathers before it passes them on, and rows of counts that are compared in one group.
 GATHERED, COMPARED = 1_000_000, 250_000
+#: Bits of the filter that holds back the texts of rare terms; it is sent to every task as 64-bit words.
+SLOTS = 1 << 26
 KEY = ["lang", "digest", "twin"]
 
 
@@ -70,6 +72,14 @@ def _common(rows: DataFrame, *key: str) -> DataFrame:
     return found.where(F.col("in_all") >= DOCUMENTS).drop("documents", "in_all")
 
 
+def _possible(terms: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Rows of ``terms`` whose digest may be among ``candidates``, so that hardly any other text is shuffled."""
+    slot = F.pmod(F.xxhash64("lang", "digest"), F.lit(SLOTS))
+    place = {"word": F.floor(slot / 64), "bit": F.pmod(slot, F.lit(64)).cast("int")}
+    words = candidates.withColumns(place).groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("bits"))
+    return terms.withColumns(place).join(F.broadcast(words), "word").where(F.getbit("bits", "bit") == 1).drop("word", "bit", "bits")
+
+
 def _kept_terms(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Counts of kept terms, ``lang, source, digest, twin, n, lang_n``, and their texts, ``lang, digest, twin, term``.
 
@@ -77,8 +87,9 @@ def _kept_terms(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     terms = stored.where("term != ''")
     candidates = shared_copy(_common(terms.drop("term"), "digest"), "divergence-candidates")
-    texts = terms.join(candidates.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi")
-    names = shared_copy(texts.groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "divergence-names")
+    # each task sends a text once, however many sources use it
+    texts = _possible(terms, candidates).groupBy("lang", "digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
+    names = shared_copy(texts.join(candidates.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi"), "divergence-names")
     shared = names.where("term != last").select("lang", "digest")
     apart = _common(terms.join(shared, ["lang", "digest"], "left_semi"), "digest", "term")
     apart = apart.withColumn("twin", F.dense_rank().over(Window.partitionBy("lang", "digest").orderBy("term")))
