@@ -178,6 +178,15 @@ def _possible_links(apart: DataFrame, sets: DataFrame) -> DataFrame:
     return met.select(F.col("x.digest").alias("a"), F.col("y.digest").alias("b")).distinct()
 
 
+def _apart(groups: DataFrame) -> DataFrame:
+    """Values of groups, written before they are joined to the groups' rows.
+
+    A join that follows directly on the aggregate would keep all rows of a group in one task;
+    on the written values, adaptive execution can broadcast them or split a large group.
+    """
+    return shared_copy(groups, "near-groups")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """Connected components of ``a, b``: every node but the smallest of each as ``a``, with that as ``b``.
 
@@ -187,7 +196,7 @@ def connect(links: DataFrame) -> DataFrame:
 
     def star(edges: DataFrame, larger: bool) -> DataFrame:
         seen = edges.union(edges.select("b", "a")) if larger else edges
-        least = seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        least = _apart(seen.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")))
         moved = seen.join(least, "a")
         if larger:
             return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
@@ -222,21 +231,21 @@ def near_components(docs: DataFrame) -> DataFrame:
         "near-classes",
     )
     rows = classes.select(F.explode("buckets").alias("bucket"), "digest", "n")
-    sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    sizes = _apart(rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     met = shared_copy(rows.join(sizes, "bucket"), "near-buckets")
     ranked = met.join(met.groupBy("digest").agg(F.sum("size").alias("rank")), "digest")
-    heads = ranked.groupBy("bucket").agg(F.max(F.struct("rank", "digest", "n")).alias("head"))
+    heads = _apart(ranked.groupBy("bucket").agg(F.max(F.struct("rank", "digest", "n")).alias("head")))
     near = (F.col("digest") != F.col("head.digest")) & (100 * F.least("n", "head.n") >= PERCENT * F.greatest("n", "head.n"))
     pairs = met.join(heads, "bucket").where(near).select(F.col("digest").alias("a"), F.col("head.digest").alias("b"))
     pairs = shared_copy(pairs.distinct(), "near-pairs")
     roots = connect(_confirmed(pairs, _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct(), classes, docs)))
     placed = met.where("size > 2").join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    mixed = _apart(placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high"))
     apart = shared_copy(placed.join(mixed, "bucket", "left_semi").select("digest", "root").distinct(), "near-apart")
     sets = _sets_of(apart.select("digest"), classes, docs)
     roots = connect(roots.union(_confirmed(_possible_links(apart, sets), sets)))
     placed = classes.select("digest", "first_id").join(roots.toDF("digest", "root"), "digest", "left").withColumn("root", F.coalesce("root", "digest"))
-    named = placed.join(placed.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("digest", "component_id")
+    named = placed.join(_apart(placed.groupBy("root").agg(F.min("first_id").alias("component_id"))), "root").select("digest", "component_id")
     found = signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
