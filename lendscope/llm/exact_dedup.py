@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from .common import WHITE_SPACE, shared_copy, text_or_empty
 
 #: A text with more copies than this is sorted in several parts of about as many rows.
-TOGETHER = 10_000
+TOGETHER = 500
 
 
 def content_digest(content: str) -> Column:

@@ -25,7 +25,7 @@ def odd_texts():
     return [*rows, (999, "long " * 30_000)]
 
 
-@pytest.mark.parametrize("together,digest", [(10_000, True), (3, True), (3, False), (10_000, False)])
+@pytest.mark.parametrize("together,digest", [(500, True), (3, True), (3, False), (500, False)])
 def test_exact_copies(texts, monkeypatch, together, digest):
     monkeypatch.setattr(exact_dedup, "TOGETHER", together)
     if not digest:  # all texts share one digest, so only their content can tell them apart
