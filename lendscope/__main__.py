@@ -2,6 +2,7 @@
 
     python -m lendscope refresh --tables /data/lending --as-of 2026-04-25 [--resume]
     python -m lendscope run kpi_summary --tables /data/lending --out /data/reports/kpi
+    python -m lendscope rebuild --marts /data/marts --out /data/reports
     python -m lendscope report penetration --marts /data/marts --out /data/reports/penetration [--site MX]
 
 Cluster settings (master, shuffle partitions, output and checkpoint
@@ -36,6 +37,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     for name in reports.FILTERS:
         p.add_argument(f"--{name.replace('_', '-')}", help=f"only this {name.replace('_', ' ')} (default: all)")
+    b = sub.add_parser("rebuild", help="compute and publish every report from the published marts' snapshots")
+    b.add_argument("--marts", help="folder of published marts (default: the session's output folder)")
+    b.add_argument("--out", help="folder for the reports (default: the session's output folder)")
     j = sub.add_parser("run", help="run one job and write its result as Parquet")
     j.add_argument("job")
     j.add_argument("--tables", required=True)
@@ -55,6 +59,9 @@ def main(argv: list[str] | None = None) -> None:
         published = {m: sinks.PublishedMart(spark, folder, m, MARTS[m]).read() for m in needs}
         chosen = {f: getattr(args, f) for f in reports.FILTERS}
         reports.report(args.name, published, DEFAULT, **chosen).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "rebuild":
+        root = sinks.output_root(spark)
+        refresh.rebuild_reports(spark, args.marts or f"{root}/marts", args.out or f"{root}/reports", DEFAULT).show(100, truncate=False)
     else:
         job = getattr(jobs, args.job, None)
         if job is None or args.job.startswith("_"):

@@ -3,6 +3,7 @@
 from .operators import funnel_sql as f
 from .operators import portfolio_sql as p
 from .plans import filter_reports_sql as fr
+from .plans import habits_sql as h
 from .plans import marts_sql as m
 from .plans import outcomes_sql as o
 from .plans import quality_sql as q
@@ -70,6 +71,10 @@ DUCKDB_SQL: dict[str, str] = {
     "credit_attribution_audit": o.CREDIT_ATTRIBUTION_AUDIT_SQL,
     "mart_restatement": o.MART_RESTATEMENT_SQL,
     "card_incremental_lift": o.CARD_INCREMENTAL_LIFT_SQL,
+    "click_rate_by_exposure": h.CLICK_RATE_BY_EXPOSURE_SQL,
+    "repeat_borrowing": h.REPEAT_BORROWING_SQL,
+    "conversion_change_drivers": h.CONVERSION_CHANGE_DRIVERS_SQL,
+    "input_volume_check": q.INPUT_VOLUME_CHECK_SQL,
     "cohort_filter_report": fr.COHORT_FILTER_REPORT_SQL,
     "monthly_filter_report": fr.MONTHLY_FILTER_REPORT_SQL,
     "cvr_by_segment": fr.CVR_BY_SEGMENT_SQL,

@@ -18,6 +18,7 @@ from .operators import portfolio as pf
 from .plans import approx as ax
 from .plans import attribution as at
 from .plans import filter_reports as fr
+from .plans import habits as hb
 from .plans import marts
 from .plans import outcomes as oc
 from .plans import propensity as pr
@@ -38,9 +39,12 @@ def _t(spark: SparkSession, root: str) -> Tables:
 
 def _publish(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Compute a mart, publish it (new table version plus JSON snapshot) and return the published rows."""
-    mart = sinks.PublishedMart(spark, f"{sinks.output_root(spark)}/marts", name, MARTS[name])
-    commit = mart.publish(rf.MART_BUILDERS[name](_t(spark, root), DEFAULT), DEFAULT.as_of, source=root)
-    return mart.read(commit)
+    mart = _mart(spark, name)
+    return mart.read(mart.publish(rf.MART_BUILDERS[name](_t(spark, root), DEFAULT), DEFAULT.as_of, source=root))
+
+
+def _mart(spark: SparkSession, name: str) -> sinks.PublishedMart:
+    return sinks.PublishedMart(spark, f"{sinks.output_root(spark)}/marts", name, MARTS[name])
 
 
 def funnel_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -384,6 +388,21 @@ def card_incremental_lift(spark: SparkSession, root: str) -> DataFrame:
     return at.card_incremental_lift(_t(spark, root), DEFAULT)
 
 
+def click_rate_by_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Click rates by how many days a seller had seen the card."""
+    return hb.click_rate_by_exposure(_t(spark, root), DEFAULT)
+
+
+def repeat_borrowing(spark: SparkSession, root: str) -> DataFrame:
+    """How many first-time borrowers come back, by months since their first loan."""
+    return hb.repeat_borrowing(_t(spark, root), DEFAULT)
+
+
+def conversion_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What changed conversion from month to month: the mix of offers or their own conversion."""
+    return hb.conversion_change_drivers(_cohort(spark, root))
+
+
 def term_offer_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Term-loan offers that the penetration base misses for lack of a debt snapshot."""
     return pf.term_offer_coverage(_t(spark, root), DEFAULT)
@@ -401,6 +420,13 @@ def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return rf.refresh(spark, root, f"{sinks.output_root(spark)}/marts", DEFAULT)
 
 
+def rebuild_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the marts, then rebuild and publish every report from their snapshots alone."""
+    out = sinks.output_root(spark)
+    rf.refresh(spark, root, f"{out}/marts", DEFAULT)
+    return rf.rebuild_reports(spark, f"{out}/marts", f"{out}/reports", DEFAULT)
+
+
 def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
     """A refresh stopped after two marts and restarted: completed marts are kept, the rest redone."""
     return rf.refresh_with_restart(spark, root, _fresh_folder(spark, "restart"), DEFAULT, stop_before=2)
@@ -408,16 +434,16 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_snapshot_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the monthly funnel as a JSON snapshot and read it back with the declared schema."""
-    path = sinks.write_snapshot(_monthly(spark, root), _fresh_folder(spark, "snapshots"))
-    return sinks.read_snapshot(spark, path, MARTS["funnel_monthly"])
+    commit = _mart(spark, "funnel_monthly").publish(_monthly(spark, root), DEFAULT.as_of, source=root)
+    return sinks.read_snapshot(spark, commit.snapshot, MARTS["funnel_monthly"])
 
 
 def export_funnel_table(spark: SparkSession, root: str) -> DataFrame:
     """Flat CSV export of the cohort funnel (header, mart column order, NULL blank), read back as text."""
     cohort = _cohort(spark, root)
     keys = ["site", "month", "product", "segment", "stage", "path", "first_credit_flag", "entity_type"]
-    path = sinks.export_table(cohort, _fresh_folder(spark, "exports"), order_by=keys)
-    return sinks.read_export(spark, path, cohort.columns)
+    export = sinks.PublishedExport(spark, f"{sinks.output_root(spark)}/exports", "funnel_cohort", cohort.schema)
+    return export.read(export.publish(cohort, DEFAULT.as_of, root, order_by=keys))
 
 
 def mart_json_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -445,6 +471,11 @@ def input_promise_check(spark: SparkSession, root: str) -> DataFrame:
     return ql.input_promise_check(spark, root)
 
 
+def input_volume_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per input, site and day, and whether they are unusually few."""
+    return ql.input_volume_check(_t(spark, root), DEFAULT)
+
+
 def event_lateness_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per site and event day: events, events more than a day late, largest delay in hours."""
     return ql.event_lateness_daily(_t(spark, root).page_events)

@@ -215,8 +215,8 @@ def offer_totals(t: Tables, cfg: RunConfig) -> DataFrame:
     )
 
 
-def loan_originations(t: Tables, cfg: RunConfig) -> DataFrame:
-    """Distinct borrowers and originated USD of valid loans to eligible sellers; renewals count their extra amount."""
+def valid_loans(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Loans that count as lending, with their ``usd``; renewals count their extra amount."""
     loans = t.credits.where(
         F.col("site").isin(*cfg.sites)
         & in_window("created", cfg.start, cfg.as_of)
@@ -226,13 +226,19 @@ def loan_originations(t: Tables, cfg: RunConfig) -> DataFrame:
         & ~F.col("product_code").contains("REFI")
         & F.col("product").isNotNull()
         & (F.col("product") != "auto")
-    ).select("cust_id", "site", "created", "amt_usd", "renewed_credit_id", "extra_amt_lc")
-    elig = eligible_sellers(t.seller_months, cfg, match_site=False).select("cust_id", "site", "month_id")
-    loans = loans.withColumn("month_id", month_id("created")).join(elig, ["cust_id", "site", "month_id"], "left_semi")
+    ).select("cust_id", "site", "created", "amt_usd", "renewed_credit_id", "extra_amt_lc", "first_credit_flag")
     loans = convert_at_day(loans, t.fx_rates, F.col("extra_amt_lc"), F.col("site"), F.col("created"))
     usd = F.when(F.col("renewed_credit_id").isNotNull(), F.col("_usd")).otherwise(F.col("amt_usd"))
+    return loans.select("cust_id", "site", "created", "first_credit_flag", usd.alias("usd"))
+
+
+def loan_originations(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Distinct borrowers and originated USD of valid loans to eligible sellers."""
+    elig = eligible_sellers(t.seller_months, cfg, match_site=False).select("cust_id", "site", "month_id")
     return (
-        loans.withColumn("usd", usd)
+        valid_loans(t, cfg)
+        .withColumn("month_id", month_id("created"))
+        .join(elig, ["cust_id", "site", "month_id"], "left_semi")
         .groupBy("site", month_start("created").alias("month"))
         .agg(
             F.count_distinct("cust_id").alias("originated"),

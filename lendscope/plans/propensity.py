@@ -1,13 +1,13 @@
 """Conversion propensity: which eligible offered sellers are likely to take a credit.
 
 Each eligible latest offer becomes one training example, labelled by
-whether a credit was attributed to it.  Features are what the funnel knows
-about the offer: site, product, segment, new or returning borrower, entity
-type, offered amount, whether the seller saw the card and clicked the
-product's card, and the furthest application stage reached.  A logistic
-regression from Spark ML is fit on the earlier months (distributed
-gradient steps, no data on the driver) and every offer is scored; the
-latest month is held out for evaluation.
+whether a credit was attributed to it on or after the offer's day.
+Features are what was known when the offer was made: site, product,
+segment, new or returning borrower, entity type, offered amount, and the
+seller's card views, clicks, application steps and credits on earlier
+days.  A logistic regression from Spark ML is fit on the earlier months
+(distributed gradient steps, no data on the driver) and every offer is
+scored; the latest month is held out for evaluation.
 """
 
 from __future__ import annotations
@@ -18,46 +18,60 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
-from ..functions.columns import borrower_kind, cast_key
+from ..functions.columns import borrower_kind, cast_key, date_lit, in_window
 from ..operators import funnel as fn
+from ..operators.relational import union_all
 from ..sources.sinks import checkpoint_root
 from ..sources.tables import Tables
 from .marts import segment_label
 
 CATEGORIES = ["site", "product", "segment", "kind", "entity"]
+NUMBERS = ["log_amount", "view_days", "click_days", "product_click_days", "credit_days", "stage"]
 
 
-def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
-    """One row per eligible latest offer: features and the attributed-credit label."""
-    offers = fn.with_touch_flags(fn.eligible_offers(t.proposals, t.seller_months, cfg), t.page_events, t.card_clicks, cfg)
-    stages = fn.clicked_stages(t.nav_steps, t.page_events, t.card_clicks, cfg, monthly=False).select(
-        F.col("cust_id").alias("_uid"), "site", "product", F.col("stage").alias("_stage")
-    )
-    credited = (
-        fn.attributed_credits(t.credits, t.page_events, t.card_clicks, cfg)
-        .select("prop_id", "site")
-        .distinct()
-        .withColumn("label", F.lit(1.0))
-    )
-    # Days with a same-day view and click of the offer's product: in the offer's month and in the window.
-    touches = fn.same_day_audience(t.page_events, t.card_clicks, cfg).select(
-        F.col("user_id").alias("_uid"), "site", "product", F.trunc("day", "month").alias("_touch_month")
-    )
-    touch_counts = touches.groupBy("_uid", "site", "product").agg(
-        F.count(F.lit(1)).alias("_touch_days"), F.collect_set("_touch_month").alias("_touch_months")
+def seller_history(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Per user and site the days with card views, clicks, application steps and credits, as an array of ``what`` and ``day``.
+
+    Activity is cut to one entry per day before it is gathered, so an array has at most a few entries
+    for each day of the window, however active the user is.
+    """
+    product, stage = F.lit(None).cast("string").alias("product"), F.lit(None).cast("int").alias("stage")
+    steps = t.nav_steps.where(F.col("site").isin(*cfg.sites) & in_window("day", cfg.start, cfg.as_of))
+    credits = t.credits.where(F.col("site").isin(*cfg.sites) & (F.col("created") <= date_lit(cfg.as_of)))
+    days = union_all(
+        fn.card_views(t.page_events, cfg).select(F.col("user_id").alias("_uid"), "site", "day", F.lit("view").alias("what"), product, stage),
+        fn.product_clicks(t.card_clicks, cfg).select(cast_key("cust_id").alias("_uid"), "site", "day", F.lit("click").alias("what"), "product", stage),
+        steps.groupBy(F.col("cust_id").alias("_uid"), "site", "day").agg(F.max("stage").cast("int").alias("stage")).select(
+            "_uid", "site", "day", F.lit("step").alias("what"), product, "stage"
+        ),
+        credits.select(cast_key("cust_id").alias("_uid"), "site", F.col("created").alias("day")).distinct().select(
+            "_uid", "site", "day", F.lit("credit").alias("what"), product, stage
+        ),
     )
+    return days.groupBy("_uid", "site").agg(F.collect_list(F.struct("what", "day", "product", "stage")).alias("_history"))
+
+
+def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
+    """One row per eligible latest offer: what was known before the offer's day, and the attributed-credit label."""
+    credited = fn.attributed_credits(t.credits, t.page_events, t.card_clicks, cfg).groupBy("prop_id", "site").agg(F.max("created").alias("_credited"))
     kyc = t.kyc.select("cust_id", F.lower(F.trim("entity_type")).alias("entity"))
     df = (
-        offers.withColumn("_uid", cast_key("cust_id"))
-        .join(stages, ["_uid", "site", "product"], "left")
-        .join(touch_counts, ["_uid", "site", "product"], "left")
+        fn.eligible_offers(t.proposals, t.seller_months, cfg)
+        .withColumn("_uid", cast_key("cust_id"))
+        .join(seller_history(t, cfg), ["_uid", "site"], "left")
         .join(credited, ["prop_id", "site"], "left")
         .join(kyc, ["cust_id"], "left")
+        .withColumn("_before", F.filter("_history", lambda h: h["day"] < F.col("created")))
     )
+
+    def days(matches) -> Column:
+        return F.log1p(F.coalesce(F.array_size(F.filter("_before", matches)), F.lit(0)))
+
+    stage = F.array_max(F.transform("_before", lambda h: h["stage"]))
     return df.select(
         "prop_id",
         "cust_id",
@@ -68,12 +82,12 @@ def offer_features(t: Tables, cfg: RunConfig) -> DataFrame:
         F.coalesce(borrower_kind("user_status"), F.lit("unknown")).alias("kind"),
         F.coalesce("entity", F.lit("unknown")).alias("entity"),
         F.log1p(F.coalesce(F.col("amt_usd").cast("double"), F.lit(0.0))).alias("log_amount"),
-        F.col("viewed").cast("double").alias("viewed"),
-        F.col("clicked").cast("double").alias("clicked"),
-        F.coalesce(F.col("_stage"), F.lit(-1)).cast("double").alias("stage"),
-        F.log1p(F.coalesce("_touch_days", F.lit(0))).alias("touch_days"),
-        F.coalesce(F.array_contains("_touch_months", F.col("month")), F.lit(False)).cast("double").alias("touched_in_month"),
-        F.coalesce("label", F.lit(0.0)).alias("label"),
+        days(lambda h: h["what"] == "view").alias("view_days"),
+        days(lambda h: h["what"] == "click").alias("click_days"),
+        days(lambda h: h["product"] == F.col("product")).alias("product_click_days"),
+        days(lambda h: h["what"] == "credit").alias("credit_days"),
+        F.coalesce(stage, F.lit(-1)).cast("double").alias("stage"),
+        F.coalesce(F.col("_credited") >= F.col("created"), F.lit(False)).cast("double").alias("label"),
     )
 
 
@@ -81,7 +95,7 @@ def _estimator() -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES])
     assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORIES] + ["log_amount", "viewed", "clicked", "stage", "touch_days", "touched_in_month"],
+        inputCols=[f"{c}_oh" for c in CATEGORIES] + NUMBERS,
         outputCol="features",
     )
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

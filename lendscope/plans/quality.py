@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import is_one_json_value
+from ..config import RunConfig
+from ..functions.columns import date_lit, is_one_json_value
 from ..sources.schemas import INPUTS, PROMISES
-from ..sources.tables import scan_table
+from ..sources.tables import Tables, scan_table
 
 INGEST_SITES = ("BR", "MX", "AR", "CL", "CO")
 
@@ -149,6 +150,41 @@ def event_lateness_daily(page_events: DataFrame, late_after_hours: int = 24) ->
     )
 
 
+# --- volume -----------------------------------------------------------------------------------
+
+VOLUME_DAYS = {
+    "page_events": "day", "card_clicks": "day", "nav_steps": "day", "proposals": "created", "credits": "created",
+    "card_purchases": "op_ts", "fx_rates": "day",
+}
+
+
+def input_volume_check(t: Tables, cfg: RunConfig, weeks: int = 4) -> DataFrame:
+    """Rows per input, site and day beside the median of the same weekday in the weeks before; ``low`` below half of it.
+
+    Every day of the report window is listed, also where nothing arrived.  Each daily count is
+    handed on to the following weeks, so no count is joined with another.
+    """
+    counts = []
+    for name, day in VOLUME_DAYS.items():
+        df = t[name].select("*", F.to_date(day).alias("_day")).where(F.col("site").isin(*cfg.sites))
+        df = df.where(F.col("_day").between(F.date_sub(date_lit(cfg.start), 7 * weeks), date_lit(cfg.as_of)))
+        if name == "page_events":  # a redelivered event counts once
+            df = df.select("site", "_day", "event_id").distinct()
+        counts.append(df.groupBy(F.lit(name).alias("tbl"), "site", F.col("_day").alias("day")).agg(F.count(F.lit(1)).alias("n")))
+    later = F.explode(F.sequence(F.lit(0), F.lit(weeks)))
+    dealt = reduce(DataFrame.unionByName, counts).select("tbl", "site", "day", "n", later.alias("week"))
+    seen = dealt.groupBy("tbl", "site", F.date_add("day", F.col("week") * 7).alias("day")).agg(
+        *[F.sum(F.when(F.col("week") == w, F.col("n"))).alias(f"_{w}") for w in range(weeks + 1)]
+    )
+    names, sites = (F.explode(F.array(*[F.lit(v) for v in values])) for values in (VOLUME_DAYS, cfg.sites))
+    grid = t.spark.range(1).select(names.alias("tbl")).select("tbl", sites.alias("site"))
+    grid = grid.select("tbl", "site", F.explode(F.sequence(date_lit(cfg.start), date_lit(cfg.as_of))).alias("day"))
+    filled = grid.join(seen, ["tbl", "site", "day"], "left").na.fill(0)
+    earlier = F.array_sort(F.array(*[F.col(f"_{w}") for w in range(1, weeks + 1)]))
+    usual = (earlier[(weeks - 1) // 2] + earlier[weeks // 2]) / 2
+    return filled.select("tbl", "site", "day", F.col("_0").alias("rows"), usual.alias("usual"), (F.col("_0") * 2 < usual).alias("low"))
+
+
 # --- renewal chains ---------------------------------------------------------------------------
 
 

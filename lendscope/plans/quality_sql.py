@@ -65,3 +65,24 @@ INPUT_PROMISE_CHECK_SQL = "\nUNION ALL\n".join(
     if i == 0 else f"SELECT * FROM ({q}) x{i}"
     for i, q in enumerate(p for tbl, prom in PROMISES.items() for p in _promise_sql(tbl, prom))
 )
+
+_VOLUMES = " UNION ALL ".join(
+    f"SELECT '{table}' AS tbl, site, CAST({day} AS DATE) AS day, {count} AS n FROM {table} GROUP BY ALL"
+    for table, day, count in [
+        ("page_events", "day", "count(DISTINCT event_id)"), ("card_clicks", "day", "count(*)"), ("nav_steps", "day", "count(*)"),
+        ("proposals", "created", "count(*)"), ("credits", "created", "count(*)"), ("card_purchases", "op_ts", "count(*)"), ("fx_rates", "day", "count(*)"),
+    ]
+)
+_VOLUME = "coalesce((SELECT n FROM v WHERE v.tbl = g.tbl AND v.site = g.site AND v.day = g.day - {}), 0)"
+
+INPUT_VOLUME_CHECK_SQL = f"""
+WITH v AS MATERIALIZED ({_VOLUMES}),
+g AS (
+  SELECT tbl, site, CAST(day AS DATE) AS day
+  FROM (SELECT unnest(['page_events', 'card_clicks', 'nav_steps', 'proposals', 'credits', 'card_purchases', 'fx_rates']) AS tbl),
+       (SELECT unnest(['AR', 'BR', 'CL', 'MX']) AS site), (SELECT unnest(range(DATE '2026-01-21', DATE '2026-04-26', INTERVAL 1 DAY)) AS day)
+), r AS (
+  SELECT tbl, site, day, {_VOLUME.format(0)} AS rows, list_median([{", ".join(_VOLUME.format(7 * w) for w in (1, 2, 3, 4))}]) AS usual FROM g
+)
+SELECT tbl, site, day, rows, CAST(usual AS DOUBLE) AS usual, rows < usual / 2 AS low FROM r
+"""

@@ -28,9 +28,9 @@ from ..config import LINE_STAGE_PATHS, RunConfig
 from ..functions.columns import in_window
 from ..operators import funnel as fn
 from ..sources.schemas import MARTS
-from ..sources.sinks import PublishedMart, RunLog
+from ..sources.sinks import PublishedMart, RunLog, read_snapshot
 from ..sources.tables import Tables
-from . import marts
+from . import marts, reports
 
 MART_BUILDERS: dict[str, Callable[[Tables, RunConfig], DataFrame]] = {
     "funnel_monthly": marts.funnel_monthly,
@@ -122,6 +122,31 @@ def refresh(
     return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
+def rebuild_reports(spark: SparkSession, stored: str, out: str, cfg: RunConfig) -> DataFrame:
+    """Build every report from the marts' JSON snapshots under ``stored`` and publish it under ``out``; returns (report, rows).
+
+    No input table is read.  Each report's new version replaces the one before when it is complete.
+    Display text is left out, since it only renders another report.
+    """
+    snapshots = {}
+    for name in MART_BUILDERS:
+        commit = PublishedMart(spark, stored, name, MARTS[name]).latest()
+        if commit is None or not commit.snapshot:
+            raise FileNotFoundError(f"no snapshot of {name} under {stored}")
+        snapshots[name] = read_snapshot(spark, commit.snapshot, MARTS[name]).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = []
+    try:
+        for name in reports.REPORTS:
+            if name != "format_report":
+                rows = reports.report(name, snapshots, cfg)
+                table = PublishedMart(spark, out, name, rows.schema, part_col=None)
+                counts.append((name, table.publish(rows, cfg.as_of, source=stored, snapshot=False).rows))
+    finally:
+        for df in snapshots.values():
+            df.unpersist()
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
 def refresh_with_restart(spark: SparkSession, root: str, out: str, cfg: RunConfig, stop_before: int) -> DataFrame:
     """Run a refresh that is interrupted before mart ``stop_before``, then restart it to completion."""
     try:

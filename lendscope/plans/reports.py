@@ -24,6 +24,7 @@ from ..config import SEGMENT_LABELS, RunConfig
 from ..functions.columns import borrower_kind, contains_any, month_name, percent, ratio
 from ..operators.relational import explode_structs
 from .filter_reports import cohort_filter_report, monthly_filter_report
+from .marts import offer_conversion_summary
 
 
 def _z(c: str | Column) -> Column:
@@ -600,6 +601,7 @@ def format_report(kpis: DataFrame) -> DataFrame:
 
 # Which marts each report reads, and how it is computed from them.
 REPORTS = {
+    "offer_conversion_summary": (("funnel_monthly",), lambda m, cfg: offer_conversion_summary(m["funnel_monthly"])),
     "kpi_summary": (("funnel_cohort",), lambda m, cfg: kpi_summary(m["funnel_cohort"])),
     "summary_by_product_and_site": (("funnel_monthly",), lambda m, cfg: summary_by_product_and_site(m["funnel_monthly"])),
     "funnel_steps": (("funnel_monthly", "reach_monthly"), lambda m, cfg: funnel_steps(m["funnel_monthly"], m["reach_monthly"])),

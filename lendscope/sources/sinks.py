@@ -148,9 +148,12 @@ class Commit:
 
 
 class PublishedMart:
-    """A mart published under ``root/name`` as month folders of immutable versions plus a commit log."""
+    """A mart published under ``root/name`` as month folders of immutable versions plus a commit log.
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, part_col: str = "month"):
+    With ``part_col=None`` a version is a single folder, for small tables such as reports.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: T.StructType, part_col: str | None = "month"):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.name = name
@@ -208,6 +211,8 @@ class PublishedMart:
 
     def _months_written(self, version_dir: str) -> dict[str, int]:
         """Month folders of a freshly written version with their row counts (one small row per month)."""
+        if self.part_col is None:
+            return {version_dir: self.spark.read.schema(self.schema).parquet(version_dir).count()}
         try:
             found = (
                 self.spark.read.schema(self.schema).parquet(version_dir).groupBy(self.part_col).count().collect()
@@ -242,7 +247,8 @@ class PublishedMart:
         data = df.select(*[f.name for f in self.schema.fields])
         if replace_from is not None:
             data = data.where(F.col(self.part_col) >= F.lit(replace_from))
-        data.write.mode("errorifexists").partitionBy(self.part_col).parquet(version)
+        writer = data.write.mode("errorifexists")
+        (writer.partitionBy(self.part_col) if self.part_col else writer).parquet(version)
         counts = self._months_written(version)
         if replace_from is not None:
             prev = self.latest()
@@ -268,6 +274,20 @@ class PublishedMart:
         record.write.mode("errorifexists").json(f"{self._log}/{row[0].strftime('%Y%m%dT%H%M%S%f')}-{c.run_id}")
 
 
+class PublishedExport(PublishedMart):
+    """A text export that each run replaces: readers follow the last complete one."""
+
+    def publish(self, df: DataFrame, as_of: dt.date, source: str, order_by: list[str] | None = None) -> Commit:
+        run_id = new_run_id(as_of)
+        path = export_table(df, f"{self.path}/{run_id}", order_by)
+        commit = Commit(run_id, as_of.isoformat(), source, 0, path, [], [])
+        self._append_commit(commit)
+        return commit
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        return read_export(self.spark, (commit or self.latest()).snapshot, self.schema.names)
+
+
 class RunLog(PublishedMart):
     """Starts and ends of runs that publish several marts, kept like a mart's commits."""
 

@@ -6,26 +6,43 @@ the declared input schemas.  Every streaming job ends in Spark's file sink,
 whose commit log makes output exactly-once: a query restarted from its
 checkpoint neither loses nor repeats rows.
 
-Lateness: events arrive at most 9 days after they happen, so watermarks
-trail the largest event time seen by ``LATENESS`` (9 days plus a day of
-margin).  Nothing that arrives within that bound is dropped, and
-deduplication state for older keys is evicted, so state stays bounded by
-about ten days of keys however long the stream runs.
+Lateness: events arrive at most 9 days after they happen, and files land at
+least once a week, in any order within it.  So watermarks trail the largest
+event time seen by ``LATENESS``, 17 days with a day of margin.  Nothing that
+arrives within that bound is dropped, wherever a micro-batch ends, and state
+stays bounded by about 17 days of keys however long the stream runs.  Rows
+that come even later are left out and counted in the run log (``run_log``).
+
+A hot user's rows are spread over ``SPREAD`` tasks, which drop most copies
+before the last step compares what is left of a key in one place.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ..config import RunConfig
 from ..functions.columns import cast_key, in_window, json_scalar, map_codes
 from ..sources.schemas import INPUTS
-from ..sources.sinks import PublishedMart
+from ..sources.sinks import Commit, PublishedMart
+
+LATENESS = "17 days"
+SPREAD = 32  # tasks that share the rows of one key in the first step of deduplication
+BATCH_BYTES = 8 << 30  # most that one micro-batch reads from a landing folder
 
-LATENESS = "10 days"
+RUNS = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("finished", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("late_rows", T.LongType()),
+    ]
+)
 
 
 def event_time(c) -> "F.Column":
@@ -33,35 +50,55 @@ def event_time(c) -> "F.Column":
     return (F.col(c) if isinstance(c, str) else c).cast("timestamp")
 
 
-def read_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A landing folder of Parquet files as a stream, oldest files first, with the table's declared schema."""
+def read_stream(spark: SparkSession, landing: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A landing folder of Parquet files as a stream, oldest files first, with the table's declared schema.
+
+    ``_part`` deals the rows of a file evenly into ``SPREAD`` parts, the same ones if a batch is read again.
+    """
     return (
         spark.readStream.schema(INPUTS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
+        .withColumn("_part", (F.col("_metadata.row_index") % SPREAD).cast("int"))
     )
 
 
-def run_available(df: DataFrame, sink: str, checkpoint: str, name: str | None = None) -> None:
-    """Process everything that has landed, appending to a Parquet sink, then stop.
+def run_available(spark: SparkSession, writer: DataStreamWriter, out: str, name: str) -> None:
+    """Process everything that has landed, then stop, and add the run to the log in ``out``.
 
-    The checkpoint records offsets and state, so the next run resumes where
-    this one stopped, and the sink's commit log keeps output exactly-once.
+    The checkpoint records offsets and state, so the next run resumes where this one stopped.
     """
-    writer = (
-        df.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query: StreamingQuery = writer.start()
-    query.awaitTermination()
+    checkpoint = f"{out}/_checkpoints/{name}"
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start()
+    batches = {}
+    done = False
+    while not done:
+        done = query.awaitTermination(10)  # only the last hundred batches are remembered, so look often
+        for p in query.recentProgress:
+            batches[p.batchId] = (p.numInputRows, sum(s.numRowsDroppedByWatermark for s in p.stateOperators))
     if query.exception() is not None:
         raise query.exception()
+    rows, late = (sum(b[i] for b in batches.values()) for i in (0, 1))
+    run = [(name, dt.datetime.now(dt.timezone.utc), rows, late)]
+    spark.createDataFrame(run, RUNS).coalesce(1).write.mode("append").json(f"{out}/_runs")
+
+
+def run_log(spark: SparkSession, out: str) -> DataFrame:
+    """Finished runs of the streams in ``out``: rows read, and rows left out because they came later than ``LATENESS``."""
+    return spark.read.schema(RUNS).json(f"{out}/_runs")
+
+
+def append_available(df: DataFrame, out: str, name: str) -> str:
+    """Append what has landed to the Parquet sink ``out/name``, each row exactly once, and return its path."""
+    sink = f"{out}/{name}"
+    run_available(df.sparkSession, df.writeStream.format("parquet").option("path", sink).outputMode("append"), out, name)
+    return sink
+
+
+def _once(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row for each of ``keys``, in two steps so that no task receives every row of a hot key."""
+    return df.dropDuplicatesWithinWatermark([*keys, "_part"]).dropDuplicatesWithinWatermark(keys).drop("_part")
 
 
 def dedup_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -82,11 +119,11 @@ def view_stream(events: DataFrame, cfg: RunConfig, lateness: str = LATENESS) ->
         & in_window("day", cfg.start, cfg.as_of)
         & (F.col("path") == cfg.view_path)
     ).where(json_scalar("payload", "$.component_id") == cfg.view_component)
-    return (
-        views.select(F.col("usr.user_id").alias("user_id"), "site", "day", event_time("ts").alias("ts"))
+    views = (
+        views.select(F.col("usr.user_id").alias("user_id"), "site", "day", event_time("ts").alias("ts"), "_part")
         .withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["user_id", "site", "day"])
     )
+    return _once(views, ["user_id", "site", "day"])
 
 
 def click_stream(clicks: DataFrame, cfg: RunConfig, lateness: str = LATENESS) -> DataFrame:
@@ -96,14 +133,10 @@ def click_stream(clicks: DataFrame, cfg: RunConfig, lateness: str = LATENESS) ->
         & in_window("day", cfg.start, cfg.as_of)
         & F.col("card_key").isin(*cfg.card_products.keys())
     )
-    return (
-        scoped.select(
-            "cust_id", "site", "day", map_codes("card_key", cfg.card_products).alias("product"),
-            event_time("day").alias("click_ts"),
-        )
-        .withWatermark("click_ts", lateness)
-        .dropDuplicatesWithinWatermark(["cust_id", "site", "day", "product"])
-    )
+    clicks = scoped.select(
+        "cust_id", "site", "day", map_codes("card_key", cfg.card_products).alias("product"), event_time("day").alias("click_ts"), "_part"
+    ).withWatermark("click_ts", lateness)
+    return _once(clicks, ["cust_id", "site", "day", "product"])
 
 
 def audience_stream(events: DataFrame, clicks: DataFrame, cfg: RunConfig, lateness: str = LATENESS) -> DataFrame:
@@ -156,10 +189,6 @@ def attribution_stream(
 # --- runnable streaming jobs --------------------------------------------------------------
 
 
-def _sink(out: str, name: str) -> tuple[str, str]:
-    return f"{out}/{name}", f"{out}/_checkpoints/{name}"
-
-
 VIEWER_COUNTS = T.StructType(
     [
         T.StructField("site", T.StringType()),
@@ -185,11 +214,17 @@ def _add_viewers(store: PublishedMart, cfg: RunConfig, tag: str):
         last = store.latest()
         if last is not None and last.run_id.startswith(f"{tag}-batch-") and last.run_id >= run_id:
             return
-        added = batch.groupBy("site", "day").agg(F.count(F.lit(1)).alias("viewers"))
-        first = added.agg(F.min(F.trunc("day", "month")).alias("m")).first()
-        if first is None or first.m is None:
+        # One row per site and day, read twice below: kept so that the batch itself is processed once.
+        added = batch.groupBy("site", "day").agg(F.count(F.lit(1)).alias("viewers")).persist()
+        try:
+            add(added, run_id, last)
+        finally:
+            added.unpersist()
+
+    def add(added: DataFrame, run_id: str, last: Commit | None) -> None:
+        since = added.agg(F.min(F.trunc("day", "month"))).first()[0]
+        if since is None:
             return
-        since = first.m
         current = store.read(last).where(F.col("month") >= F.lit(since)) if last else None
         parts = [added] if current is None else [current.select("site", "day", "viewers"), added]
         merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -210,16 +245,7 @@ def card_views_stream(spark: SparkSession, events_landing: str, out: str, cfg: R
     store = PublishedMart(spark, out, "card_viewers_daily", VIEWER_COUNTS)
     events = read_stream(spark, events_landing, "page_events")
     viewers = view_stream(events, cfg).select("user_id", "site", "day")
-    query = (
-        viewers.writeStream.foreachBatch(_add_viewers(store, cfg, "card_views_stream"))
-        .option("checkpointLocation", f"{out}/_checkpoints/card_viewers_daily")
-        .trigger(availableNow=True)
-        .queryName("card_views_stream")
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_available(spark, viewers.writeStream.foreachBatch(_add_viewers(store, cfg, "card_views_stream")), out, "card_viewers_daily")
     return store.read().select("site", "day", "viewers")
 
 
@@ -227,31 +253,24 @@ def same_day_audience_stream(
     spark: SparkSession, events_landing: str, clicks_landing: str, out: str, cfg: RunConfig
 ) -> DataFrame:
     """Same-day view-and-click audience appended once per (user, site, day, product)."""
-    sink, ckpt = _sink(out, "same_day_audience")
     events = read_stream(spark, events_landing, "page_events")
     clicks = read_stream(spark, clicks_landing, "card_clicks")
     audience = audience_stream(events, clicks, cfg).select("user_id", "site", "day", "product")
-    run_available(audience, sink, ckpt, "same_day_audience_stream")
-    return spark.read.parquet(sink)
+    return spark.read.parquet(append_available(audience, out, "same_day_audience"))
 
 
 def attributed_credits_stream(
     spark: SparkSession, credits_landing: str, events_landing: str, clicks_landing: str, out: str, cfg: RunConfig
 ) -> DataFrame:
     """Credits attributed to same-day touches as credits and events land; each credit appended once."""
-    sink, ckpt = _sink(out, "attributed_credits")
     events = read_stream(spark, events_landing, "page_events")
     clicks = read_stream(spark, clicks_landing, "card_clicks")
     credits = read_stream(spark, credits_landing, "credits")
-    run_available(
-        attribution_stream(credits, audience_stream(events, clicks, cfg), cfg), sink, ckpt, "attributed_credits_stream"
-    )
-    return spark.read.parquet(sink)
+    attributed = attribution_stream(credits, audience_stream(events, clicks, cfg), cfg)
+    return spark.read.parquet(append_available(attributed, out, "attributed_credits"))
 
 
 def event_dedup_stream(spark: SparkSession, events_landing: str, out: str) -> DataFrame:
     """Every tracked event appended exactly once downstream, however often it was delivered."""
-    sink, ckpt = _sink(out, "events_once")
-    events = read_stream(spark, events_landing, "page_events")
-    run_available(dedup_events(events), sink, ckpt, "event_dedup_stream")
-    return spark.read.schema(INPUTS["page_events"]).parquet(sink)
+    events = read_stream(spark, events_landing, "page_events").drop("_part")
+    return spark.read.schema(INPUTS["page_events"]).parquet(append_available(dedup_events(events), out, "events_once"))

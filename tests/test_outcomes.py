@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from lendscope.config import DEFAULT
-from lendscope.plans import attribution, outcomes
+from lendscope.plans import attribution, outcomes, propensity
 from lendscope.sources.schemas import INPUTS, OFFER_OUTCOMES
 from lendscope.sources.tables import Tables
 from test_marts_cases import frame, seller, view
@@ -139,3 +139,38 @@ def test_counted_credits_cover_the_originations(spark):
     counted = Counter(r.outcome for r in jobs.credit_attribution_audit(spark, sf_dir("sf0.01")).collect())["counted"]
     originated = sum(r.originated for r in jobs.offer_conversion_summary(spark, sf_dir("sf0.01")).collect())
     assert 0 < originated <= counted
+
+
+def test_features_only_know_earlier_days(spark):
+    day = D(2026, 3, 10)
+    rows = dict(
+        proposals=[offer(1, 7, day)], seller_months=[seller(7, "AR", 202603)],
+        page_events=[view(1, "7", "AR", day - DAY), view(2, "7", "AR", day - 2 * DAY)], card_clicks=[click(7, day - DAY)],
+        nav_steps=[dict(cust_id="7", site="AR", day=day - DAY, stage=2, path="/lending/fixed/start")],
+        credits=[credit(1, 90, 7, day - 3 * DAY)],
+    )
+    before = propensity.offer_features(tables(spark, **rows), DEFAULT).first().asDict()
+    rows["page_events"] += [view(3 + i, "7", "AR", day + i * DAY) for i in range(4)]
+    rows["card_clicks"] += [click(7, day + i * DAY) for i in range(4)]
+    rows["nav_steps"].append(dict(cust_id="7", site="AR", day=day, stage=5, path="/lending/fixed/congrats"))
+    rows["credits"].append(credit(2, 1, 7, day + DAY))
+    after = propensity.offer_features(tables(spark, **rows), DEFAULT).first().asDict()
+    assert (before.pop("label"), after.pop("label")) == (0.0, 1.0)
+    assert before == after and before["stage"] == 2 and before["view_days"] > before["click_days"] == before["credit_days"] > 0
+
+
+def test_propensity_finds_who_borrows_in_a_later_month(spark):
+    """Sellers who saw the card the day before their offer borrow, others don't; April is held out."""
+    rows = {"proposals": [], "credits": [], "page_events": [], "card_clicks": [], "seller_months": []}
+    for i in range(1, 61):
+        day = D(2026, 3 if i % 3 else 4, 10)
+        rows["proposals"].append(offer(i, i, day))
+        rows["seller_months"].append(seller(i, "AR", day.year * 100 + day.month))
+        rows["page_events"].append(view(i, str(i), "AR", day))
+        rows["card_clicks"].append(click(i, day))
+        if i % 2:
+            rows["page_events"].append(view(100 + i, str(i), "AR", day - DAY))
+            rows["credits"].append(credit(i, i, i, day + DAY))
+    april = propensity.conversion_propensity(tables(spark, **rows), DEFAULT).where("NOT in_training").collect()
+    assert len(april) == 20
+    assert min(r.score for r in april if r.originated) > max(r.score for r in april if not r.originated)

@@ -39,6 +39,7 @@ WAVE2_EVENTS = [
     ev(6, "15", "CL", T(2026, 3, 4, 12), delay_h=8 * 24),  # arrives eight days late
     ev(7, "12", "BR", T(2026, 3, 12, 9)),
     ev(1, "11", "AR", T(2026, 3, 1, 10)),  # another redelivery, much later
+    *[ev(100 + i, "11", "AR", T(2026, 3, 12, 10)) for i in range(200)],  # a hot account
 ]
 CLICKS1 = [(11, "AR", D(2026, 3, 1), "FIXED_TERM"), (12, "BR", D(2026, 3, 3), "SALES_SHARE"),
            (11, "AR", D(2026, 3, 1), "FIXED_TERM"), (11, "AR", D(2026, 3, 1), "QUICK_CASH")]
@@ -103,7 +104,7 @@ def test_streams_match_batch_after_restart(spark, landing):
     same_rows(spark_pdf(credits), spark_pdf(expected_credits))
     # 2 falls six days after its touch; 6 comes before its touch.
     assert sorted(r.credit_id for r in credits.collect()) == [1, 3, 4, 5]
-    assert once.count() == events.select("event_id").distinct().count() == 7
+    assert once.count() == events.select("event_id").distinct().count() == 207
 
 
 def test_replayed_batch_does_not_double_count(spark):
@@ -137,3 +138,16 @@ def test_batch_retried_after_a_failed_commit_still_applies(spark, monkeypatch):
     monkeypatch.undo()
     apply(batch, 0)
     assert [(r.site, r.viewers) for r in store.read().collect()] == [("AR", 1)]
+
+
+def test_rows_beyond_the_lateness_are_counted(spark, landing):
+    base, drop = landing
+    out = tempfile.mkdtemp(prefix="lendscope-stream-out-")
+    events = os.path.join(base, "page_events")
+    drop("page_events", 1, [ev(1, "11", "AR", T(2026, 4, 1, 10))])
+    sp.event_dedup_stream(spark, events, out)
+    # nine days late is fine, forty are too many
+    drop("page_events", 2, [ev(2, "12", "AR", T(2026, 3, 23, 10)), ev(3, "12", "AR", T(2026, 2, 20, 10))])
+    once = sp.event_dedup_stream(spark, events, out)
+    assert sorted(r.event_id for r in once.collect()) == [1, 2]
+    assert sorted((r.rows, r.late_rows) for r in sp.run_log(spark, out).collect()) == [(1, 0), (2, 1)]
