@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,9 @@ MART_BUILDERS: dict[str, Callable[[Tables, RunConfig], DataFrame]] = {
 }
 
 
+REPORTS_AT_ONCE = 6
+
+
 class RefreshInterrupted(RuntimeError):
     """Raised when a refresh is told to stop before a mart (used to exercise restarts)."""
 
@@ -134,13 +138,16 @@ def rebuild_reports(spark: SparkSession, stored: str, out: str, cfg: RunConfig)
         if commit is None or not commit.snapshot:
             raise FileNotFoundError(f"no snapshot of {name} under {stored}")
         snapshots[name] = read_snapshot(spark, commit.snapshot, MARTS[name]).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = []
+
+    def build(name: str) -> tuple[str, int]:
+        rows = reports.report(name, snapshots, cfg)
+        table = PublishedMart(spark, out, name, rows.schema, part_col=None)
+        return name, table.publish(rows, cfg.as_of, source=stored, snapshot=False).rows
+
     try:
-        for name in reports.REPORTS:
-            if name != "format_report":
-                rows = reports.report(name, snapshots, cfg)
-                table = PublishedMart(spark, out, name, rows.schema, part_col=None)
-                counts.append((name, table.publish(rows, cfg.as_of, source=stored, snapshot=False).rows))
+        # The reports are small and don't depend on each other, so several share the cluster.
+        with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+            counts = list(pool.map(build, [name for name in reports.REPORTS if name != "format_report"]))
     finally:
         for df in snapshots.values():
             df.unpersist()

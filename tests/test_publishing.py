@@ -165,3 +165,30 @@ def test_export_keeps_white_space(spark):
     df = spark.createDataFrame([("NEW ",), (" x",)], "s string")
     back = sinks.read_export(spark, sinks.export_table(df, os.path.join(_out(), "x")), ["s"])
     assert sorted(r.s for r in back.collect()) == [" x", "NEW "]
+
+
+def test_rebuilt_reports_replace_the_earlier_ones(spark):
+    """The marts hold a few rows made up for the test; no input table exists."""
+    from lendscope.plans import reports
+
+    stored, out = _out(), _out()
+    with pytest.raises(FileNotFoundError):
+        refresh.rebuild_reports(spark, stored, out, DEFAULT)
+    day, live = dt.date(2026, 3, 1), {}
+    known = dict(site="AR", month=day, product="fixed", segment="2.SMB", stage=5, offered=4, originated=2, views=3, clicks=2, views_all=3)
+    for name, schema in MARTS.items():
+        live[name] = spark.createDataFrame([tuple(known.get(c) for c in schema.names)], schema)
+        sinks.PublishedMart(spark, stored, name, schema).publish(live[name], DEFAULT.as_of, "made up")
+    first = {r.report: r.rows for r in refresh.rebuild_reports(spark, stored, out, DEFAULT).collect()}
+    assert set(first) == set(reports.REPORTS) - {"format_report"}
+    expected = reports.kpi_summary(live["funnel_cohort"])
+    table = sinks.PublishedMart(spark, out, "kpi_summary", expected.schema, part_col=None)
+    assert table.read().collect() == expected.collect() and first["kpi_summary"] == 1
+
+
+def test_an_export_is_replaced_when_complete(spark):
+    export = sinks.PublishedExport(spark, _out(), "x", MARTS["reach_monthly"])
+    for site in ("AR", "BR"):
+        rows = spark.createDataFrame([(site, dt.date(2026, 3, 1), "fixed", 1, 1, 1)], MARTS["reach_monthly"])
+        export.publish(rows, DEFAULT.as_of, "made up")
+    assert [r.site for r in export.read().collect()] == ["BR"]
