@@ -74,6 +74,11 @@ def json_scalar(c: str | Column, path: str) -> Column:
     return F.when(is_one_json_value(c), F.get_json_object(col(c), path))
 
 
+def json_scalar_is(c: str | Column, path: str, value: str) -> Column:
+    """Whether ``json_scalar`` gives ``value``; only texts that match are checked for being one whole document."""
+    return (F.get_json_object(col(c), path) == value) & is_one_json_value(c)
+
+
 def normalize_code(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 

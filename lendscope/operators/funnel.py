@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import APPLICATION_PAGES, HUB_PATHS, HUB_PRODUCTS, LINE_STAGE_PATHS, RunConfig
-from ..functions.columns import cast_key, in_window, json_scalar, map_codes, month_id, month_start
+from ..functions.columns import cast_key, in_window, json_scalar_is, map_codes, month_id, month_start
 from .relational import join_band, join_flag, top1, union_all
 
 
@@ -83,7 +83,7 @@ def card_views(page_events: DataFrame, cfg: RunConfig) -> DataFrame:
             & in_window("day", cfg.start, cfg.as_of)
             & (F.col("path") == cfg.view_path)
         )
-        .where(json_scalar("payload", "$.component_id") == cfg.view_component)
+        .where(json_scalar_is("payload", "$.component_id", cfg.view_component))
         .select(F.col("usr.user_id").alias("user_id"), "site", "day")
         .distinct()
     )
@@ -155,7 +155,7 @@ def _line_events(page_events: DataFrame, cfg: RunConfig) -> DataFrame:
             & in_window("day", cfg.start, cfg.as_of)
             & F.col("path").isin(*LINE_STAGE_PATHS.keys())
         )
-        .where(json_scalar("payload", "$.credit_line.product") == cfg.line_payload_product)
+        .where(json_scalar_is("payload", "$.credit_line.product", cfg.line_payload_product))
         .select(
             F.col("usr.user_id").alias("user_id"),
             "site",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import RunConfig
 from ..functions.columns import date_lit, is_one_json_value
@@ -29,6 +30,28 @@ def _invalid_reason(sites=INGEST_SITES):
     )
 
 
+def checked_events(raw: DataFrame, days: int = 200) -> DataFrame:
+    """Raw events with the ``reason`` why they are invalid (NULL: valid), and of valid ones one per event_id.
+
+    Redelivered copies are identical and so share their day.  The events are partitioned by day and
+    part of a day, which both finds the copies and keeps files few when the rows are written by day.
+    A log of about ``days`` days has as many such parts as ``spark.sql.shuffle.partitions``, so with more
+    partitions each day is spread over more tasks.  Every invalid row is kept.
+    """
+    parts = max(1, int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")) // days)
+    tagged = raw.withColumn("reason", _invalid_reason())
+    # invalid rows may lack an event_id, so their place depends on when they arrived
+    place = F.when(F.col("reason").isNull(), F.xxhash64("event_id")).otherwise(F.xxhash64("received_ts", "ts", "usr"))
+    placed = tagged.withColumn("_part", F.pmod(place, F.lit(parts))).repartition("day", "_part")
+    copies = Window.partitionBy("day", "_part", "event_id", "reason").orderBy("received_ts")
+    once = placed.withColumn("_copy", F.row_number().over(copies)).where(F.col("reason").isNotNull() | (F.col("_copy") == 1))
+    return once.drop("_part", "_copy")
+
+
+def _flat(valid: DataFrame) -> DataFrame:
+    return valid.select("event_id", F.col("usr.user_id").alias("user_id"), "site", "day", "ts", "received_ts", "path", "payload")
+
+
 def validate_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw events into (clean, quarantine).
 
@@ -36,96 +59,64 @@ def validate_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     with ``user_id`` flattened out of ``usr``.  Quarantine: every invalid row
     with its reason.  Late rows are kept; nothing is dropped silently.
     """
-    tagged = raw.withColumn("reason", _invalid_reason())
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    clean = (
-        tagged.where(F.col("reason").isNull())
-        .select(
-            "event_id",
-            F.col("usr.user_id").alias("user_id"),
-            "site",
-            "day",
-            "ts",
-            "received_ts",
-            "path",
-            "payload",
-        )
-        .dropDuplicates(["event_id"])
-    )
-    return clean, quarantine
+    checked = checked_events(raw)
+    return _flat(checked.where(F.col("reason").isNull())), checked.where(F.col("reason").isNotNull())
 
 
 def ingest_page_events(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Validate, quarantine and deduplicate the tracking stream; clean events land partitioned by day."""
-    raw = scan_table(spark, root, "page_events")
-    clean, quarantine = validate_events(raw)
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    # Range-partition on (day, event_id) before writing day folders: each task
-    # writes a contiguous slice, so files stay few and large, and a heavy day
-    # is spread over several tasks instead of one.
-    clean.repartitionByRange("day", "event_id").write.mode("errorifexists").partitionBy("day").parquet(
-        f"{out}/events"
-    )
-    schema = INPUTS["page_events"]
-    back = spark.read.parquet(f"{out}/events")
-    return back.select(
-        F.col("event_id").cast(schema["event_id"].dataType),
-        "user_id",
-        "site",
-        F.col("day").cast("date"),
-        "ts",
-        "received_ts",
-        "path",
-        "payload",
-    )
+    """Validate, quarantine and deduplicate the tracking stream; returns the clean events.
+
+    One pass over the raw events writes both kinds under ``out``: ``kind=clean`` and ``kind=quarantine``,
+    each partitioned by day.
+    """
+    checked = checked_events(scan_table(spark, root, "page_events"))
+    kind = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("kind", kind).write.mode("errorifexists").partitionBy("kind", "day").parquet(out)
+    stored = T.StructType([*INPUTS["page_events"], T.StructField("kind", T.StringType())])
+    return _flat(spark.read.schema(stored).parquet(out).where("kind = 'clean'"))
 
 
 # --- promise checks -----------------------------------------------------------------------
 
 
-def _row(tbl: str, promise: str, violations) -> DataFrame:
-    return violations.select(F.lit(tbl).alias("tbl"), F.lit(promise).alias("promise"), "violations")
-
-
-def promise_violations(df: DataFrame, tbl: str, promise: dict) -> list[DataFrame]:
-    """One single-row frame (tbl, promise, violations) per promise of one table."""
-    out = []
-    filled = promise.get("filled", [])
-    if filled:
-        nulls = df.agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c) for c in filled])
-        for c in filled:
-            out.append(_row(tbl, f"filled:{c}", nulls.select(F.col(c).cast("long").alias("violations"))))
-    first = df.columns[0]
-    if promise.get("unique"):
-        dup = (
-            df.where(F.col(first).isNotNull())
-            .groupBy(first)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where("n > 1")
-            .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations"))
+def _row_hashes(df: DataFrame) -> list[Column]:
+    """Two independent hashes that differ for different rows; NULLs are marked, since hashes skip them."""
+    values = [F.to_json(f.name) if isinstance(f.dataType, T.StructType) else F.col(f.name) for f in df.schema]
+    values += [F.col(c).isNull() for c in df.columns]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+
+
+def promise_violations(df: DataFrame, tbl: str, promise: dict) -> DataFrame:
+    """Rows ``tbl, promise, violations``, one per promise of the table, from one scan of it.
+
+    Only the columns under ``alike`` and hashes of the rows are shuffled, first by row, then by those
+    columns: copies are counted before they meet, so a key that repeats very often is no single task's work.
+    A ``unique`` first column is also the table's ``alike`` column.  Rows with NULL there are neither
+    repeated keys nor different versions of one another.
+    """
+    filled, alike = promise["filled"], promise["alike"]
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in filled]
+    found = {f"filled:{c}": F.sum(f"_null_{c}") for c in filled}
+    if not alike:
+        counts = df.agg(*nulls)
+    else:
+        known = reduce(Column.__and__, [F.col(c).isNotNull() for c in alike])
+        rows = df.groupBy(*alike, *_row_hashes(df)).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
+        counts = rows.groupBy(*alike).agg(
+            F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_kinds"), *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in filled]
         )
-        out.append(_row(tbl, "unique", dup))
-    alike = promise.get("alike", [])
-    if promise.get("once") or alike:
-        # One shuffle of whole rows serves both checks: copies per distinct row.
-        rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        if promise.get("once"):
-            extra = rows.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("violations"))
-            out.append(_row(tbl, "once", extra))
-        if alike:
-            groups = rows.groupBy(*alike).agg(F.count(F.lit(1)).alias("_variants"), F.sum("_n").alias("_rows"))
-            bad = groups.where("_variants > 1").agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations"))
-            out.append(_row(tbl, "alike", bad))
-    return out
-
-
-def input_promise_check(spark: SparkSession, root: str, promises: dict | None = None) -> DataFrame:
+        if promise["unique"]:
+            found["unique"] = F.sum(F.when(known & (F.col("_rows") > 1), F.col("_rows")))
+        if promise["once"]:
+            found["once"] = F.sum(F.col("_rows") - F.col("_kinds"))
+        found["alike"] = F.sum(F.when(known & (F.col("_kinds") > 1), F.col("_rows")))
+    pairs = [F.struct(F.lit(name).alias("promise"), F.coalesce(n, F.lit(0)).cast("long").alias("violations")) for name, n in found.items()]
+    return counts.agg(F.array(*pairs).alias("found")).select(F.lit(tbl).alias("tbl"), F.inline("found"))
+
+
+def input_promise_check(spark: SparkSession, root: str) -> DataFrame:
     """Rows violating each declared promise, per input table and promise (0 on conforming data)."""
-    promises = promises or PROMISES
-    frames = []
-    for tbl, promise in promises.items():
-        frames += promise_violations(scan_table(spark, root, tbl), tbl, promise)
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(DataFrame.unionByName, [promise_violations(scan_table(spark, root, tbl), tbl, p) for tbl, p in PROMISES.items()])
 
 
 # --- lateness ---------------------------------------------------------------------------------

@@ -52,10 +52,10 @@ def _promise_sql(tbl: str, promise: dict) -> list[str]:
         parts.append(f"SELECT '{tbl}', 'once', (SELECT count(*) FROM {tbl}) - (SELECT count(*) FROM (SELECT DISTINCT {cols} FROM {tbl}) d)")
     alike = promise.get("alike", [])
     if alike:
-        keys = ", ".join(alike)
+        keys, known = ", ".join(alike), " AND ".join(f"{c} IS NOT NULL" for c in alike)
         parts.append(
             f"SELECT '{tbl}', 'alike', coalesce(sum(n), 0) FROM (SELECT {keys}, count(*) AS n, "
-            f"count(DISTINCT ({cols})) AS v FROM {tbl} GROUP BY {keys} HAVING v > 1) d"
+            f"count(DISTINCT ({cols})) AS v FROM {tbl} WHERE {known} GROUP BY {keys} HAVING v > 1) d"
         )
     return parts
 

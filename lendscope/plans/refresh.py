@@ -18,6 +18,7 @@ which is how a restarted run finishes without redoing completed work.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import LINE_STAGE_PATHS, RunConfig
-from ..functions.columns import in_window
+from ..functions.columns import in_window, json_scalar_is
 from ..operators import funnel as fn
 from ..sources.schemas import MARTS
 from ..sources.sinks import PublishedMart, RunLog, read_snapshot
@@ -53,17 +54,22 @@ def scoped_activity(t: Tables, cfg: RunConfig) -> dict[str, DataFrame]:
 
     The event log is by far the largest input; only card views and credit-line
     steps inside the window matter to the marts, so one scan keeps those rows
-    and the columns the operators read.  Clicks and navigation steps are
+    and the columns the operators read.  Payloads hold up to several kilobytes, of which
+    the marts use one code; they are replaced by that code alone.  Clicks and navigation steps are
     scoped the same way.  The operators re-apply their own filters, so
     results are identical to running them on the raw tables.
     """
     window = in_window("day", cfg.start, cfg.as_of)
+    view = (F.col("path") == cfg.view_path) & json_scalar_is("payload", "$.component_id", cfg.view_component)
+    step = F.col("path").isin(*LINE_STAGE_PATHS) & json_scalar_is("payload", "$.credit_line.product", cfg.line_payload_product)
+    codes = {"component_id": cfg.view_component, "credit_line": {"product": cfg.line_payload_product}}
     events = t.page_events.where(
         F.col("usr.user_id").isNotNull()
         & F.col("site").isin(*cfg.sites)
         & window
         & F.col("path").isin(cfg.view_path, *LINE_STAGE_PATHS.keys())
-    ).select("usr", "site", "day", "path", "payload")
+    )
+    events = events.where(view | step).select("usr", "site", "day", "path", F.lit(json.dumps(codes)).alias("payload"))
     clicks = t.card_clicks.where(
         F.col("site").isin(*cfg.sites) & window & F.col("card_key").isin(*cfg.card_products.keys())
     )

@@ -110,7 +110,7 @@ PROMISES: dict[str, dict] = {
         "filled": ["amt_lc", "created", "cust_id", "prop_id", "site", "status"],
         "unique": True,
         "once": True,
-        "alike": [],
+        "alike": ["prop_id"],
     },
     "proposal_versions": {
         "filled": ["cust_id", "product_type", "prop_id", "site", "status", "valid_from"],
@@ -122,7 +122,7 @@ PROMISES: dict[str, dict] = {
         "filled": ["amt_lc", "created", "credit_id", "cust_id", "prop_id", "site"],
         "unique": True,
         "once": True,
-        "alike": [],
+        "alike": ["credit_id"],
     },
     "seller_months": {
         "filled": ["cust_id", "month_id", "site"],
@@ -130,7 +130,7 @@ PROMISES: dict[str, dict] = {
         "once": True,
         "alike": ["cust_id", "month_id", "site"],
     },
-    "kyc": {"filled": ["cust_id"], "unique": True, "once": True, "alike": []},
+    "kyc": {"filled": ["cust_id"], "unique": True, "once": True, "alike": ["cust_id"]},
     "fx_rates": {"filled": ["day", "rate", "site"], "unique": False, "once": True, "alike": ["day", "site"]},
     "debt_snapshots": {
         "filled": ["cust_id", "snapshot_ts"],
@@ -138,8 +138,8 @@ PROMISES: dict[str, dict] = {
         "once": False,
         "alike": ["cust_id", "snapshot_ts"],
     },
-    "card_accounts": {"filled": ["account_id", "cust_id", "site"], "unique": True, "once": True, "alike": []},
-    "card_purchases": {"filled": ["cust_id", "op_ts", "purchase_id"], "unique": True, "once": True, "alike": []},
+    "card_accounts": {"filled": ["account_id", "cust_id", "site"], "unique": True, "once": True, "alike": ["account_id"]},
+    "card_purchases": {"filled": ["cust_id", "op_ts", "purchase_id"], "unique": True, "once": True, "alike": ["purchase_id"]},
 }
 
 #: One row for each offer, see ``plans.outcomes``.

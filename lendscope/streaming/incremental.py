@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from ..config import RunConfig
-from ..functions.columns import cast_key, in_window, json_scalar, map_codes
+from ..functions.columns import cast_key, in_window, json_scalar_is, map_codes
 from ..sources.schemas import INPUTS
 from ..sources.sinks import Commit, PublishedMart
 
@@ -118,7 +118,7 @@ def view_stream(events: DataFrame, cfg: RunConfig, lateness: str = LATENESS) ->
         & F.col("site").isin(*cfg.sites)
         & in_window("day", cfg.start, cfg.as_of)
         & (F.col("path") == cfg.view_path)
-    ).where(json_scalar("payload", "$.component_id") == cfg.view_component)
+    ).where(json_scalar_is("payload", "$.component_id", cfg.view_component))
     views = (
         views.select(F.col("usr.user_id").alias("user_id"), "site", "day", event_time("ts").alias("ts"), "_part")
         .withWatermark("ts", lateness)

@@ -17,6 +17,20 @@ def test_json_with_text_after_the_object_has_no_scalars(spark):
     assert [read(t) for t in ('{"a":"b"}', '{"a":"b"} x', '{"a":"b"},{"a":"c"}', '{"a":"b', None)] == ["b", None, None, None, None]
 
 
+def test_json_comparison_equals_the_scalar(spark):
+    found = [value(spark, columns.json_scalar_is(F.lit(text), "$.a", "b")) for text in ('{"a":"b"}', '{"a":"c"}', '{"a":"b"} x', '{"a":"b', None)]
+    assert [bool(f) for f in found] == [True, False, False, False, False]
+
+
+def test_last_day_of_a_month(spark):
+    days = [dt.date(2024, 2, 1), dt.date(2025, 2, 28), None]
+    assert [value(spark, columns.month_end(F.lit(d).cast("date"))) for d in days] == [dt.date(2024, 2, 29), dt.date(2025, 2, 28), None]
+
+
+def test_labels_lose_their_rank(spark):
+    assert [value(spark, columns.strip_rank_prefix(F.lit(s))) for s in ("2.SMB", "10.BIG SELLERS", "SMB 2.0", None)] == ["SMB", "BIG SELLERS", "SMB 2.0", None]
+
+
 def test_clamped_share_keeps_null(spark):
     assert [value(spark, columns.round_clamp(F.lit(x).cast("double"))) for x in (None, 12.5, 130.0)] == [None, 13.0, 100.0]
 
