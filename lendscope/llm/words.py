@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words that a Python worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Words that a Python worker remembers before it starts afresh, and how many new ones it encodes at once.
+REMEMBERED, AT_ONCE = 500_000, 10_000
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -33,13 +33,22 @@ def portions(batch: pa.RecordBatch, size: int = 1 << 22) -> Iterator[pa.RecordBa
 
 
 class WordIds:
-    """Ids of texts; each new word is encoded once by ``encode``, as the bytes of 32-bit integers."""
+    """Ids of texts; each new word is encoded once by ``encode``, as the bytes of 32-bit integers.
+
+    A Python worker serves one stage after another, so only the instance in use remembers words.
+    """
+
+    _in_use: WordIds | None = None
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self.encode, self.known = encode, {}
 
     def look_up(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The stored ids of the different words, which of these stands at each place, and where each text begins and ends."""
+        if WordIds._in_use is not self:
+            if WordIds._in_use:
+                WordIds._in_use.known.clear()
+            WordIds._in_use = self
         split = split_words(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
@@ -47,7 +56,9 @@ class WordIds:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
                 new = words
-            self.known.update(zip(new, self.encode(new), strict=True))
+            for start in range(0, len(new), AT_ONCE):  # an encoder may need far more memory for a word than its ids take
+                part = new[start : start + AT_ONCE]
+                self.known.update(zip(part, self.encode(part), strict=True))
         return [self.known[w] for w in words], coded.indices.to_numpy(), split.offsets.to_numpy() - split.offsets[0].as_py()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,11 +5,12 @@ import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lendscope.llm import chat, fingerprints, main_text, packing, sentence_pieces
+from lendscope.llm import chat, fingerprints, main_text, packing, sentence_pieces, words
 
 ODD = [None, "", " ", "a", "  two  spaces\n\n\tand tabs ", "▁▁a ▁b", "<s> </s> <|endoftext|>", "a  <|endoftext|>\n\n<|endoftext|>b", "日本語 🙂 é̂", "a  b \n c", "x" * 3000, "word " * 9000]
 
@@ -159,3 +160,19 @@ def test_packing_places_every_id_once(texts):
 @pytest.mark.parametrize("operator", [lambda d: sentence_pieces.encode_texts(d, sentence_pieces.model_path()), lambda d: packing.pack_documents(d, packing.tokenizer_path())])
 def test_no_documents(texts, operator):
     assert operator(texts([])).count() == 0
+
+
+def test_new_words_are_encoded_in_parts_and_remembered_by_one_encoder_at_a_time(monkeypatch):
+    monkeypatch.setattr(words, "AT_ONCE", 7, raising=False)
+    asked = []
+
+    def encode(new):
+        asked.append(len(new))
+        return [np.array([int(w)], np.int32).tobytes() for w in new]
+
+    first, second, texts = words.WordIds(encode), words.WordIds(encode), pa.array([" ".join(map(str, range(50))), "3 4"])
+    for ids in (first, second, first):
+        found, ends = ids(texts)
+        assert found.tolist() == [*range(50), 3, 4]
+        assert ends.tolist() == [0, 50, 52]
+    assert max(asked) == 7 and first.known and not second.known
