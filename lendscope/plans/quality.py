@@ -78,6 +78,9 @@ def ingest_page_events(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 # --- promise checks -----------------------------------------------------------------------
 
+#: Rows that a task groups at once, which bounds its memory.
+ROWS_PER_TASK = 250_000
+
 
 def _row_hashes(df: DataFrame) -> list[Column]:
     """Two independent hashes that differ for different rows; NULLs are marked, since hashes skip them."""
@@ -87,24 +90,28 @@ def _row_hashes(df: DataFrame) -> list[Column]:
 
 
 def promise_violations(df: DataFrame, tbl: str, promise: dict) -> DataFrame:
-    """Rows ``tbl, promise, violations``, one per promise of the table, from one scan of it.
+    """Rows ``tbl, promise, violations``, one per promise of the table.
 
-    Only the columns under ``alike`` and hashes of the rows are shuffled, first by row, then by those
-    columns: copies are counted before they meet, so a key that repeats very often is no single task's work.
+    Only the columns under ``alike``, hashes of the rows and marks of their NULLs are shuffled, first spread by
+    row, then by those columns: different rows with one key are counted before they meet.  Nearly all
+    rows differ, so each is a group; there are as many tasks as leave each about ``ROWS_PER_TASK`` of them.
     A ``unique`` first column is also the table's ``alike`` column.  Rows with NULL there are neither
     repeated keys nor different versions of one another.
     """
     filled, alike = promise["filled"], promise["alike"]
-    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in filled]
     found = {f"filled:{c}": F.sum(f"_null_{c}") for c in filled}
     if not alike:
-        counts = df.agg(*nulls)
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in filled])
     else:
         known = reduce(Column.__and__, [F.col(c).isNotNull() for c in alike])
-        rows = df.groupBy(*alike, *_row_hashes(df)).agg(F.count(F.lit(1)).alias("_rows"), *nulls)
-        counts = rows.groupBy(*alike).agg(
-            F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_kinds"), *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in filled]
-        )
+        marks = reduce(Column.__add__, [F.col(c).isNull().cast("int") * (1 << i) for i, c in enumerate(filled)])
+        parts = 1 + df.count() // ROWS_PER_TASK
+        slim = df.select(*alike, *_row_hashes(df), marks.alias("_nulls")).withColumn("_spread", F.pmod("_hash1", F.lit(parts)))
+        rows = slim.repartition(parts, *alike, "_spread").groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("_rows"))
+        nulls = [F.sum(F.when(F.col("_nulls").bitwiseAND(1 << i) > 0, F.col("_rows"))).alias(f"_null_{c}") for i, c in enumerate(filled)]
+        some = rows.groupBy(*alike, "_spread").agg(F.count(F.lit(1)).alias("_kinds"), F.sum("_rows").alias("_rows"), *nulls).drop("_spread")
+        sums = [F.sum(c).alias(c) for c in some.columns if c not in alike]
+        counts = some.repartition(parts, *alike).groupBy(*alike).agg(*sums)
         if promise["unique"]:
             found["unique"] = F.sum(F.when(known & (F.col("_rows") > 1), F.col("_rows")))
         if promise["once"]:

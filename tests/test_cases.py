@@ -15,7 +15,7 @@ from lendscope.operators import funnel as fn
 from lendscope.operators import portfolio as pf
 from lendscope.operators import relational as rel
 from lendscope.plans import quality, reports
-from lendscope.sources.schemas import INPUTS, MARTS
+from lendscope.sources.schemas import INPUTS, MARTS, PROMISES
 
 D = dt.date
 
@@ -266,3 +266,21 @@ def test_kpi_local_currency_option(spark):
     assert (lc.offer_usd, lc.credit_usd, lc.ticket, lc.cvr) == (500.0, 300.0, 300.0, 50.0)
     with pytest.raises(ValueError):
         reports.kpi_summary(cohort, currency="eur")
+
+
+def test_promises_are_checked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 100)
+    events = [dict(event_id=i, site="AR", day=D(2026, 2, 1), path="/a") for i in range(500)]
+    events += events[:3]  # delivered again
+    events += [dict(event_id=7, site="AR", day=D(2026, 2, 1), path=f"/{i}") for i in range(300)]
+    events += [dict(site="AR", path=f"/{i}") for i in range(200)]
+    promise = PROMISES["page_events"] | {"unique": True, "once": True, "filled": ["day", "event_id", "path"]}
+    found = quality.promise_violations(frame(spark, "page_events", events), "page_events", promise)
+    assert {r.promise: r.violations for r in found.collect()} == {
+        "filled:day": 200, "filled:event_id": 200, "filled:path": 0, "unique": 301 + 6, "once": 3, "alike": 301,
+    }
+    # rows are dealt to tasks before any are grouped, since a group for each row of a large file fills a task's memory
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(dealt) == 2 and all(", 11)" in line for line in dealt)
+    assert "Aggregate" not in plan[plan.index(dealt[-1]) :]
