@@ -8,7 +8,8 @@ of them open.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -136,6 +137,35 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, end_id:
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(run, schema)
 
 
+def _encoder(library: Tokenizer, in_a_row: int = 100) -> Callable[[list[str]], Iterator[bytes]]:
+    """A function that gives the ids of each word, as the bytes of 32-bit integers.
+
+    The library is much faster with a few long texts than with many short ones.  No token reaches from other
+    characters into white space, so words that begin with it are joined and told apart by their bytes.
+    """
+    sizes = np.zeros(library.get_vocab_size(), np.int64)
+    for token, i in library.get_vocab(with_added_tokens=False).items():
+        sizes[i] = len(token)  # a character stands for each byte
+    for i, special in library.get_added_tokens_decoder().items():
+        sizes[i] = len(special.content.encode())
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        before = ["", *words]
+        starts = [i for i, w in enumerate(words) if i % in_a_row == 0 or w[:1] not in " \n" or not before[i] or before[i][-1].isspace()]
+        texts = ["".join(words[a:b]) for a, b in zip(starts, [*starts[1:], len(words)], strict=True)]
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in library.encode_batch_fast(texts, add_special_tokens=False)])
+        token_ends, word_ends = np.cumsum(np.append(0, sizes[ids])), np.cumsum([len(w.encode()) for w in words])
+        ends = np.searchsorted(token_ends, word_ends, "right") - 1
+        if (token_ends[ends] != word_ends).any():
+            raise ValueError("tokens of this vocabulary reach past the end of a word")
+        stored, start = ids.tobytes(), 0
+        for end in (4 * ends).tolist():
+            yield stored[start:end]
+            start = end
+
+    return encode
+
+
 _LOADED: dict[int, WordIds] = {}
 
 
@@ -144,9 +174,8 @@ def _word_ids(stored: str) -> WordIds:
     if hash(stored) not in _LOADED:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         library = Tokenizer.from_str(stored)
-        _LOADED[hash(stored)] = WordIds(
-            lambda words: (np.array(x.ids, np.int32).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False))
-        )
+        special = "".join(token.content for token in library.get_added_tokens_decoder().values())
+        _LOADED[hash(stored)] = WordIds(_encoder(library), apart="".join(c for c in punctuation if c not in special))
     return _LOADED[hash(stored)]
 
 

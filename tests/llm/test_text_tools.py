@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -176,3 +177,46 @@ def test_new_words_are_encoded_in_parts_and_remembered_by_one_encoder_at_a_time(
         assert found.tolist() == [*range(50), 3, 4]
         assert ends.tolist() == [0, 50, 52]
     assert max(asked) == 7 and first.known and not second.known
+
+
+def test_packing_encodes_a_word_once_whatever_follows_it():
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        stored = f.read()
+    library, draw = Tokenizer.from_str(stored), random.Random(5)
+    parts = [*" \n\tab'sé,.!-1▁日|<>\\", "'ll", "...", " word", "<|endoftext|>"]
+    cases = ["A word, a word. (A word!)", *("".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(2000))]
+    tokens = packing._word_ids(stored)
+    ids, ends = tokens(pa.array(cases))
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [library.encode(c, add_special_tokens=False).ids for c in cases]
+    assert " word" in tokens.known and not {" word,", " word.", " word!)"} & set(tokens.known)
+
+
+def test_words_encoded_in_a_row_are_told_apart():
+    library = Tokenizer.from_file(packing.tokenizer_path())
+    several = ["", " a", "", " b ", "", " c", " d\t", " e", "\n f", "  g", ",", " h", "<|endoftext|>", " <|endoftext|>i", " é日🙂", " \x1c", " j", "k", "\n\n", "\nl", ""]
+    for part in (several, several[::-1], several * 20, [""]):
+        found = [np.frombuffer(ids, np.int32).tolist() for ids in packing._encoder(library)(part)]
+        assert found == [library.encode(w, add_special_tokens=False).ids for w in part]
+
+
+def test_tokens_end_between_any_letter_and_punctuation():
+    characters = pa.array([chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000])
+    letters = characters.filter(pc.match_substring_regex(characters, r"^\pL$")).to_pylist()
+    cut = Tokenizer.from_file(packing.tokenizer_path()).pre_tokenizer.pre_tokenize_str
+    assert len(letters) > 100_000 and all(len(cut(c + ",")) == 2 for c in letters)
+
+
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(words, "REMEMBERED", 10)
+    asked = []
+
+    def encode(new):
+        asked.extend(new)
+        return [w.encode("utf-32-le") for w in new]
+
+    ids = words.WordIds(encode)
+    for rare in "abc def ghi jkl mno pqr".split():
+        found, _ = ids(pa.array([" ".join(["x", "y", *rare])]))
+        assert "".join(map(chr, found)) == " ".join(["x", "y", *rare])
+        assert len(ids.known) <= 10
+    assert asked.count("x") == asked.count(" y") == 1
